@@ -1,13 +1,18 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, for checking them against.
 
 They sit in the `sql` folders beside the jobs, one file per result, and make no attempt to scale. A
-file whose first line is `-- uses: a, b` reads the results of those other files like tables.
+file whose first line is `-- uses: a, b` reads the results of those other files like tables. In a
+file, `$features` stands for the list of model features, and `$a` for the text of file `a`, so that
+it can be applied to other inputs.
 """
 
 from __future__ import annotations
 
 from graphlib import TopologicalSorter
 from pathlib import Path
+from string import Template
+
+from spinweave.molecules.features import MODEL_FEATURES
 
 _USES = "-- uses:"
 
@@ -28,6 +33,7 @@ def sql_definitions() -> dict[str, str]:
     def statement(name: str) -> str:
         steps = TopologicalSorter(needs(name)).static_order()
         tables = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in steps)
-        return f"WITH {tables}\nSELECT * FROM {name}"
+        whole = Template(f"WITH {tables}\nSELECT * FROM {name}").safe_substitute(texts)
+        return Template(whole).safe_substitute(features=", ".join(MODEL_FEATURES))
 
     return {name: statement(name) for name in texts}

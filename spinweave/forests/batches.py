@@ -32,8 +32,8 @@ def draw_counts(row_keys: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
 
 
 def finite_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of doubles with NaN for everything that is not finite."""
-    values = column.to_numpy(zero_copy_only=False)
+    """A numeric column as doubles, with NaN for everything that is not finite."""
+    values = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
     return np.where(np.isfinite(values), values, np.nan)
 
 

@@ -133,6 +133,8 @@ def fit_forests(
         raise ValueError("n_bins must be from 2 to 256")
     if not tasks:
         return {}
+    if not features:
+        frame, features = frame.withColumn("_constant", F.lit(0.0)), ["_constant"]
     expressions = dict.fromkeys(task.label for task in tasks.values())
     labels = {text: f"_label_{index}" for index, text in enumerate(expressions)}
     groups = sorted({task.group for task in tasks.values()})
@@ -140,7 +142,8 @@ def fit_forests(
         f"xxhash64({', '.join(map(quoted, row_key))}) AS {ROW_KEY}",
         f"int({quoted(group) if group else 0}) AS {GROUP}",
         *(f"{finite_sql(f'double({text})')} AS {name}" for text, name in labels.items()),
-        *(f"double({quoted(name)}) AS {quoted(name)}" for name in features),
+        # Not aliased: Catalyst doubles its constraints for each alias of a stacked model's input.
+        *map(quoted, features),
     ).where(F.col(GROUP).isin(groups))
 
     sizes, ranges = _measure_groups(rows, list(labels.values()))

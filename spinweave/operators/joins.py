@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
         types = dict(rows.dtypes)
-        typed_keys = ", ".join(f"cast({quoted(key)} AS {types[key]})" for key in keys)
+        typed_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
         left, right = (
             side.selectExpr("*", f"xxhash64({typed_keys}) AS _key_hash") for side in (rows, table)
         )

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spinweave.functions.numeric import double_sql, finite_sql, quoted
+from spinweave.functions.numeric import double_sql, quoted
 from spinweave.operators.columns import with_expressions
 from spinweave.operators.profiling import Summaries, column_quantiles
 
 
 @dataclass(frozen=True)
 class GapFiller:
-    """Replaces null, NaN and infinite values by one constant per column, or by null without one."""
+    """Replaces nulls by one constant per column. Turn NaN and infinities into null beforehand."""
 
     values: Mapping[str, float | None]
 
@@ -30,7 +30,7 @@ class GapFiller:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         filled = {
-            name: f"coalesce({finite_sql(quoted(name))}, {double_sql(value)})"
+            name: f"coalesce({quoted(name)}, {double_sql(value)})"
             for name, value in self.values.items()
         }
         return with_expressions(frame, filled)
