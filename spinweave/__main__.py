@@ -43,6 +43,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("folder", metavar="INPUT", help="the folder that holds the input tables")
     parser.add_argument("--output", help="keep the result, and all that the job writes, here")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    parser.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
     parser.add_argument("--files-per-batch", type=int, help="streams: the size of a batch")
     parser.add_argument("--interval", help="streams: keep following the input, as in '1 minute'")
     return parser
@@ -56,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     if "output" in parameters and parameters["output"].default is not None and not chosen.output:
         parser.error(f"{chosen.job} needs --output")
-    offered = {"output": chosen.output, "pace": Pace(chosen.files_per_batch, chosen.interval)}
+    pace = Pace(chosen.files_per_batch, chosen.interval)
+    offered = {"output": chosen.output, "multiline": chosen.multiline, "pace": pace}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spinweave").setLevel(logging.INFO)

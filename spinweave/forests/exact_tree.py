@@ -107,6 +107,7 @@ def _may_hold_best(cells: DataFrame) -> DataFrame:
     gain = f"{explained('offset_before + offset', 'n_before + n')} + {rest}"
     bound = f"{explained('offset_before', 'n_before')} + square + {rest}"
     rated = cells.selectExpr("*", f"{gain} AS gain", f"if(low < high, {bound}, {gain}) AS bound")
-    # One row for each of the two leaves that are searched at a time.
-    best = F.broadcast(rated.groupBy("node").agg(F.max("gain").alias("best")))
+    # One row for each of the two leaves that are searched at a time. Rounding must not put a gain
+    # above its bound, and reading both lets the two sides of the join share one scan.
+    best = F.broadcast(rated.groupBy("node").agg(F.max(F.least("gain", "bound")).alias("best")))
     return rated.join(best, "node").where(f"bound >= best * (1 - {double_sql(TIE_TOLERANCE)})")

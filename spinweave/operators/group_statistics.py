@@ -13,7 +13,7 @@ from spinweave.functions.numeric import difference_sql, finite_sql, quoted, rati
 from spinweave.operators.columns import with_expressions
 from spinweave.operators.joins import lookup, split_by_group_size
 from spinweave.session import run_together
-from spinweave.sources.scratch import materialize, settle
+from spinweave.sources.scratch import settle
 
 AGGREGATES = {"count": "count", "mean": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
 CONTRASTS = {"diff": difference_sql, "div": ratio_sql}
@@ -94,23 +94,18 @@ def _by_windows(
         in_group = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in by) or "true"
         for name, aggregate in aggregates[by].items():
             windows[name] = f"if({in_group}, {aggregate} OVER (PARTITION BY {partition}), NULL)"
-    arranged = (
-        rows.repartition(*unit)
-        .withColumn("_unit_hash", F.xxhash64(*unit))
-        .sortWithinPartitions(*sort_keys, *groupings[0], row_key)
-    )
+    hashed = rows.withColumn("_unit_hash", F.xxhash64(*unit))
+    arranged = hashed.sortWithinPartitions(*sort_keys, *groupings[0], row_key)
     return with_expressions(arranged, windows).drop("_unit_hash")
 
 
 def _by_joins(rows: DataFrame, unit: Sequence[str], aggregates: _Aggregates) -> DataFrame:
-    stored = materialize(rows)
-
     def aggregate_by(by: tuple[str, ...]) -> DataFrame:
         columns = [F.expr(text).alias(name) for name, text in aggregates[by].items()]
-        return settle(stored.groupBy(*unit, *by).agg(*columns))
+        return settle(rows.groupBy(*unit, *by).agg(*columns))
 
     totals = run_together(rows.sparkSession, *(partial(aggregate_by, by) for by in aggregates))
-    result = stored
+    result = rows
     # Joins that may shuffle come first, while the rows are still narrow.
     for by, table in sorted(zip(aggregates, totals, strict=True), key=lambda it: it[1].isLocal()):
         result = lookup(result, table, [*unit, *by])

@@ -12,6 +12,8 @@ from spinweave.sources.scratch import settle
 
 MAX_GROUP_ROWS_SETTING = "spinweave.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MIN_TASK_ROWS = 8_000
+MAX_TASK_ROWS = 2_000_000
 
 
 def max_group_rows(frame: DataFrame) -> int:
@@ -46,13 +48,27 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups that fit one task from those of groups that do not.
 
-    The second frame is None if there is no oversized group. Keys must not be null.
+    The first frame is partitioned by `keys`, which must not be null. Its tasks are sized by rows,
+    because Spark would size them by the bytes of rows that are yet to be widened. The second frame
+    is materialized without a shuffle, and is None if there is no oversized group.
     """
     sizes = frame.select(*keys).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    oversized = settle(sizes.where(f"_n_rows > {max_group_rows(frame)}").select(*keys))
-    if oversized.isEmpty():
-        return frame, None
-    return lookup(frame, oversized, keys, "left_anti"), lookup(frame, oversized, keys, "left_semi")
+    # Ordinary groups are pooled under a null key, so that one small result answers both questions.
+    too_large = F.col("_n_rows") > max_group_rows(frame)
+    pooled = [F.when(too_large, F.col(key)).alias(key) for key in keys]
+    totals = settle(sizes.groupBy(*pooled).agg(F.sum("_n_rows").alias("_n_rows")))
+    n_ordinary = sum(row[-1] for row in totals.where(F.col(keys[0]).isNull()).collect())
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2, n_ordinary // MAX_TASK_ROWS + 1, min(n_ordinary // MIN_TASK_ROWS, cores))
+
+    if totals.where(F.col(keys[0]).isNotNull()).isEmpty():
+        return frame.repartition(n_tasks, *keys), None
+    marked = lookup(frame, totals, keys).withColumn("oversized", F.col("_n_rows").isNotNull())
+    stored = materialize(marked.drop("_n_rows"), ["oversized"])
+    ordinary, oversized = (
+        stored.where(condition).drop("oversized") for condition in ("NOT oversized", "oversized")
+    )
+    return ordinary.repartition(n_tasks, *keys), oversized
 
 
 def newest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

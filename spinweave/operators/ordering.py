@@ -13,18 +13,18 @@ from spinweave.operators.columns import with_expressions
 from spinweave.operators.joins import lookup, max_group_rows
 from spinweave.sources.scratch import local_table, materialize, settle
 
-# Cells per doubling of a value's magnitude, at each level of detail. A cell of the last level is
-# too narrow to hold more distinct values than one task can sort.
-_CELLS_PER_OCTAVE = (2**6, 2**18, 2**30, 2**42)
-# More octaves than lie between 1 and the smallest positive double.
-_OCTAVE_OFFSET = 1100
+# Cells per unit of a value's logarithm, at each level of detail. A cell of the last level is too
+# narrow to hold more distinct values than one task can sort.
+_RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
+# Lifts the logarithm of even the smallest positive double above 0.
+_LOG_OFFSET = 750
 _LOWER_CELLS = "ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _cell(per_octave: int) -> Column:
+def _cell(resolution: int) -> Column:
     """The number of the logarithmic cell that holds `value`. It never falls as `value` rises."""
-    magnitude = f"floor(log2(abs(double(value))) * {per_octave}D) + {_OCTAVE_OFFSET * per_octave}L"
-    return F.expr(f"if(value = 0, 0L, bigint(sign(value)) * ({magnitude}))")
+    magnitude = f"floor(ln(abs(double(value))) * {resolution}D) + {_LOG_OFFSET * resolution}L"
+    return F.expr(f"coalesce(if(value < 0, -1, 1) * ({magnitude}), 0L)")
 
 
 def _sum_sql(measure: str, partition: Sequence[str], frame: str = "") -> str:
@@ -76,7 +76,8 @@ def search_sorted(
         return keep(with_expressions(counted, before))
 
     single_values = F.col("value")
-    levels = [*map(_cell, _CELLS_PER_OCTAVE), single_values]
+    # Spark packs small integer keys into one word, which speeds up the join that sees every row.
+    levels = [_cell(_RESOLUTIONS[0]).cast("int"), *map(_cell, _RESOLUTIONS[1:]), single_values]
     crowded = F.expr(f"n > {max_group_rows(values)} AND low < high").alias("crowded")
     kept = scan_all(levels[0])
     for coarse, fine in pairwise(levels):

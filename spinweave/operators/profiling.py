@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -151,23 +152,22 @@ def correlations(frame: DataFrame, features: Sequence[str], targets: Sequence[st
     Each uses the rows where both are finite, and is null if either is constant on them.
     """
     cleaned = with_expressions(frame, {name: finite_sql(quoted(name)) for name in targets})
-    cells = []
-    for name in targets:
-        target = quoted(name)
+    aggregates = []
+    for target in map(quoted, targets):
         x, y = f"if({target} IS NULL, NULL, value)", f"if(value IS NULL, NULL, {target})"
         pearson = f"try_divide(covar_pop(value, {target}), stddev_pop({x}) * stddev_pop({y}))"
-        clamped = f"if(abs({pearson}) > 1, sign({pearson}), {pearson})"
-        correlation = f"if(min({x}) < max({x}) AND min({y}) < max({y}), {clamped}, NULL)"
-        cells.append(
-            F.struct(
-                F.lit(name).alias("target"),
-                F.expr(f"count({x})").alias("n_pairs"),
-                F.expr(correlation).alias("correlation"),
-            )
-        )
-    by_feature = melt(cleaned, features, targets).groupBy("position")
-    return by_feature.agg(F.array(*cells).alias("cells")).select(
-        F.lit(list(features))[F.col("position")].alias("feature"), F.inline("cells")
+        both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        aggregates.append(F.expr(f"struct(count({x}), if({both_vary}, {pearson}, NULL))"))
+    by_feature = melt(cleaned, features, targets).groupBy("position").agg(*aggregates)
+    found = {
+        (features[position], target): (n_pairs, r and min(max(r, -1.0), 1.0))
+        for position, *cells in by_feature.collect()
+        for target, (n_pairs, r) in zip(targets, cells, strict=True)
+    }
+    return local_table(
+        frame.sparkSession,
+        [(*names, *found.get(names, (0, None))) for names in product(features, targets)],
+        "feature string, target string, n_pairs bigint, correlation double",
     )
 
 

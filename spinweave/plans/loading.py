@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinweave.molecules.pairs import SPLITS, attach_atoms, attach_contributions, stack_splits
+from spinweave.molecules.pairs import (
+    SPLITS,
+    TRAIN_ONLY,
+    attach_atoms,
+    attach_contributions,
+    read_pairs,
+    stack_splits,
+)
 from spinweave.operators.profiling import profile_tables
 from spinweave.plans.reporting import report
 from spinweave.sources.csv_files import (
@@ -15,7 +24,7 @@ from spinweave.sources.csv_files import (
     write_csv_tables,
 )
 from spinweave.sources.scratch import output_folder
-from spinweave.sources.tables import has_table, read_tables
+from spinweave.sources.tables import has_table, read_table, read_tables
 from spinweave.sources.versions import new_version
 
 
@@ -31,6 +40,29 @@ def load_csv_tables(spark: SparkSession, folder: str, output: str | None = None)
     return profile_tables(read_csv_tables(spark, version.path, multiline=True))
 
 
+def import_csv_tables(
+    spark: SparkSession, folder: str, output: str, multiline: bool = False
+) -> DataFrame:
+    """Convert a folder of CSV inputs into the Parquet tables that the other jobs read.
+
+    The tables are written directly under `output`, where they must not exist yet, and profiled.
+    """
+    tables = read_csv_tables(spark, folder, multiline=multiline)
+    writes = (partial(tables[name].write.parquet, f"{output}/{name}.parquet") for name in tables)
+    run_together(spark, *writes)
+    return profile_tables(dict(zip(tables, read_tables(spark, output, *tables), strict=True)))
+
+
+def join_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each train pair the four contributions that add up to its label."""
+    return read_pairs(spark, folder, TRAIN_ONLY, with_terms=True).drop("split")
+
+
+def attach_endpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each pair the element and position of both atoms, without reading any contribution."""
+    return attach_atoms(read_pairs(spark, folder), read_table(spark, folder, "structures"))
+
+
 def _loaded_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     train, test, structures, contributions = read_tables(
         spark, folder, "train_pairs", "test_pairs", "structures", "scalar_coupling_contributions"

@@ -10,7 +10,7 @@ from spinweave.molecules.properties import distance_statistics
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
 from spinweave.operators.joins import lookup
 from spinweave.sources.keyed_table import KeyedTable
-from spinweave.sources.scratch import cached, output_folder, settle
+from spinweave.sources.scratch import output_folder, settle
 from spinweave.sources.tables import SCHEMAS, read_table, stream_table
 from spinweave.streaming.runner import Pace, run_stream
 
@@ -74,8 +74,8 @@ def stream_score_pairs(
     def rescore(batch: DataFrame) -> None:
         arrived.upsert(batch)
         touched = settle(batch.select("molecule_name").distinct())
-        with cached(lookup(arrived.read(), touched, ["molecule_name"], "left_semi")) as pairs:
-            predictions.upsert(score_pairs(pairs, structures, forest))
+        atoms = lookup(structures, touched, ["molecule_name"], "left_semi")
+        predictions.upsert(score_pairs(arrived.read(matching=touched), atoms, forest))
 
     stream = stream_table(spark, folder, "test_pairs", pace.files_per_batch)
     run_stream(stream, rescore, f"{output}/checkpoints/pair_predictions", pace)

@@ -10,13 +10,28 @@ import pytest
 from spinweave.__main__ import main
 from spinweave.molecules.deliveries import quarantine_table
 from spinweave.molecules.pairs import LABEL
-from spinweave.plans import end_to_end, features, ingestion, preprocessing, quality, revisions, scoring
+from spinweave.plans import (
+    end_to_end,
+    exploration,
+    features,
+    ingestion,
+    loading,
+    preprocessing,
+    quality,
+    revisions,
+    scoring,
+)
 from spinweave.sources.csv_files import read_submission, write_csv_tables
 from spinweave.sources.tables import read_table
 from spinweave.sources.versions import MARKER, read_published
 from tests.support import assert_same_rows, to_pandas
 
 
+def write_csv_inputs(spark, folder, target):
+    names = (*end_to_end.FEATURE_INPUTS, "sample_submission")
+    write_csv_tables(spark, {name: read_table(spark, folder, name) for name in names}, target)
+
+
 def test_each_pair_is_either_quarantined_or_passed_on(spark, odd_folder, odd_expected, tmp_path):
     quarantined = to_pandas(quality.quarantine_pairs(spark, odd_folder, str(tmp_path)))
     assert quarantined.reason.nunique() == 6
@@ -80,8 +95,7 @@ def test_only_a_complete_save_is_resumed_from(spark, odd_folder, odd_expected, t
 
 def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expected, tmp_path):
     inputs, output = tmp_path / "csv", tmp_path / "output"
-    names = (*end_to_end.FEATURE_INPUTS, "sample_submission")
-    write_csv_tables(spark, {name: read_table(spark, odd_folder, name) for name in names}, inputs)
+    write_csv_inputs(spark, odd_folder, inputs)
 
     def run():
         return to_pandas(end_to_end.train_and_score(spark, str(inputs), str(output), multiline=True))
@@ -110,6 +124,14 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
     assert len(list(output.glob("prepared/*"))) == 2
 
 
+def test_imported_csv_serves_the_other_jobs(spark, odd_folder, odd_expected, tmp_path):
+    inputs, imported = f"{tmp_path}/csv", f"{tmp_path}/tables"
+    write_csv_inputs(spark, odd_folder, inputs)
+    loading.import_csv_tables(spark, inputs, imported, multiline=True)
+    counts = exploration.explore_splits(spark, imported)
+    assert_same_rows(to_pandas(counts), odd_expected("explore_splits"))
+
+
 def test_command_line_keeps_the_result(spark, odd_folder, odd_expected, tmp_path, capsys):
     main(["explore_splits", odd_folder, "--output", str(tmp_path)])
     kept = read_published(spark, f"{tmp_path}/results/explore_splits")
