@@ -33,7 +33,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in jobs.items()}
+    listing = "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
         prog="spinweave",
         epilog=f"jobs:\n{listing}",

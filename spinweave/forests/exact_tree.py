@@ -37,8 +37,8 @@ def grow_best_first(frame: DataFrame, features: Sequence[str], label: str, max_l
             splits |= _best_splits(rows, features, label, tree, mixed)
         if not splits:
             break
-        greatest = max(split.gain for split in splits.values())
-        number = min(n for n, split in splits.items() if split.gain >= greatest * (1 - TIE_TOLERANCE))
+        enough = max(split.gain for split in splits.values()) * (1 - TIE_TOLERANCE)
+        number = min(leaf for leaf, split in splits.items() if split.gain >= enough)
         _, feature, below = splits.pop(number)
 
         fresh = left, right = children(number)
@@ -70,7 +70,7 @@ def _describe(
     found = rows.groupBy(node.alias("_node")).agg(
         F.avg(label), F.count("*"), variance, F.min(feature).cast("double")
     )
-    return [(number, Node(*statistics), low) for number, *statistics, low in sorted(found.collect())]
+    return [(number, Node(*moments), low) for number, *moments, low in sorted(found.collect())]
 
 
 def _best_splits(

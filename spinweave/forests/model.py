@@ -31,6 +31,10 @@ class Node(NamedTuple):
     def is_split(self) -> bool:
         return self.feature is not None
 
+    @property
+    def squared_error(self) -> float:
+        return self.n_samples * self.impurity
+
     def as_leaf(self) -> Node:
         return self._replace(feature=None, threshold=None)
 
@@ -45,8 +49,8 @@ def children(number: int) -> tuple[int, int]:
 
 def gain(tree: Tree, number: int) -> float:
     """By how much a split lowers the summed squared error."""
-    parent, left, right = (tree[n].n_samples * tree[n].impurity for n in (number, *children(number)))
-    return parent - left - right
+    left, right = children(number)
+    return tree[number].squared_error - tree[left].squared_error - tree[right].squared_error
 
 
 def limit_leaves(tree: Tree, max_leaves: int) -> Tree:

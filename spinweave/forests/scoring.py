@@ -92,7 +92,8 @@ def _tree_sql(tree: Tree, inputs: Mapping[str, str], number: int = ROOT) -> str:
     if not node.is_split:
         return double_sql(node.value)
     left, right = (_tree_sql(tree, inputs, child) for child in children(number))
-    return f"if({finite_sql(inputs[node.feature])} <= {double_sql(node.threshold)}, {left}, {right})"
+    goes_left = f"{finite_sql(inputs[node.feature])} <= {double_sql(node.threshold)}"
+    return f"if({goes_left}, {left}, {right})"
 
 
 def _forest_sql(forest: Forest, inputs: Mapping[str, str]) -> str:

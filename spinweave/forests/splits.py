@@ -1,7 +1,7 @@
-"""One pass over the rows that finds the best split of many open nodes.
+"""One pass over the binned rows that finds the best split of many open nodes.
 
-Tasks count their rows into one label histogram per node. Spark shuffles the histograms by node,
-and the task that receives a node adds them up and picks its split. Rows never leave their task,
+Tasks count their rows into one label histogram per node. Spark shuffles the histograms by tree,
+and the task that receives a tree adds them up and picks its splits. Rows never leave their task,
 and only the splits are collected.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,156 +18,128 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from spinweave.forests.batches import draw_counts, finite_values, route
+from spinweave.forests.batches import draw_counts, route
+from spinweave.forests.binning import Binning, Block
 from spinweave.forests.model import Tree
-from spinweave.functions.numeric import quoted
-
-ROW_KEY = "_row_key"
-GROUP = "_group"
 
 # Gains this close, relatively, are a tie; the earlier feature and lower threshold win it.
 TIE_TOLERANCE = 1e-9
 # A gain below this share of a node's squared labels is rounding error.
 NOISE_SHARE = 1e-12
+# A bin holds the count, sum and sum of squares of its labels, as doubles.
+N_MOMENTS = 3
+BYTES_PER_BIN = 8 * N_MOMENTS
 
-_BLOCK_ROWS = 50_000
-_HISTOGRAMS_PER_BATCH = 256
 _TASKS_PER_CORE = 4
-_HISTOGRAMS = "tree bigint, node bigint, source bigint, moments binary"
-_SPLITS = "tree bigint, node bigint, candidate bigint, bin bigint, moments array<double>"
-
-# Ascending thresholds by feature. Bin b holds the values above threshold b - 1, up to threshold b.
-Thresholds = Mapping[str, np.ndarray]
+_HISTOGRAMS = "tree bigint, source bigint, moments binary"
+_SPLITS = "tree bigint, leaf bigint, candidate bigint, bin bigint, moments array<double>"
 
 
 @dataclass(frozen=True)
 class OpenTree:
-    """A growing tree, with the candidate features of each leaf that this pass may split."""
+    """A growing tree, with equally many candidate features for each leaf that may split now."""
 
     nodes: Tree
     candidates: Mapping[int, Sequence[str]]
     label: str
     group: int
-    n_bins: int
     seed: int
     tree_no: int
 
     @property
-    def histogram_bytes(self) -> int:
-        return 3 * 8 * self.n_bins * sum(map(len, self.candidates.values()))
+    def n_histograms(self) -> int:
+        return sum(map(len, self.candidates.values()))
 
 
-def find_splits(
-    rows: DataFrame, trees: Sequence[OpenTree], thresholds: Mapping[int, Thresholds]
-) -> list[dict]:
-    """Return one record per open node that holds a drawn row.
+def find_splits(blocks: DataFrame, binning: Binning, trees: Sequence[OpenTree]) -> list[dict]:
+    """Return one record per open `leaf` that holds a drawn row.
 
     `tree` indexes `trees`, and `candidate` and `bin` locate the split, or are -1 if none gains.
     `moments` are the count, sum and sum of squares of the labels on the left and then on the
-    right, measured from the node's present value.
+    right, measured from the leaf's present value.
     """
-    needed = {tree.label for tree in trees}
-    for tree in trees:
-        needed.update(node.feature for node in tree.nodes.values() if node.is_split)
-        needed.update(*tree.candidates.values())
     # Every task emits a full set of histograms, so tasks are bounded by cores and not by rows.
-    spark = rows.sparkSession
+    spark = blocks.sparkSession
     n_tasks = max(
         _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
+    leaves = [list(tree.candidates) for tree in trees]
     return (
-        rows.selectExpr(ROW_KEY, GROUP, *map(quoted, sorted(needed)))
-        .coalesce(n_tasks)
-        .mapInArrow(partial(_count_partition, trees, thresholds), _HISTOGRAMS)
-        .repartition("tree", "node")
-        .sortWithinPartitions("tree", "node", "source")
-        .mapInArrow(partial(_choose_splits, [tree.n_bins for tree in trees]), _SPLITS)
+        blocks.coalesce(n_tasks)
+        .mapInArrow(partial(_count_partition, binning, trees), _HISTOGRAMS)
+        .repartition("tree")
+        .sortWithinPartitions("tree", "source")
+        .mapInArrow(partial(_choose_splits, leaves, binning.n_bins), _SPLITS)
         .toArrow()
         .to_pylist()
     )
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join Arrow batches, so that even deep nodes get enough rows to vectorise over."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(part.num_rows for part in pending) >= _BLOCK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
 def _count_partition(
-    trees: Sequence[OpenTree],
-    thresholds: Mapping[int, Thresholds],
-    batches: Iterable[pa.RecordBatch],
+    binning: Binning, trees: Sequence[OpenTree], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    for block in _blocks(batches):
-        groups = block[GROUP].to_numpy()
-        for group in {tree.group for tree in trees}.intersection(np.unique(groups).tolist()):
-            members = {index: tree for index, tree in enumerate(trees) if tree.group == group}
-            rows = block.filter(groups == group)
-            for place, moments in _count_block(rows, members, thresholds[group]):
-                totals[place] = totals.get(place, 0) + moments
-
+    totals: dict[int, np.ndarray] = {}
+    for block in binning.unpack(batches):
+        for index, histograms in _count_block(block, binning, trees):
+            totals[index] = totals.get(index, 0) + histograms
     source = TaskContext.get().partitionId()
-    places = list(totals)
-    for start in range(0, len(places), _HISTOGRAMS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(
-            [
-                dict(tree=tree, node=node, source=source, moments=totals.pop((tree, node)).tobytes())
-                for tree, node in places[start : start + _HISTOGRAMS_PER_BATCH]
-            ]
-        )
+    for index, histograms in totals.items():
+        yield pa.record_batch(dict(tree=[index], source=[source], moments=[histograms.tobytes()]))
 
 
 def _count_block(
-    block: pa.Table, trees: Mapping[int, OpenTree], thresholds: Thresholds
-) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    keys = block[ROW_KEY].to_numpy()
-    columns = {name: finite_values(block[name]) for name in block.column_names[2:]}
-    binned = {name: at for at, name in enumerate(name for name in thresholds if name in columns)}
-    bins = np.empty((block.num_rows, len(binned)), np.uint8)
-    for name, at in binned.items():
-        bins[:, at] = np.searchsorted(thresholds[name], columns[name])
-
-    draws = {
-        draw: draw_counts(keys, *draw).astype(float)
-        for draw in {(tree.seed, tree.tree_no) for tree in trees.values()}
+    block: Block, binning: Binning, trees: Sequence[OpenTree]
+) -> Iterator[tuple[int, np.ndarray]]:
+    thresholds = binning.thresholds[block.group]
+    place = {name: at for at, name in enumerate(thresholds)}
+    # A bin's upper threshold takes the same way through a tree as every value in the bin.
+    columns = {
+        name: np.append(points, np.nan).take(block.bins[:, place[name]])
+        for name, points in thresholds.items()
     }
-    for index, tree in trees.items():
-        counts, labels = draws[tree.seed, tree.tree_no], columns[tree.label]
-        drawn = np.flatnonzero((counts > 0) & ~np.isnan(labels))
-        for number, rows in route(tree.nodes, columns, drawn):
-            if number not in tree.candidates:
-                continue
-            chosen = [binned[name] for name in tree.candidates[number]]
-            size = len(chosen) * tree.n_bins
-            cells = (bins.take(rows, 0).take(chosen, 1) + np.arange(0, size, tree.n_bins)).ravel()
-            weight, offset = counts.take(rows), labels.take(rows) - tree.nodes[number].value
-            terms = (weight, weight * offset, weight * offset * offset)
-            moments = [np.bincount(cells, term.repeat(len(chosen)), size) for term in terms]
-            yield (index, number), np.concatenate(moments)
+    draws = cache(partial(draw_counts, block.keys))
+    for index, tree in enumerate(trees):
+        if tree.group != block.group:
+            continue
+        counts, labels = draws(tree.seed, tree.tree_no).astype(float), block.labels[tree.label]
+        members = dict(route(tree.nodes, columns, np.flatnonzero((counts > 0) & ~np.isnan(labels))))
+        histograms = []
+        for leaf, candidates in tree.candidates.items():
+            rows = members.get(leaf, np.empty(0, int))
+            bins = block.bins.take(rows, 0).take([place[name] for name in candidates], 1)
+            offsets = labels.take(rows) - tree.nodes[leaf].value
+            histograms += _moments_by_bin(bins, counts.take(rows), offsets, binning.n_bins)
+        yield index, np.concatenate(histograms, dtype=float)
+
+
+def _moments_by_bin(
+    bins: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_bins: int
+) -> list[np.ndarray]:
+    n_candidates = bins.shape[1]
+    cells = (bins + np.arange(n_candidates) * n_bins).ravel()
+    terms = (weights, weights * offsets, weights * offsets * offsets)
+    return [np.bincount(cells, term.repeat(n_candidates), n_candidates * n_bins) for term in terms]
 
 
 def _choose_splits(
-    n_bins: Sequence[int], batches: Iterable[pa.RecordBatch]
+    leaves: Sequence[Sequence[int]], n_bins: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
-    splits = []
-    for (tree, node), same_node in groupby(parts, itemgetter("tree", "node")):
-        histogram = sum(np.frombuffer(part["moments"]) for part in same_node)
-        splits.append({"tree": tree, "node": node, **_best_split(histogram, n_bins[tree])})
-    if splits:
-        yield pa.RecordBatch.from_pylist(splits)
-
-
-def _best_split(histogram: np.ndarray, n_bins: int) -> dict:
-    left = histogram.reshape(3, -1, n_bins).cumsum(axis=2)
+    for tree, same_tree in groupby(parts, itemgetter("tree")):
+        total = sum(np.frombuffer(part["moments"]) for part in same_tree)
+        histograms = total.reshape(len(leaves[tree]), N_MOMENTS, -1, n_bins)
+        splits = [
+            {"tree": tree, "leaf": leaf, **_best_split(histogram)}
+            for leaf, histogram in zip(leaves[tree], histograms, strict=True)
+            if histogram[0, 0].any()
+        ]
+        if splits:
+            yield pa.RecordBatch.from_pylist(splits)
+
+
+def _best_split(histogram: np.ndarray) -> dict:
+    left = histogram.cumsum(axis=2)
     right = left[:, :, -1:] - left
     whole = left[:, 0, -1]
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -175,7 +147,8 @@ def _best_split(histogram: np.ndarray, n_bins: int) -> dict:
     gains = np.where((left[0] > 0) & (right[0] > 0), gains, 0)
     if not gains.max() > NOISE_SHARE * whole[2]:
         return {"candidate": -1, "bin": -1, "moments": [*whole, 0.0, 0.0, 0.0]}
-    candidate, last = divmod(int(np.argmax(gains >= gains.max() * (1 - TIE_TOLERANCE))), n_bins)
+    first_best = np.argmax(gains >= gains.max() * (1 - TIE_TOLERANCE))
+    candidate, last = divmod(int(first_best), gains.shape[1])
     moments = [*left[:, candidate, last], *right[:, candidate, last]]
     # The cut goes in the middle of the empty bins, if any, between the two sides.
     n_empty = int((left[0, candidate, last + 1 :] == left[0, candidate, last]).sum())

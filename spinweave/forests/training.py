@@ -1,30 +1,32 @@
 """Training bagged squared-error forests level by level, all of them in the same passes.
 
 MLlib has no leaf limit, hides its bootstrap draws and fits one forest per call. Here every tree of
-every requested forest shares one scan per level: four targets times three folds of three-leaf
-trees cost two scans, and the draws can be replayed for out-of-bag scores.
+every requested forest shares one pass per level: four targets times three folds of three-leaf
+trees cost two passes, and the draws can be replayed for out-of-bag scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from itertools import count
+from dataclasses import dataclass, replace
+from itertools import batched
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinweave.forests.batches import finite_values, scramble
+from spinweave.forests.batches import scramble
+from spinweave.forests.binning import GROUP, ROW_KEY, Binning, Thresholds, place_thresholds
 from spinweave.forests.model import ROOT, Forest, Node, Tree, children, limit_leaves
-from spinweave.forests.splits import GROUP, ROW_KEY, OpenTree, Thresholds, find_splits
+from spinweave.forests.splits import BYTES_PER_BIN, N_MOMENTS, OpenTree, find_splits
 from spinweave.functions.numeric import finite_sql, quoted
+from spinweave.sources.scratch import cached
 
-# Thresholds are placed from about this many rows per group. Splits are chosen on all rows.
-THRESHOLD_SAMPLE_ROWS = 8_000
-# Histograms that one task may hold. A level that needs more takes several scans.
+# Histograms that one task may hold. A level that needs more takes several passes.
 MAX_HISTOGRAM_BYTES = 128 * 2**20
+# Leaves of one tree whose histograms are shuffled together.
+MAX_LEAVES_PER_PIECE = 32
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -74,45 +76,53 @@ class _LabelRange(NamedTuple):
         return min(max(value, self.low), self.high)
 
 
-@dataclass
 class _GrowingTree:
-    task: ForestTask
-    tree_no: int
-    labels: _LabelRange
-    nodes: Tree = field(init=False)
-
-    def __post_init__(self) -> None:
-        # A tree whose draw turns out to be empty keeps this root.
-        self.nodes = {ROOT: Node(self.labels.clip(self.labels.mean), 0, 0.0)}
-
-    def candidates(self, level: int, features: Sequence[str]) -> dict[int, list[str]]:
-        """The leaves on this level that may split, each with its random choice of features."""
-        settings = self.task.settings
-        if level >= settings.n_levels:
-            return {}
-        chosen = {}
-        for number, node in self.nodes.items():
-            if number.bit_length() == level + 1 and (number == ROOT or node.impurity > 0):
-                lots = scramble(np.arange(len(features)), settings.seed, self.tree_no, number)
-                drawn = np.sort(lots.argsort()[: settings.max_features])
-                chosen[number] = [features[at] for at in drawn]
-        return chosen
-
-    def apply(
-        self, number: int, moments: Sequence[float], split: tuple[str, float] | None
+    def __init__(
+        self, task: ForestTask, tree_no: int, labels: _LabelRange, thresholds: Thresholds
     ) -> None:
-        """Record what a pass found out about one leaf."""
-        origin = self.nodes[number].value
+        self.task, self.tree_no, self.labels, self.thresholds = task, tree_no, labels, thresholds
+        # A tree whose draw turns out to be empty keeps this root.
+        self.nodes: Tree = {ROOT: Node(labels.clip(labels.mean), 0, 0.0)}
+
+    def candidates(self, number: int) -> list[str]:
+        """The features that a node may split on, drawn by its place alone."""
+        settings, features = self.task.settings, list(self.thresholds)
+        lots = scramble(np.arange(len(features)), settings.seed, self.tree_no, number)
+        return [features[at] for at in np.sort(lots.argsort()[: settings.max_features])]
+
+    def open_leaves(self, level: int) -> Iterator[OpenTree]:
+        """The leaves on this level that may split."""
+        task = self.task
+        leaves = [
+            number
+            for number, node in self.nodes.items()
+            if number.bit_length() - 1 == level < task.settings.n_levels
+            and (number == ROOT or node.impurity > 0)
+        ]
+        for piece in batched(leaves, MAX_LEAVES_PER_PIECE):
+            choice = {number: self.candidates(number) for number in piece}
+            draw = task.settings.seed, self.tree_no
+            yield OpenTree(self.nodes, choice, task.label, task.group, *draw)
+
+    def record(self, leaf: int, moments: Sequence[float], feature: str | None, bin_no: int) -> None:
+        """Take in a leaf's moments on either side of its best split, if it has one."""
+        origin = self.nodes[leaf].value
 
         def summarize(n: float, total: float, squares: float) -> Node:
-            impurity = max(squares / n - (total / n) ** 2, 0.0)
+            impurity = max(squares / n - (total / n) * (total / n), 0.0)
             return Node(self.labels.clip(origin + total / n), int(n), impurity)
 
-        left, right = moments[:3], moments[3:]
-        self.nodes[number] = summarize(*(a + b for a, b in zip(left, right, strict=True)))
-        if split:
-            self.nodes[number] = self.nodes[number]._replace(feature=split[0], threshold=split[1])
-            self.nodes.update(zip(children(number), (summarize(*left), summarize(*right))))
+        left, right = moments[:N_MOMENTS], moments[N_MOMENTS:]
+        self.nodes[leaf] = summarize(*(a + b for a, b in zip(left, right, strict=True)))
+        if feature is not None:
+            threshold = float(self.thresholds[feature][bin_no])
+            self.nodes[leaf] = self.nodes[leaf]._replace(feature=feature, threshold=threshold)
+            self.nodes.update(zip(children(leaf), (summarize(*left), summarize(*right))))
+
+    def enforce_leaf_limit(self) -> None:
+        """A split that loses on the levels known so far cannot win once more are known."""
+        if self.task.settings.max_leaves:
+            self.nodes = limit_leaves(self.nodes, self.task.settings.max_leaves)
 
 
 def fit_forests(
@@ -123,7 +133,7 @@ def fit_forests(
     group: str | None = None,
     n_bins: int = 128,
 ) -> dict[Name, Forest]:
-    """Fit one forest per task. `frame` is scanned once per level, so it should be materialized.
+    """Fit one forest per task. `frame` is read three times, so it should be materialized.
 
     The columns in `row_key` identify a row and decide its draws. Missing feature values go to the
     right of every split. With an integer `group` column, a task sees only its group's rows, and
@@ -131,46 +141,30 @@ def fit_forests(
     """
     if not 2 <= n_bins <= 256:
         raise ValueError("n_bins must be from 2 to 256")
-    if not tasks:
-        return {}
     if not features:
         frame, features = frame.withColumn("_constant", F.lit(0.0)), ["_constant"]
     expressions = dict.fromkeys(task.label for task in tasks.values())
     labels = {text: f"_label_{index}" for index, text in enumerate(expressions)}
-    groups = sorted({task.group for task in tasks.values()})
     rows = frame.selectExpr(
         f"xxhash64({', '.join(map(quoted, row_key))}) AS {ROW_KEY}",
         f"int({quoted(group) if group else 0}) AS {GROUP}",
         *(f"{finite_sql(f'double({text})')} AS {name}" for text, name in labels.items()),
         # Not aliased: Catalyst doubles its constraints for each alias of a stacked model's input.
         *map(quoted, features),
-    ).where(F.col(GROUP).isin(groups))
+    ).where(F.col(GROUP).isin(sorted({task.group for task in tasks.values()})))
 
     sizes, ranges = _measure_groups(rows, list(labels.values()))
-    thresholds = _place_thresholds(rows, features, sizes, n_bins)
-    forests = {
-        name: [
-            _GrowingTree(task, tree_no, ranges[task.group, labels[task.label]])
-            for tree_no in range(task.settings.n_trees)
-            if (task.group, labels[task.label]) in ranges
-        ]
-        for name, task in tasks.items()
-    }
-    growing = [tree for trees in forests.values() for tree in trees]
-    for level in count():
-        frontier = [
-            (tree, opened)
-            for tree in growing
-            for opened in _open_leaves(tree, level, labels[tree.task.label], thresholds, n_bins)
-        ]
-        if not frontier:
-            break
-        for portion in _within_memory(frontier):
-            _split_leaves(rows, portion, thresholds)
-        # A split that loses on the levels known so far cannot win once more are known.
-        for tree in growing:
-            if tree.task.settings.max_leaves:
-                tree.nodes = limit_leaves(tree.nodes, tree.task.settings.max_leaves)
+    thresholds = place_thresholds(rows, features, sizes, n_bins) if ranges else {}
+    forests: dict[Name, list[_GrowingTree]] = {name: [] for name in tasks}
+    for name, task in tasks.items():
+        task = replace(task, label=labels[task.label])
+        if known := ranges.get((task.group, task.label)):
+            numbers = range(task.settings.n_trees)
+            forests[name] = [_GrowingTree(task, n, known, thresholds[task.group]) for n in numbers]
+
+    if growing := [tree for trees in forests.values() for tree in trees]:
+        usable = {group: _ever_drawn(growing, group, thresholds[group]) for group in thresholds}
+        _grow(growing, rows, Binning(usable, list(labels.values()), n_bins))
     return {
         name: Forest(tuple(tree.nodes for tree in trees), tasks[name].settings.seed)
         for name, trees in forests.items()
@@ -185,7 +179,8 @@ def fit_forest(
     row_key: Sequence[str] = ("id",),
 ) -> Forest:
     """Fit a single forest for the column `label`."""
-    return fit_forests(frame, features, {label: ForestTask(quoted(label), settings)}, row_key)[label]
+    task = ForestTask(quoted(label), settings)
+    return fit_forests(frame, features, {label: task}, row_key)[label]
 
 
 def _measure_groups(
@@ -202,75 +197,46 @@ def _measure_groups(
     return sizes, ranges
 
 
-def _place_thresholds(
-    rows: DataFrame, features: Sequence[str], sizes: Mapping[int, int], n_bins: int
-) -> dict[int, Thresholds]:
-    """The thresholds of each group's varying features, from a sample that ignores the labels."""
-    if not sizes:
-        return {}
-    strides = ", ".join(f"{g}, {-(-size // THRESHOLD_SAMPLE_ROWS)}L" for g, size in sizes.items())
-    sampled = rows.where(f"pmod({ROW_KEY}, map({strides})[{GROUP}]) = 0")
-    sample = sampled.selectExpr(GROUP, *map(quoted, features)).toArrow()
-    thresholds = {}
-    for group in sizes:
-        members = sample.filter(sample[GROUP].to_numpy() == group)
-        cuts = {name: _cut_points(finite_values(members[name]), n_bins - 1) for name in features}
-        thresholds[group] = {name: points for name, points in cuts.items() if len(points)} or cuts
-    return thresholds
-
-
-def _cut_points(sample: np.ndarray, limit: int) -> np.ndarray:
-    """Up to `limit` midpoints between neighbouring values that differ by more than rounding.
-
-    Most follow the quantiles. A quarter are evenly spaced, which finds the empty stretches between
-    clusters: there a quantile never lands, and there the best splits lie.
-    """
-    values = np.sort(sample[~np.isnan(sample)])
-    apart = ~np.isclose(values[:-1], values[1:], rtol=1e-12, atol=1e-12)
-    midpoints = values[:-1][apart] / 2 + values[1:][apart] / 2
-    if len(midpoints) <= limit:
-        return midpoints
-    ranks = np.linspace(0, len(values) - 1, limit - limit // 4 + 2)[1:-1]
-    quantiles = values[ranks.astype(int)]
-    wanted = np.concatenate([quantiles, np.linspace(quantiles[0], quantiles[-1], limit // 4)])
-    return np.unique(midpoints.take(np.searchsorted(values[1:][apart], wanted, "right"), mode="clip"))
-
-
-def _open_leaves(
-    tree: _GrowingTree, level: int, label: str, thresholds: Mapping[int, Thresholds], n_bins: int
-) -> Iterator[OpenTree]:
-    """Describe a tree's work on this level, in pieces that each fit a task's memory."""
-    task = tree.task
-    features = list(thresholds[task.group])
-    leaves = list(tree.candidates(level, features).items())
-    step = max(MAX_HISTOGRAM_BYTES // (3 * 8 * n_bins * len(features)), 1)
-    for start in range(0, len(leaves), step):
-        piece = dict(leaves[start : start + step])
-        yield OpenTree(tree.nodes, piece, label, task.group, n_bins, task.settings.seed, tree.tree_no)
+def _ever_drawn(growing: Sequence[_GrowingTree], group: int, thresholds: Thresholds) -> Thresholds:
+    """Leave out the features that no node of the group can draw, so that they are never read."""
+    nodes = (
+        (tree, number)
+        for tree in growing
+        if tree.task.group == group
+        for number in range(ROOT, 2**tree.task.settings.n_levels)
+    )
+    drawn = set()
+    for tree, number in nodes:
+        drawn.update(tree.candidates(number))
+        if len(drawn) == len(thresholds):
+            break
+    return {name: points for name, points in thresholds.items() if name in drawn}
+
+
+def _grow(growing: Sequence[_GrowingTree], rows: DataFrame, binning: Binning) -> None:
+    with cached(binning.pack(rows)) as blocks:
+        for level in range(max(tree.task.settings.n_levels for tree in growing)):
+            frontier = [(tree, piece) for tree in growing for piece in tree.open_leaves(level)]
+            for portion in _within_memory(frontier, binning.n_bins):
+                for found in find_splits(blocks, binning, [piece for _, piece in portion]):
+                    tree, piece = portion[found["tree"]]
+                    leaf, candidate = found["leaf"], found["candidate"]
+                    feature = piece.candidates[leaf][candidate] if candidate >= 0 else None
+                    tree.record(leaf, found["moments"], feature, found["bin"])
+            for tree in growing:
+                tree.enforce_leaf_limit()
 
 
 def _within_memory(
-    frontier: Sequence[tuple[_GrowingTree, OpenTree]],
+    frontier: Sequence[tuple[_GrowingTree, OpenTree]], n_bins: int
 ) -> Iterator[list[tuple[_GrowingTree, OpenTree]]]:
-    portion, n_bytes = [], 0
-    for tree, opened in frontier:
-        if portion and n_bytes + opened.histogram_bytes > MAX_HISTOGRAM_BYTES:
+    capacity = MAX_HISTOGRAM_BYTES // (BYTES_PER_BIN * n_bins)
+    portion, used = [], 0
+    for tree, piece in frontier:
+        if portion and used + piece.n_histograms > capacity:
             yield portion
-            portion, n_bytes = [], 0
-        portion.append((tree, opened))
-        n_bytes += opened.histogram_bytes
-    yield portion
-
-
-def _split_leaves(
-    rows: DataFrame,
-    portion: Sequence[tuple[_GrowingTree, OpenTree]],
-    thresholds: Mapping[int, Thresholds],
-) -> None:
-    for found in find_splits(rows, [opened for _, opened in portion], thresholds):
-        tree, opened = portion[found["tree"]]
-        split = None
-        if found["candidate"] >= 0:
-            feature = opened.candidates[found["node"]][found["candidate"]]
-            split = feature, float(thresholds[opened.group][feature][found["bin"]])
-        tree.apply(found["node"], found["moments"], split)
+            portion, used = [], 0
+        portion.append((tree, piece))
+        used += piece.n_histograms
+    if portion:
+        yield portion

@@ -38,7 +38,10 @@ def encode_features(
 
 
 def fit_encoding(
-    pairs: DataFrame, structures: DataFrame, splits: Sequence[str] = SPLITS, keep: Sequence[str] = ()
+    pairs: DataFrame,
+    structures: DataFrame,
+    splits: Sequence[str] = SPLITS,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, CategoryEncoder]:
     """Learn the type codes from all `pairs`, and plan the encoded features of some splits."""
     wanted = pairs.where(F.col("split").isin(list(splits)))

@@ -108,12 +108,13 @@ def column_quantiles(
 def describe(frame: DataFrame, summaries: Summaries, exact: bool = True) -> DataFrame:
     """Complete the summaries of `frame`'s columns with their quartiles, one row per column."""
     quartiles = column_quantiles(frame, list(summaries), QUARTILES, exact)
+    rows = []
+    for name, summary in summaries.items():
+        spread = (summary.minimum, *quartiles[name].values(), summary.maximum)
+        rows.append((name, summary.n_values, summary.mean, summary.sample_std, *spread))
     return local_table(
         frame.sparkSession,
-        [
-            (name, s.n_values, s.mean, s.sample_std, s.minimum, *quartiles[name].values(), s.maximum)
-            for name, s in summaries.items()
-        ],
+        rows,
         "feature string, n_values bigint, mean double, std double, min_value double, "
         "q1 double, median double, q3 double, max_value double",
     )
@@ -135,8 +136,8 @@ def histograms(frame: DataFrame, columns: Sequence[str], n_bins: int) -> DataFra
     values = lookup(melt(frame, columns).where("value IS NOT NULL"), bounds, ["position"], "inner")
     number = f"least(floor(try_divide(value - low, high - low) * {n_bins}), {n_bins - 1})"
     occupied = values.selectExpr("position", f"int({number}) AS bin", "1 AS n")
-    every_bin = bounds.selectExpr("position", f"explode(sequence(0, {n_bins - 1})) AS bin", "0 AS n")
-    counts = occupied.union(every_bin).groupBy("position", "bin").agg(F.sum("n").alias("n_values"))
+    empty = bounds.selectExpr("position", f"explode(sequence(0, {n_bins - 1})) AS bin", "0 AS n")
+    counts = occupied.union(empty).groupBy("position", "bin").agg(F.sum("n").alias("n_values"))
     return lookup(counts, bounds, ["position"]).selectExpr(
         "column_name",
         "bin",

@@ -34,7 +34,8 @@ def exact_quantiles(
         for name, position in positions.items()
     }
     wanted = " OR ".join(condition for pair in neighbours.values() for condition in pair)
-    found = search_sorted(values.where("value IS NOT NULL"), keys, lambda cells: cells.where(wanted))
+    present = values.where("value IS NOT NULL")
+    found = search_sorted(present, keys, lambda cells: cells.where(wanted))
 
     quantiles = []
     for name, position in positions.items():

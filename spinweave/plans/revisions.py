@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinweave.molecules.pairs import ATOM_KEY, LABEL
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
 from spinweave.operators.joins import lookup, newest_per_key
+from spinweave.plans.reporting import log
 from spinweave.plans.scoring import export_submission
 from spinweave.session import run_together
 from spinweave.sources.csv_files import read_submission, write_submission
@@ -81,5 +82,6 @@ def upsert_submission(spark: SparkSession, folder: str, output: str | None = Non
         f"if(found, prediction, {LABEL}) AS {LABEL}",
         "found IS NOT NULL AS rescored",
     )
-    write_submission(changes, root)
+    path = write_submission(changes, root)
+    log.info("wrote the updated submission to %s", path)
     return changes

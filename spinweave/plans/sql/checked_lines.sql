@@ -19,7 +19,7 @@ SELECT file_name, line_no, received_at, kind, header_ok, v,
             WHEN text = '' THEN 'blank'
             WHEN NOT header_ok THEN 'bad_header'
             WHEN len(fields) IS DISTINCT FROM len(header) THEN 'bad_width'
-            WHEN list_contains([regexp_full_match(f, '[+-]?[0-9]+') AND try_cast(f AS BIGINT) NOT NULL
+            WHEN list_contains([regexp_full_match(f, '[+-]?\d+') AND try_cast(f AS BIGINT) NOT NULL
                                 FOR f IN integers IF f NOT NULL], false)
               OR list_contains([regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                                 FOR f IN doubles IF f NOT NULL], false) THEN 'bad_number'

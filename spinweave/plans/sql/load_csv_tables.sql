@@ -1,33 +1,41 @@
 WITH cells AS (
-    SELECT 'train_pairs' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'train_pairs' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM train_pairs)
     UNION ALL
-    SELECT 'test_pairs' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'test_pairs' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM test_pairs)
     UNION ALL
-    SELECT 'structures' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'structures' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM structures)
     UNION ALL
-    SELECT 'scalar_coupling_contributions' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'scalar_coupling_contributions' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM scalar_coupling_contributions)
     UNION ALL
-    SELECT 'sample_submission' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'sample_submission' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM sample_submission)
     UNION ALL
-    SELECT 'mulliken_charges' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'mulliken_charges' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM mulliken_charges)
     UNION ALL
-    SELECT 'magnetic_shielding_tensors' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'magnetic_shielding_tensors' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM magnetic_shielding_tensors)
     UNION ALL
-    SELECT 'potential_energy' AS table_name, unnest(r) AS cell, generate_subscripts(r, 1) AS no
+    SELECT 'potential_energy' AS table_name,
+           unnest(r) AS cell, generate_subscripts(r, 1) AS no
     FROM (SELECT [UNPACK((alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR))] AS r
           FROM potential_energy)
 ), typed AS (

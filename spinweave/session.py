@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide projections can outgrow the largest method that the JVM compiles; have those split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs run the same wide plans pass after pass, which needs more than Spark's 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -2,7 +2,8 @@
 -- Each drop is made a split of its own, and its molecules are named after it.
 WITH both_splits AS (
     SELECT DISTINCT ON (file_name, id)
-           * REPLACE (file_name AS split, file_name[:-9] || chr(10) || molecule_name AS molecule_name),
+           * REPLACE (file_name AS split,
+                      file_name[:-9] || chr(10) || molecule_name AS molecule_name),
            molecule_name AS delivered_name
     FROM (FROM accepted_pairs WHERE split = 'test')
     ORDER BY received_at DESC, line_no DESC

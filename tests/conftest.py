@@ -9,6 +9,13 @@ from spinweave.sources.scratch import MAX_LOCAL_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 from tests.support import Definitions, to_pandas
 
+# On tables this small, time goes into planning and compiling rather than running.
+QUICK_PLANNING = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
@@ -23,10 +30,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # On tables this small, time goes into planning and compiling rather than running.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.sql.ui.explainMode": "simple",
+            **QUICK_PLANNING,
         },
     )
     session.sparkContext.setLogLevel("OFF")

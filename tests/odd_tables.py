@@ -7,6 +7,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from math import inf, nan
 
+from spinweave.molecules.pairs import LABEL
 from tests.support import write_table
 
 AWKWARD_NAME = ' 2,2′-"cis" é\\\n#x\r '
@@ -56,7 +57,7 @@ def _pairs(structures):
 def _csv_lines():
     files = {
         ("a/train.csv", 0): [
-            f"﻿{PAIR_HEADER},scalar_coupling_constant\r",
+            f"\ufeff{PAIR_HEADER},scalar_coupling_constant\r",
             "1,m,0,1,1JHC,84.5\r",
             '"2","m, ""x""","0","1","",".5e1"',
             "+3,m,00,-1, 1JHC ,7.",
@@ -83,7 +84,7 @@ def _csv_lines():
             "x,90,1JHC,1,0,m,1",
             "x,91,1JHC,1,0,m,1",
         ],
-        ("a/test.csv", 0): [PAIR_HEADER, "1,m,0,1,1JHC", "2,m,0,2,2JHC", "3,other,0,1,", "2,m,1,2,"],
+        ("a/test.csv", 0): [PAIR_HEADER, "1,m,0,1,1JHC", "2,m,0,2,2JHC", "3,n,0,1,", "2,m,1,2,"],
         ("a/structures.csv", 0): [
             "molecule_name,atom_index,atom,x,y,z",
             "m,0,H,0,0,0",
@@ -136,7 +137,7 @@ def _forests():
         **{number: (None, None, number / 4, 12, 1.0) for number in (8, 9, 10, 11, 12, 14, 15)},
     }
     stump = {1: (None, None, 3.0, 10, 0.0)}
-    forests = {"fc": [tree, stump], "sd": [stump], "pso": [tree], "scalar_coupling_constant": [tree]}
+    forests = {"fc": [tree, stump], "sd": [stump], "pso": [tree], LABEL: [tree]}
     return [
         (target, tree_no, number, *node)
         for target, trees in forests.items()
@@ -154,6 +155,7 @@ def write_odd_tables(folder):
     structures = _structures(rng)
     pairs = _pairs(structures)
     terms = [(*pair, *(measurement() for _ in range(4))) for pair in dict.fromkeys(pairs[2:])]
+    terms.append(("absent", 0, 1, "1JHC", 1.0, 1.0, 1.0, 1.0))
     atoms = [*dict.fromkeys(row[:2] for row in structures[3:]), ("absent", 0)]
     charges = [(*atom, measurement()) for atom in atoms]
     tensors = [(*atom, *(measurement() for _ in range(9))) for atom in atoms[2:]]
@@ -162,7 +164,7 @@ def write_odd_tables(folder):
         "train_pairs": [(BIG + at, *pair, measurement()) for at, pair in enumerate(pairs)],
         "test_pairs": test,
         "structures": structures,
-        "scalar_coupling_contributions": terms + terms[::4] + [("absent", 0, 1, "1JHC", 1, 1, 1, 1)],
+        "scalar_coupling_contributions": terms + terms[::4],
         "sample_submission": [(row[0], 0.0) for row in reversed(test[3:])] + [(BIG, 0.0)],
         "mulliken_charges": charges + charges[::3],
         "magnetic_shielding_tensors": tensors + tensors[::3],

@@ -104,8 +104,8 @@ def test_forest_without_features_predicts_the_drawn_mean(frame):
 
 
 def test_missing_features_go_right_in_training(frame):
-    gaps = frame.withColumn("x", F.expr("CASE WHEN a < 9 THEN a WHEN a = 9 THEN double('-inf') END"))
-    labelled = gaps.withColumn("high", (F.col("a") > 3).cast("double"))
+    with_gaps = F.expr("CASE WHEN a < 9 THEN a WHEN a = 9 THEN double('-inf') END")
+    labelled = frame.withColumns({"x": with_gaps, "high": F.expr("double(a > 3)")})
     (tree,) = fit_forest(labelled, ["x"], "high", ForestSettings(n_trees=1, max_depth=1)).trees
     assert (tree[1].threshold, tree[2].value, tree[3].value) == pytest.approx((3.5, 0, 1))
 

@@ -64,7 +64,8 @@ def test_group_statistics_skip_gaps_and_null_keys(spark, configure, max_rows):
 
 def test_lookup_matches_across_integer_widths_but_not_on_null(spark):
     rows = local_table(spark, [("a", 1), ("b", None), ("c", 3)], "name string, key int")
-    table = local_table(spark, [(1, "one"), (None, "none"), (2**40, "far")], "key bigint, word string")
+    words = [(1, "one"), (None, "none"), (2**40, "far")]
+    table = local_table(spark, words, "key bigint, word string")
     found = lookup(rows, table.repartition(2), ["key"])
     assert sorted(found.collect()) == [("a", 1, "one"), ("b", None, None), ("c", 3, None)]
 

@@ -98,7 +98,7 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
     write_csv_inputs(spark, odd_folder, inputs)
 
     def run():
-        return to_pandas(end_to_end.train_and_score(spark, str(inputs), str(output), multiline=True))
+        return end_to_end.train_and_score(spark, str(inputs), str(output), multiline=True)
 
     def stop_before_training():
         with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -106,7 +106,7 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
             run()
 
     stop_before_training()
-    submission = run()
+    submission = to_pandas(run())
     assert len(list(output.glob("prepared/*"))) == 1
     assert sorted(submission.id) == sorted(odd_expected("sample_submission").id)
     assert submission[LABEL].notna().equals(submission.id.isin(odd_expected("test_pairs").id))

@@ -17,7 +17,8 @@ from tests.odd_tables import AWKWARD_NAME
 
 
 def test_csv_keeps_every_value_but_the_empty_string(spark, tmp_path):
-    texts = [AWKWARD_NAME, " a ", '""', '"', "#b", "a\r\nb", "a\rb", "\\", " ", "NaN", "\t", "", None]
+    texts = [AWKWARD_NAME, " a ", '""', '"', "#b", "a\r\nb", "a\rb", "\\", " ", "NaN", "\t"]
+    texts += ["", None]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, nan, inf, -inf, None]
     rows = [(text, numbers[at % len(numbers)], at) for at, text in enumerate(texts)]
     schema = {"text": "string", "number": "double", "at": "bigint"}

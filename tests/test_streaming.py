@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the arrival order, batch boundaries and stops."""
 
+import shutil
 import zlib
 
 import numpy as np
@@ -37,10 +38,12 @@ def deliver(source, inbox, table, part):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_stream_survives_disorder_and_a_stop(job, spark, configure, odd_folder, odd_expected, tmp_path):
+def test_stream_survives_disorder_and_a_stop(
+    job, spark, configure, odd_folder, odd_expected, tmp_path
+):
     configure({"spark.sql.shuffle.partitions": 2, "spark.sql.session.timeZone": "Asia/Tokyo"})
     for table in ("structures", "saved_forests"):
-        pq.write_table(pq.read_table(f"{odd_folder}/{table}.parquet"), tmp_path / f"{table}.parquet")
+        shutil.copy(f"{odd_folder}/{table}.parquet", tmp_path)
 
     def deliver_and_run(part):
         for table in STREAMS[job]:
