@@ -78,18 +78,22 @@ def _best_splits(
 ) -> dict[int, _Split]:
     means = " ".join(f"WHEN {number} THEN {double_sql(tree[number].value)}" for number in leaves)
     centred = (
-        rows.withColumn("node", _leaf(tree))
-        .where(F.col("node").isin(list(leaves)))
-        .withColumn("offset", F.expr(f"{quoted(label)} - CASE node {means} END"))
+        rows.withColumn("_node", _leaf(tree))
+        .where(F.col("_node").isin(list(leaves)))
+        .withColumn("_offset", F.expr(f"{quoted(label)} - CASE _node {means} END"))
+    )
+    values = (
+        melt(centred, features, ["_node", "_offset"])
+        .toDF("node", "offset", "position", "value")
+        .where("value IS NOT NULL")
+        .withColumn("square", F.expr("offset * offset"))
     )
-    values = melt(centred, features, ["node", "offset"]).where("value IS NOT NULL")
-    values = values.withColumn("square", F.expr("offset * offset"))
     best = search_sorted(values, ["node", "position"], _may_hold_best, ["offset", "square"])
     found = best.groupBy("node").agg(F.max("gain"), F.min(F.struct("position", "low")))
     return {
         number: _Split(gain, features[position], value)
         for number, gain, (position, value) in found.collect()
-        if gain > NOISE_SHARE * tree[number].n_samples * tree[number].impurity
+        if gain > NOISE_SHARE * tree[number].squared_error
     }
 
 

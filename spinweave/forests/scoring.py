@@ -41,6 +41,10 @@ class OutOfBag:
     forest: Forest
     count_only: bool = False
 
+    def __post_init__(self) -> None:
+        if self.forest.seed is None:
+            raise ValueError("the draws of a forest that was loaded from a table are unknown")
+
     @property
     def features(self) -> set[str]:
         return self.forest.features

@@ -15,7 +15,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from spinweave.forests.batches import draw_counts, route
@@ -81,9 +80,10 @@ def _count_partition(
 ) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for block in binning.unpack(batches):
+        # Sums are added in the order of `source`. Unlike a partition's number, a key is stable.
+        source = int(block.keys[-1])
         for index, histograms in _count_block(block, binning, trees):
             totals[index] = totals.get(index, 0) + histograms
-    source = TaskContext.get().partitionId()
     for index, histograms in totals.items():
         yield pa.record_batch(dict(tree=[index], source=[source], moments=[histograms.tobytes()]))
 

@@ -186,8 +186,11 @@ def fit_forest(
 def _measure_groups(
     rows: DataFrame, labels: Sequence[str]
 ) -> tuple[dict[int, int], dict[tuple[int, str], _LabelRange]]:
-    """Each group's row count, and the range of each label that occurs in it."""
-    extremes = [F.expr(f"array(min({name}), max({name}), avg({name}))") for name in labels]
+    """Each group's row count, and the range of each label that occurs in it.
+
+    The mean drops the digits that depend on the order in which partitions are added up.
+    """
+    extremes = [F.expr(f"array(min({name}), max({name}), float(avg({name})))") for name in labels]
     sizes, ranges = {}, {}
     for group, size, *found in rows.groupBy(GROUP).agg(F.count("*"), *extremes).collect():
         sizes[group] = size

@@ -36,5 +36,7 @@ class CategoryEncoder:
 
     def transform(self, frame: DataFrame, column: str, output: str) -> DataFrame:
         """Add the code of `column` as `output`; it is null for null and unknown categories."""
-        coded = lookup(frame.withColumn("category", F.col(column)), self.codes, ["category"])
-        return coded.select(*frame.columns, F.col("code").alias(output))
+        codes = self.codes.toDF(column, output)
+        if self.codes.isLocal():
+            codes = F.broadcast(codes)
+        return lookup(frame, codes, [column])

@@ -16,7 +16,7 @@ from spinweave.molecules.pairs import (
     stack_splits,
 )
 from spinweave.operators.profiling import profile_tables
-from spinweave.plans.reporting import report
+from spinweave.plans.reporting import publish_reports
 from spinweave.session import run_together
 from spinweave.sources.csv_files import (
     FILE_NAMES,
@@ -81,13 +81,13 @@ def _shapes(splits: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def load_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def load_pairs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Give each pair the element and position of both atoms, and train pairs their contributions.
 
-    No pair is lost or repeated: what cannot be matched is null.
+    No pair is lost or repeated: what cannot be matched is null. Each split's shape is reported.
     """
     splits = _loaded_splits(spark, folder)
-    report("loaded", (row.asDict() for row in _shapes(splits).collect()))
+    publish_reports(spark, output, shapes=_shapes(splits))
     return stack_splits(splits)
 
 

@@ -9,24 +9,24 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from spinweave.sources import files
-from spinweave.sources.scratch import temporary_tables
+from spinweave.sources.scratch import output_folder, temporary_tables
 from spinweave.sources.versions import new_version
 
 log = logging.getLogger("spinweave")
 
 
-def report(title: str, records: Iterable[Mapping]) -> None:
-    """Log a few records, one per line."""
-    for record in records:
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in record.items()))
-
-
-def publish_reports(spark: SparkSession, output: str, tables: Mapping[str, DataFrame]) -> None:
-    """Log tables of a few dozen rows, and keep them as one JSON file under `<output>/reports`."""
-    content = {title: [row.asDict() for row in table.collect()] for title, table in tables.items()}
-    for title, records in content.items():
-        report(title, records)
-    with new_version(spark, f"{output}/reports", "report") as version:
+def publish_reports(
+    spark: SparkSession, output: str | None, **reports: DataFrame | Iterable[Mapping]
+) -> None:
+    """Log reports of a few dozen records, and keep them as JSON under `<output>/reports`."""
+    content = {}
+    for title, records in reports.items():
+        if isinstance(records, DataFrame):
+            records = (row.asDict() for row in records.collect())
+        content[title] = list(records)
+        for record in content[title]:
+            log.info("%s: %s", title, ", ".join(f"{key}={value}" for key, value in record.items()))
+    with new_version(spark, f"{output_folder(spark, output)}/reports", "report") as version:
         files.write_json(spark, f"{version.path}/report.json", content)
 
 

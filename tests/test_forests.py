@@ -14,6 +14,7 @@ from spinweave.forests.exact_tree import grow_best_first
 from spinweave.forests.importance import stored_importances
 from spinweave.forests.model import Forest, load_forests, node_table
 from spinweave.forests.scoring import ForestPerValue, OutOfBag, add_predictions
+from spinweave.forests.splits import find_splits
 from spinweave.forests.training import ForestSettings, ForestTask, fit_forest, fit_forests
 from spinweave.forests.validation import fit_with_folds
 from spinweave.operators.joins import MAX_GROUP_ROWS_SETTING
@@ -74,6 +75,16 @@ def test_forest_does_not_depend_on_partitioning_or_memory(frame, forest, monkeyp
     assert_same_trees(fit_forest(frame.repartition(5), FEATURES, "y", SETTINGS).trees, forest.trees)
 
 
+def test_training_survives_losing_its_cached_rows(spark, frame, forest, monkeypatch):
+    def find_splits_then_lose_rows(*arguments):
+        found = find_splits(*arguments)
+        spark.catalog.clearCache()
+        return found
+
+    monkeypatch.setattr(training, "find_splits", find_splits_then_lose_rows)
+    assert fit_forest(frame, FEATURES, "y", SETTINGS) == forest
+
+
 def test_smaller_forest_is_part_of_a_larger_one(frame, forest):
     smaller = fit_forest(frame, FEATURES, "y", replace(SETTINGS, n_trees=2, max_depth=2))
     assert_same_trees(smaller.trees, forest.with_first_trees(2).with_max_depth(2).trees)

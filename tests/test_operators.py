@@ -32,7 +32,7 @@ def values_of(frame, name="v"):
 
 @pytest.mark.parametrize("max_rows", [100, 3, 0], ids=["windows", "mixed", "joins"])
 def test_group_statistics_skip_gaps_and_null_keys(spark, configure, max_rows):
-    configure({MAX_GROUP_ROWS_SETTING: max_rows})
+    configure({MAX_GROUP_ROWS_SETTING: max_rows, MAX_LOCAL_ROWS_SETTING: max_rows})
     rows = [
         (0, "m", "a", 5.0),
         (1, "m", "a", 13.0),
@@ -62,6 +62,16 @@ def test_group_statistics_skip_gaps_and_null_keys(spark, configure, max_rows):
     ]
 
 
+def test_group_statistics_have_the_same_digits_on_any_layout(spark):
+    frame = spark.range(3000).selectExpr("id", "id % 7 unit", "id % 3 a", "id % 2 b", "tan(id) v")
+    statistics = [GroupStatistic(f"std_{key}", (key,), "std", "v") for key in "ab"]
+    plain, shuffled = (
+        sorted(add_group_statistics(layout, ["unit"], statistics, "id").collect())
+        for layout in (frame, frame.repartition(5).sortWithinPartitions("v"))
+    )
+    assert plain == shuffled
+
+
 def test_lookup_matches_across_integer_widths_but_not_on_null(spark):
     rows = local_table(spark, [("a", 1), ("b", None), ("c", 3)], "name string, key int")
     words = [(1, "one"), (None, "none"), (2**40, "far")]

@@ -32,6 +32,10 @@ def write_csv_inputs(spark, folder, target):
     write_csv_tables(spark, {name: read_table(spark, folder, name) for name in names}, target)
 
 
+def read_reports(output):
+    return json.loads(max(output.glob("reports/*/report.json")).read_text())
+
+
 def test_each_pair_is_either_quarantined_or_passed_on(spark, odd_folder, odd_expected, tmp_path):
     quarantined = to_pandas(quality.quarantine_pairs(spark, odd_folder, str(tmp_path)))
     assert quarantined.reason.nunique() == 6
@@ -41,6 +45,11 @@ def test_each_pair_is_either_quarantined_or_passed_on(spark, odd_folder, odd_exp
         assert_same_rows(passed, source[~source.id.isin(failed.id)])
 
 
+def test_loading_reports_the_shape_of_each_split(spark, odd_folder, odd_expected, tmp_path):
+    loading.load_pairs(spark, odd_folder, str(tmp_path))
+    assert_same_rows(pd.DataFrame(read_reports(tmp_path)["shapes"]), odd_expected("table_shape"))
+
+
 def test_narrowed_tables_keep_their_values(spark, odd_folder, odd_expected, tmp_path):
     choices = to_pandas(features.narrow_numeric(spark, odd_folder, str(tmp_path)))
     for split, wanted in odd_expected("pair_features").groupby("split"):
@@ -115,8 +124,7 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
 
     (model,) = output.glob("model/*")
     assert int(re.search(r"\d+$", model.name)[0]) == pytest.approx(time.time(), abs=600)
-    reports = json.loads(next(output.glob("reports/*/report.json")).read_text())
-    sizes = {title: len(rows) for title, rows in reports.items()}
+    sizes = {title: len(rows) for title, rows in read_reports(output).items()}
     assert sizes == {"splits": 2, "features": 51, "scores": 19, "importances": 55}
 
     (inputs / "structures.csv" / "late.csv").write_text("molecule_name,atom_index,atom,x,y,z\n")

@@ -35,7 +35,15 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
     assert inferred.dtypes == [("extra", "string"), ("b", "double"), ("a", "int")]
 
 
-@pytest.mark.parametrize("second_part", ["a,b\n1,x\n", "b,a\n1,2\n"], ids=["number", "header"])
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("text", ["\ufeffa,b\r\n1,x\r\n", ",a,b\n0,1,x\n", "a,b,c,c\n1,x,,\n"])
+def test_csv_from_spreadsheets_and_data_frames_is_read(spark, tmp_path, text, multiline):
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    table = read_csv(spark, f"{tmp_path}/t.csv", {"a": "bigint", "b": "string"}, multiline)
+    assert table.collect() == [(1, "x")]
+
+
+@pytest.mark.parametrize("second_part", ["a,b\n1,x\n", "b,a\n1,2\n", "a,b\n1\n"])
 def test_csv_faults_stop_the_read(spark, tmp_path, second_part):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "2.csv").write_text(second_part)
