@@ -12,6 +12,7 @@ from spinweave.sources.scratch import materialize, settle
 
 MAX_GROUP_ROWS_SETTING = "spinweave.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+# Fewer rows are not worth a task of their own; more would spill once they are widened.
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 2_000_000
 

@@ -42,8 +42,8 @@ def search_sorted(
 
     `values` has the non-null `keys`, a finite numeric `value` and the columns to sum. Its rows are
     counted into coarse cells, `keep` discards the cells that cannot hold an answer, and only the
-    rest is examined more finely, down to single values. That takes two scans for most inputs and
-    at most five, and each shuffles little more than its counts.
+    rest is examined more finely, down to single values. That takes two to five scans, depending
+    on how crowded the cells are, and each shuffles only counts.
 
     `keep` filters a frame with one row per cell: the keys, the cell's `low` and `high` value, and
     for the row count `n` and each of `sums` three columns: its total in the cell (`n`), in all
