@@ -24,7 +24,6 @@ class Definitions:
 
     def __init__(self, folder):
         self.connection = duckdb.connect()
-        self.connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             self.connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         self.statements = sql_definitions()
@@ -35,8 +34,10 @@ class Definitions:
 
 
 def _frame(table):
-    """Integers with nulls stay integers, so that large ids keep every digit."""
-    return table.to_pandas(integer_object_nulls=True)
+    """Integers with nulls stay integers, so that large ids keep every digit. Times are in UTC."""
+    frame = table.to_pandas(integer_object_nulls=True)
+    zoned = frame.select_dtypes("datetimetz")
+    return frame.assign(**{name: frame[name].dt.tz_convert(None) for name in zoned})
 
 
 def to_pandas(frame):

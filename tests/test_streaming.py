@@ -60,6 +60,4 @@ def test_stream_survives_disorder_and_a_stop(
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", upsert_then_stop)
         deliver_and_run(1)
-    final = deliver_and_run(2)
-    configure({"spark.sql.session.timeZone": "UTC"})
-    assert_same_rows(to_pandas(final), odd_expected(job.__name__))
+    assert_same_rows(to_pandas(deliver_and_run(2)), odd_expected(job.__name__))
