@@ -47,7 +47,7 @@ def test_each_pair_is_either_quarantined_or_passed_on(spark, odd_folder, odd_exp
 
 def test_loading_reports_the_shape_of_each_split(spark, odd_folder, odd_expected, tmp_path):
     loading.load_pairs(spark, odd_folder, str(tmp_path))
-    assert_same_rows(pd.DataFrame(read_reports(tmp_path)["shapes"]), odd_expected("table_shape"))
+    assert read_reports(tmp_path)["shapes"] == odd_expected("table_shape").to_dict("records")
 
 
 def test_narrowed_tables_keep_their_values(spark, odd_folder, odd_expected, tmp_path):
