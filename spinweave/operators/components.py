@@ -82,7 +82,7 @@ def _label_graphs(graphs: pa.ListArray) -> pa.ListArray:
     )
     # Nodes are numbered by graph and then by name, so the smallest number has the smallest name.
     nodes, ends = np.unique(owners * len(names) + ranks, return_inverse=True)
-    roots = _smallest_reachable(*np.split(ends, 2), len(nodes))
+    roots = smallest_reachable(*np.split(ends, 2), len(nodes))
     node_owners, node_ranks = np.divmod(nodes, len(names))
     members = pa.StructArray.from_arrays(
         [names[node_ranks], names[node_ranks[roots]], np.bincount(roots)[roots]],
@@ -92,7 +92,7 @@ def _label_graphs(graphs: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, members)
 
 
-def _smallest_reachable(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_reachable(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
     """Hook each root onto the smallest root it touches and flatten, until no edge joins two."""
     roots = np.arange(n_nodes)
     while (apart := roots[first] != roots[second]).any():

@@ -99,6 +99,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def max_local_rows(spark: SparkSession) -> int:
+    """How many rows of an intermediate result may be collected and broadcast."""
+    return int(spark.conf.get(MAX_LOCAL_ROWS_SETTING, str(DEFAULT_MAX_LOCAL_ROWS)))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Compute a result that is usually small, without assuming that it is.
 
@@ -106,7 +111,7 @@ def settle(frame: DataFrame) -> DataFrame:
     safe to broadcast. A larger result is materialized and stays distributed.
     """
     spark = frame.sparkSession
-    limit = int(spark.conf.get(MAX_LOCAL_ROWS_SETTING, str(DEFAULT_MAX_LOCAL_ROWS)))
+    limit = max_local_rows(spark)
     rows = frame.limit(limit + 1).toArrow()
     return spark.createDataFrame(rows) if rows.num_rows <= limit else materialize(frame)
 
