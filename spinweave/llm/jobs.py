@@ -7,18 +7,60 @@ from pyspark.sql import functions as F
 
 from spinweave.llm.bpe import decode_documents, encode_documents
 from spinweave.llm.exact_dedup import find_copies
+from spinweave.llm.lm_scoring import score_documents
 from spinweave.llm.mixing import Mixture, plan_mix
+from spinweave.llm.personal_data import RULE_KINDS, find_personal_data
+from spinweave.llm.quality_classifier import classify, describe_documents, fit_classifier
 from spinweave.llm.quality_rules import judge_documents
+from spinweave.llm.randomness import RandomnessModel, default_samples
+from spinweave.llm.secret_scan import RULES, SecretScanner, find_secrets
 from spinweave.llm.simhash import SimHash, find_near_copies
+from spinweave.llm.spans import summarize_spans
+from spinweave.llm.texts import is_held_out
+from spinweave.llm.token_files import read_token_files, write_token_files
+from spinweave.sources import files
+from spinweave.sources.scratch import materialize, output_folder
 
 MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3)
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+# One document in so many is held out from training.
+CLASSIFIER_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents as it is stored."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(files.literal(f"{folder}/documents.parquet"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document's quality with a model that never saw the labels of held-out ones."""
+    held_out = is_held_out(CLASSIFIER_FOLDS)
+    labels = spark.read.parquet(files.literal(f"{folder}/labels.parquet"))
+    described = materialize(describe_documents(read_documents(spark, folder)))
+    scored = classify(described, fit_classifier(described, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document with language models learned from all but the held-out ones."""
+    scored = score_documents(read_documents(spark, folder), ~is_held_out(LANGUAGE_MODEL_FOLDS))
+    return scored.selectExpr("doc_id", "NOT is_training AS held_out", *scored.columns[2:])
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """List the credentials and other random strings in each document."""
+    documents = read_documents(spark, folder)
+    scanner = SecretScanner(RandomnessModel.fit(default_samples(documents)))
+    return summarize_spans(find_secrets(documents, scanner), list(RULES))
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """List the addresses, numbers and other personal identifiers in each document."""
+    found, _ = find_personal_data(read_documents(spark, folder))
+    return summarize_spans(found, RULE_KINDS)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +88,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def token_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the corpus as packed ids to `<output>/tokens`, and report each document as read back."""
+    path = f"{output_folder(spark, output)}/tokens"
+    write_token_files(read_documents(spark, folder), BYTE_TOKENIZER, path)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and report digests of the ids and of the decoded text."""
     return encode_and_verify(read_documents(spark, folder)).drop("token_ids")

@@ -64,3 +64,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def computed_once(value: Column) -> Column:
     """A select item that later filters read as a column, instead of computing it again."""
     return F.explode(F.array(value))
+
+
+def hash_sample(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """About `n_rows` rows, or all if there are no more; the same ones however they are partitioned."""
+    resolution = 2**62
+    cutoff = resolution * n_rows // max(frame.count(), n_rows, 1)
+    return frame.where(F.pmod(F.xxhash64(key), resolution) < cutoff)
