@@ -47,9 +47,10 @@ class Fragmenter:
         self._cut_before = np.zeros((256, 256), bool)
         self._cut_between = np.zeros((256, 256), bool)
         if _splits_in_a_known_way(spec):
-            special = set("".join(token["content"] for token in spec["added_tokens"]).encode())
-            word_starts = set(range(ord("!"), 256)) - set(_WIDE_BLANK_STARTS) - special
-            marks = set(punctuation.encode()) - special
+            specials = [token["content"].encode() for token in spec["added_tokens"]]
+            other_starts = {*_WIDE_BLANK_STARTS, *(special[0] for special in specials)}
+            word_starts = set(range(ord("!"), 256)) - other_starts
+            marks = set(punctuation.encode()).difference(*specials)
             self._cut_before[np.ix_(list(whitespace.encode()), list(word_starts))] = True
             self._cut_between[np.ix_(list(ascii_letters.encode()), list(marks))] = True
 
