@@ -43,7 +43,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     padding. An empty text has none. Nothing is shuffled.
     """
     tokenizer_json = read_tokenizer(tokenizer_file)
-    fragmenter, encoder = Fragmenter(tokenizer_json), Encoder(tokenizer_json)
+    encoder = Encoder(tokenizer_json)
+    fragmenter = Fragmenter(documents.sparkSession, tokenizer_json)
     return ids_and_texts(documents).mapInArrow(
         lambda batches: fragmenter.encode(batches, encoder.encode),
         "doc_id bigint, token_ids array<int>",

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word of a block of texts once, however often it occurs."""
+"""Tokenizing each distinct word once, however often it occurs."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from spinweave.llm.batches import concat_lists, text_bytes, text_pieces
 
 BLOCK_BYTES = 2**25
+MAX_MEMO_BYTES = 2**26
 
 # The word patterns, of byte-level and of word-end vocabularies, for which the cuts are safe.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -41,46 +44,62 @@ class Fragmenter:
     away from special tokens. With a tokenizer that splits words in an unknown way, texts stay whole.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, spark: SparkSession, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
-        # Each table is indexed by two neighbouring bytes.
-        self._cut_before = np.zeros((256, 256), bool)
-        self._cut_between = np.zeros((256, 256), bool)
+        # Indexed by two neighbouring bytes: 1 cuts before the first, and 2 between them.
+        self._cuts = np.zeros((256, 256), np.uint8)
         if _splits_in_a_known_way(spec):
             specials = [token["content"].encode() for token in spec["added_tokens"]]
             other_starts = {*_WIDE_BLANK_STARTS, *(special[0] for special in specials)}
             word_starts = set(range(ord("!"), 256)) - other_starts
             marks = set(punctuation.encode()).difference(*specials)
-            self._cut_before[np.ix_(list(whitespace.encode()), list(word_starts))] = True
-            self._cut_between[np.ix_(list(ascii_letters.encode()), list(marks))] = True
+            self._cuts[np.ix_(list(whitespace.encode()), list(word_starts))] = 1
+            self._cuts[np.ix_(list(ascii_letters.encode()), list(marks))] = 2
+        # Each Python worker keeps its own copy of a broadcast value from one task to the next.
+        nothing = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._memo = spark.sparkContext.broadcast(list(nothing))
 
     def encode(
         self, batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray]
     ) -> Iterator[pa.RecordBatch]:
-        """Replace `text` by `token_ids`. `encode` gets the distinct fragments of each block."""
+        """Replace `text` by `token_ids`. `encode` gets each block's distinct, unknown fragments."""
         for block in text_pieces(batches, BLOCK_BYTES):
             pieces = list(text_pieces([block]))
             numbers, offsets, distinct = self._number_fragments(pieces)
-            ids = encode(distinct)
+            ids = self._recall_or_encode(distinct, encode)
             for piece, piece_offsets in zip(pieces, offsets):
-                own, numbers = numbers[: piece_offsets[-1]], numbers[piece_offsets[-1] :]
+                own, numbers = np.split(numbers, piece_offsets[-1:])
                 token_ids = concat_lists(ids.take(own), piece_offsets)
                 yield piece.drop_columns("text").append_column("token_ids", token_ids)
 
+    def _recall_or_encode(
+        self, distinct: pa.Array, encode: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        known, known_ids = memo = self._memo.value
+        found = pc.index_in(known, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, encode(new)])
+        if known.nbytes + new.nbytes + ids.nbytes <= MAX_MEMO_BYTES:
+            memo[:] = pa.concat_arrays([known, new]), ids
+        return ids.take(places)
+
     def _number_fragments(
         self, pieces: list[pa.RecordBatch]
-    ) -> tuple[pa.Array, tuple[np.ndarray, ...], pa.Array]:
+    ) -> tuple[np.ndarray, tuple[np.ndarray, ...], pa.Array]:
         fragments, offsets = zip(*(self._cut(piece["text"]) for piece in pieces))
-        coded = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
-        return coded.indices, offsets, coded.dictionary
+        coded = pa.concat_arrays(fragments).dictionary_encode()
+        return coded.indices.to_numpy(), offsets, coded.dictionary
 
     def _cut(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
         """All fragments in order, and the offsets of each text's among them."""
         data, text_offsets = text_bytes(texts)
-        neighbours = data[:-1].astype(np.uint16) << 8 | data[1:]
+        kinds = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(neighbours)] = self._cut_before.take(neighbours)
-        is_cut[1:-1] |= self._cut_between.take(neighbours)
+        is_cut[: len(kinds)] = kinds == 1
+        is_cut[1:-1] |= kinds == 2
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = map(pa.py_buffer, (cuts, data))

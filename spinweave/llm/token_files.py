@@ -10,6 +10,7 @@ file systems and whichever executors are lost.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -49,14 +50,17 @@ def write_token_files(
     """
     spark = documents.sparkSession
     tokenizer_json = read_tokenizer(tokenizer_file)
-    fragmenter = Fragmenter(tokenizer_json)
+    fragmenter = Fragmenter(spark, tokenizer_json)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = spark.sparkContext.broadcast(tokenizer)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         offset = 0
-        for piece in fragmenter.encode(batches, partial(_encode, tokenizer)):
+        for piece in fragmenter.encode(batches, partial(_encode, shared.value)):
             offsets = list_offsets(piece["token_ids"])
             ids = np.insert(piece["token_ids"].flatten().to_numpy(), offsets[1:], end_id)
             segment = {
@@ -114,11 +118,9 @@ def _read_segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Each text's ids. Passed as the words of one input, many texts cost one call and one thread."""
-    parts = []
+    parts, lists = [], pa.list_(pa.int32())
     for first, end in runs_of_size(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
-        words = texts[first:end].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        parts.append(as_lists(np.array(encoding.ids, np.int32), offsets))
-    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        some = texts[first:end].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], lists))
+    return pa.chunked_array(parts, lists).combine_chunks()
