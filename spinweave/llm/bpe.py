@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +35,10 @@ INDEX_BYTES = 2**21
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNKNOWN = -1
+_ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -42,13 +47,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     The ids are those of the `tokenizers` library without added special tokens, truncation or
     padding. An empty text has none. Nothing is shuffled.
     """
-    tokenizer_json = read_tokenizer(tokenizer_file)
-    encoder = Encoder(tokenizer_json)
-    fragmenter = Fragmenter(documents.sparkSession, tokenizer_json)
-    return ids_and_texts(documents).mapInArrow(
-        lambda batches: fragmenter.encode(batches, encoder.encode),
-        "doc_id bigint, token_ids array<int>",
-    )
+    encode = _batch_encoder(documents.sparkSession, read_tokenizer(tokenizer_file))
+    return ids_and_texts(documents).mapInArrow(encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -57,20 +57,23 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null or unknown ids are skipped, and a null list gives the empty text.
     """
     decoder = Decoder(read_tokenizer(tokenizer_file))
+    token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
+    return encoded.select(doc_id(), token_ids).mapInArrow(decoder.add_texts, _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["token_ids"].value_lengths().to_numpy()
-            for first, end in runs_of_size(lengths, PIECE_BYTES):
-                piece = batch[first:end]
-                yield piece.append_column("text", decoder.decode(piece["token_ids"]))
 
-    token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
-    return encoded.select(doc_id(), token_ids).mapInArrow(
-        decode, "doc_id bigint, token_ids array<int>, text string"
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`decode_documents` of `encode_documents`, in one Python worker per task instead of two."""
+    tokenizer_json = read_tokenizer(tokenizer_file)
+    encode, decoder = _batch_encoder(documents.sparkSession, tokenizer_json), Decoder(tokenizer_json)
+    return ids_and_texts(documents).mapInArrow(
+        lambda batches: decoder.add_texts(encode(batches)), _DECODED
     )
 
 
+def _batch_encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[_Batches], _Batches]:
+    return partial(Fragmenter(spark, tokenizer_json).encode, encode=Encoder(tokenizer_json).encode)
+
+
 class Encoder:
     """Turns texts into ids. A character outside the vocabulary is skipped."""
 
@@ -156,6 +159,13 @@ class Decoder:
         self._ids = pa.array(list(tokens), pa.int32())
         self._spellings = pa.array(map(spelling, tokens.values()), pa.binary())
 
+    def add_texts(self, batches: _Batches) -> _Batches:
+        for batch in batches:
+            lengths = batch["token_ids"].value_lengths().to_numpy()
+            for first, end in runs_of_size(lengths, PIECE_BYTES):
+                piece = batch[first:end]
+                yield piece.append_column("text", self.decode(piece["token_ids"]))
+
     def decode(self, token_ids: pa.ListArray) -> pa.StringArray:
         places = pc.index_in(token_ids.flatten(), self._ids)
         offsets = list_offsets(token_ids)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinweave.llm.bpe import decode_documents, encode_documents
+from spinweave.llm.bpe import encode_and_decode
 from spinweave.llm.exact_dedup import find_copies
 from spinweave.llm.lm_scoring import score_documents
 from spinweave.llm.mixing import Mixture, plan_mix
@@ -103,8 +103,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(documents: DataFrame, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
     """Each document's `token_ids`, with digests by which another tokenizer can be compared."""
-    decoded = decode_documents(encode_documents(documents, tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return encode_and_decode(documents, tokenizer_file).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
