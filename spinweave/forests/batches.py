@@ -1,19 +1,52 @@
-"""What training and scoring both do to a batch of rows inside a task: draw and route them."""
+"""What training and scoring do to batches of rows inside a task: group, draw and route them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from spinweave.forests.model import ROOT, Tree, children
 
+ROW_KEY = "_row_key"
+GROUP = "_group"
+# Enough rows for even deep nodes to vectorise over.
+BLOCK_ROWS = 30_000
+
+_TASKS_PER_CORE = 4
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(13)])
 _DRAW_LIMITS = (_POISSON_CDF * 2.0**64).astype(np.uint64)
 
 
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Bound the tasks by the cores rather than the rows, for passes in which each emits all counts."""
+    spark = frame.sparkSession
+    by_cores = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return frame.coalesce(max(by_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def blocks_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Take about `BLOCK_ROWS` rows at a time, and yield each group's share of them."""
+    for table in _joined(batches):
+        groups = table[GROUP].to_numpy()
+        for group in np.unique(groups).tolist():
+            yield group, table.filter(groups == group)
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(part.num_rows for part in pending) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def scramble(keys: np.ndarray, *stream: int) -> np.ndarray:
     """A pseudo-random 64-bit number per key, independent between streams (SplitMix64)."""
     state = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -1,67 +1,24 @@
-"""Reducing each feature to one byte per row, so that training scans the wide table only once."""
+"""Reducing each feature to a bin number per row, so that trees grow without the wide table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinweave.forests.batches import finite_values
+from spinweave.forests.batches import GROUP, ROW_KEY, blocks_by_group, finite_values
+from spinweave.forests.thresholds import Subset, Thresholds
 from spinweave.functions.numeric import quoted
 
-ROW_KEY = "_row_key"
-GROUP = "_group"
-
-# Thresholds are placed from about this many rows per group. Splits are chosen on all rows.
-THRESHOLD_SAMPLE_ROWS = 8_000
-# Enough rows for even deep nodes to vectorise over.
-BLOCK_ROWS = 30_000
 _BLOCKS = "group bigint, keys binary, labels binary, bins binary"
 
-# Ascending thresholds by feature. Bin b holds the values above threshold b - 1, up to threshold b;
-# the last bin holds missing values too.
-Thresholds = Mapping[str, np.ndarray]
-
-
-def place_thresholds(
-    rows: DataFrame, features: Sequence[str], sizes: Mapping[int, int], n_bins: int
-) -> dict[int, Thresholds]:
-    """The thresholds of each group's varying features, from a sample that ignores the labels."""
-    strides = ", ".join(f"{g}, {-(-size // THRESHOLD_SAMPLE_ROWS)}L" for g, size in sizes.items())
-    sampled = rows.where(f"pmod({ROW_KEY}, map({strides})[{GROUP}]) = 0")
-    sample = sampled.selectExpr(GROUP, *map(quoted, features)).toArrow()
-    thresholds = {}
-    for group in sizes:
-        members = sample.filter(sample[GROUP].to_numpy() == group)
-        cuts = {name: _cut_points(finite_values(members[name]), n_bins - 1) for name in features}
-        thresholds[group] = {name: points for name, points in cuts.items() if len(points)} or cuts
-    return thresholds
-
-
-def _cut_points(sample: np.ndarray, limit: int) -> np.ndarray:
-    """Up to `limit` midpoints between neighbouring values that differ by more than rounding.
-
-    Most follow the quantiles. A quarter are evenly spaced, which finds the empty stretches between
-    clusters: there a quantile never lands, and there the best splits lie.
-    """
-    values = np.sort(sample[~np.isnan(sample)])
-    apart = ~np.isclose(values[:-1], values[1:], rtol=1e-12, atol=1e-12)
-    below, above = values[:-1][apart], values[1:][apart]
-    midpoints = below / 2 + above / 2
-    if len(midpoints) <= limit:
-        return midpoints
-    ranks = np.linspace(0, len(values) - 1, limit - limit // 4 + 2)[1:-1]
-    quantiles = values[ranks.astype(int)]
-    wanted = np.concatenate([quantiles, np.linspace(quantiles[0], quantiles[-1], limit // 4)])
-    return np.unique(midpoints.take(np.searchsorted(above, wanted, "right"), mode="clip"))
-
 
 class Block(NamedTuple):
-    """Some rows of one group. `bins` has a column per feature, in the order of its thresholds."""
+    """Some rows of one group. `bins` has a row per feature, in the order of its shared thresholds."""
 
     group: int
     keys: np.ndarray
@@ -69,47 +26,51 @@ class Block(NamedTuple):
     bins: np.ndarray
 
 
-@dataclass(frozen=True)
 class Binning:
-    """Packs rows into blocks of bin numbers on the executors, and unpacks them there again."""
+    """Packs rows into blocks of bin numbers on the executors, and unpacks them there again.
 
-    thresholds: Mapping[int, Thresholds]
-    labels: Sequence[str]
-    n_bins: int
+    A row is stored once, binned by the `shared` thresholds of all subsets of its group.
+    """
+
+    def __init__(self, thresholds: Mapping[Subset, Thresholds], n_bins: int) -> None:
+        self.thresholds, self.n_bins = thresholds, n_bins
+        self.labels = sorted({subset.label for subset in thresholds})
+        self.shared: dict[int, Thresholds] = defaultdict(dict)
+        for (group, _), own in thresholds.items():
+            for name, points in own.items():
+                self.shared[group][name] = np.union1d(self.shared[group].get(name, []), points)
+        self._bin_type = np.min_scalar_type((n_bins - 1) * len(self.labels))
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """One row per block. Nothing is shuffled: blocks stay in the partition of their rows."""
-        features = sorted(set().union(*self.thresholds.values()))
+        features = sorted(set().union(*self.shared.values()))
         needed = rows.selectExpr(ROW_KEY, GROUP, *self.labels, *map(quoted, features))
         return needed.mapInArrow(self._pack, _BLOCKS)
 
     def _pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _joined(batches):
-            groups = table[GROUP].to_numpy()
-            for group in np.unique(groups).tolist():
-                rows = table.filter(groups == group)
-                bins = np.empty((rows.num_rows, len(self.thresholds[group])), np.uint8)
-                for at, (name, points) in enumerate(self.thresholds[group].items()):
-                    bins[:, at] = np.searchsorted(points, finite_values(rows[name]))
-                labels = np.stack([finite_values(rows[name]) for name in self.labels])
-                arrays = {"keys": rows[ROW_KEY].to_numpy(), "labels": labels, "bins": bins}
-                packed = {name: [array.tobytes()] for name, array in arrays.items()}
-                yield pa.record_batch({"group": [group], **packed})
+        for group, rows in blocks_by_group(batches):
+            if group not in self.shared:
+                continue
+            bins = np.empty((len(self.shared[group]), rows.num_rows), self._bin_type)
+            for at, (name, points) in enumerate(self.shared[group].items()):
+                bins[at] = np.searchsorted(points, finite_values(rows[name]))
+            labels = np.stack([finite_values(rows[name]) for name in self.labels])
+            arrays = {"keys": rows[ROW_KEY].to_numpy(), "labels": labels, "bins": bins}
+            packed = {name: [array.tobytes()] for name, array in arrays.items()}
+            yield pa.record_batch({"group": [group], **packed})
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for packed in (row for batch in batches for row in batch.to_pylist()):
             keys = np.frombuffer(packed["keys"], np.int64)
             labels = np.frombuffer(packed["labels"]).reshape(-1, len(keys))
-            bins = np.frombuffer(packed["bins"], np.uint8).reshape(len(keys), -1)
+            bins = np.frombuffer(packed["bins"], self._bin_type).reshape(-1, len(keys))
             yield Block(packed["group"], keys, dict(zip(self.labels, labels, strict=True)), bins)
 
-
-def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(part.num_rows for part in pending) >= BLOCK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+    def own_bins(self, block: Block, label: str) -> np.ndarray:
+        """The block's bins under one label's thresholds, with a column per shared feature."""
+        own = self.thresholds[Subset(block.group, label)]
+        bins = np.zeros(block.bins.shape, np.uint8)
+        for at, (name, points) in enumerate(self.shared[block.group].items()):
+            if name in own:
+                bins[at] = own[name].searchsorted(np.append(points, np.nan)).take(block.bins[at])
+        return np.ascontiguousarray(bins.T)

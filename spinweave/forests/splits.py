@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinweave.forests.batches import draw_counts, route
+from spinweave.forests.batches import draw_counts, in_few_tasks, route
 from spinweave.forests.binning import Binning, Block
 from spinweave.forests.model import Tree
 
@@ -29,7 +29,6 @@ NOISE_SHARE = 1e-12
 N_MOMENTS = 3
 BYTES_PER_BIN = 8 * N_MOMENTS
 
-_TASKS_PER_CORE = 4
 _HISTOGRAMS = "tree bigint, source bigint, moments binary"
 _SPLITS = "tree bigint, leaf bigint, candidate bigint, bin bigint, moments array<double>"
 
@@ -57,15 +56,9 @@ def find_splits(blocks: DataFrame, binning: Binning, trees: Sequence[OpenTree])
     `moments` are the count, sum and sum of squares of the labels on the left and then on the
     right, measured from the leaf's present value.
     """
-    # Every task emits a full set of histograms, so tasks are bounded by cores and not by rows.
-    spark = blocks.sparkSession
-    n_tasks = max(
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
     leaves = [list(tree.candidates) for tree in trees]
     return (
-        blocks.coalesce(n_tasks)
+        in_few_tasks(blocks)
         .mapInArrow(partial(_count_partition, binning, trees), _HISTOGRAMS)
         .repartition("tree")
         .sortWithinPartitions("tree", "source")
@@ -91,14 +84,15 @@ def _count_partition(
 def _count_block(
     block: Block, binning: Binning, trees: Sequence[OpenTree]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    thresholds = binning.thresholds[block.group]
+    thresholds = binning.shared[block.group]
     place = {name: at for at, name in enumerate(thresholds)}
     # A bin's upper threshold takes the same way through a tree as every value in the bin.
     columns = {
-        name: np.append(points, np.nan).take(block.bins[:, place[name]])
+        name: np.append(points, np.nan).take(block.bins[place[name]])
         for name, points in thresholds.items()
     }
     draws = cache(partial(draw_counts, block.keys))
+    own_bins = cache(partial(binning.own_bins, block))
     for index, tree in enumerate(trees):
         if tree.group != block.group:
             continue
@@ -107,7 +101,7 @@ def _count_block(
         histograms = []
         for leaf, candidates in tree.candidates.items():
             rows = members.get(leaf, np.empty(0, int))
-            bins = block.bins.take(rows, 0).take([place[name] for name in candidates], 1)
+            bins = own_bins(tree.label).take(rows, 0).take([place[name] for name in candidates], 1)
             offsets = labels.take(rows) - tree.nodes[leaf].value
             histograms += _moments_by_bin(bins, counts.take(rows), offsets, binning.n_bins)
         yield index, np.concatenate(histograms, dtype=float)

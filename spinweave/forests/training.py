@@ -7,19 +7,21 @@ trees cost two passes, and the draws can be replayed for out-of-bag scores.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinweave.forests.batches import scramble
-from spinweave.forests.binning import GROUP, ROW_KEY, Binning, Thresholds, place_thresholds
+from spinweave.forests.batches import GROUP, ROW_KEY, scramble
+from spinweave.forests.binning import Binning
 from spinweave.forests.model import ROOT, Forest, Node, Tree, children, limit_leaves
 from spinweave.forests.splits import BYTES_PER_BIN, N_MOMENTS, OpenTree, find_splits
+from spinweave.forests.thresholds import LabelRange, Subset, Thresholds, place_thresholds
 from spinweave.functions.numeric import finite_sql, quoted
 from spinweave.sources.scratch import cached
 
@@ -67,28 +69,32 @@ class ForestTask:
         return replace(self, label=f"if({condition}, {self.label}, NULL)")
 
 
-class _LabelRange(NamedTuple):
-    low: float
-    high: float
-    mean: float
-
-    def clip(self, value: float) -> float:
-        return min(max(value, self.low), self.high)
+def _draw_candidates(
+    features: Sequence[str], usable: Collection[str], settings: ForestSettings, *place: int
+) -> list[str]:
+    """The usable features that a node may split on, drawn by its tree and number alone."""
+    lots = scramble(np.arange(len(features)), settings.seed, *place)
+    in_turn = [at for at in lots.argsort().tolist() if features[at] in usable]
+    return [features[at] for at in sorted(in_turn[: settings.max_features])]
 
 
 class _GrowingTree:
     def __init__(
-        self, task: ForestTask, tree_no: int, labels: _LabelRange, thresholds: Thresholds
+        self,
+        task: ForestTask,
+        tree_no: int,
+        labels: LabelRange,
+        features: Sequence[str],
+        thresholds: Thresholds,
     ) -> None:
-        self.task, self.tree_no, self.labels, self.thresholds = task, tree_no, labels, thresholds
+        self.task, self.tree_no, self.labels = task, tree_no, labels
+        self.features, self.thresholds = features, thresholds
         # A tree whose draw turns out to be empty keeps this root.
-        self.nodes: Tree = {ROOT: Node(labels.clip(labels.mean), 0, 0.0)}
+        self.nodes: Tree = {ROOT: Node(labels.clip(labels.centre), 0, 0.0)}
 
     def candidates(self, number: int) -> list[str]:
-        """The features that a node may split on, drawn by its place alone."""
-        settings, features = self.task.settings, list(self.thresholds)
-        lots = scramble(np.arange(len(features)), settings.seed, self.tree_no, number)
-        return [features[at] for at in np.sort(lots.argsort()[: settings.max_features])]
+        settings = self.task.settings
+        return _draw_candidates(self.features, self.thresholds, settings, self.tree_no, number)
 
     def open_leaves(self, level: int) -> Iterator[OpenTree]:
         """The leaves on this level that may split."""
@@ -136,8 +142,9 @@ def fit_forests(
     """Fit one forest per task. `frame` is read three times, so it should be materialized.
 
     The columns in `row_key` identify a row and decide its draws. Missing feature values go to the
-    right of every split. With an integer `group` column, a task sees only its group's rows, and
-    each group gets thresholds of its own. A task without any label gives a forest without trees.
+    right of every split. With an integer `group` column, a task sees only its group's rows. Each
+    forest's thresholds come from all of its own rows, and from no others. A task without any label
+    gives a forest without trees.
     """
     if not 2 <= n_bins <= 256:
         raise ValueError("n_bins must be from 2 to 256")
@@ -153,18 +160,22 @@ def fit_forests(
         *map(quoted, features),
     ).where(F.col(GROUP).isin(sorted({task.group for task in tasks.values()})))
 
-    sizes, ranges = _measure_groups(rows, list(labels.values()))
-    thresholds = place_thresholds(rows, features, sizes, n_bins) if ranges else {}
-    forests: dict[Name, list[_GrowingTree]] = {name: [] for name in tasks}
-    for name, task in tasks.items():
-        task = replace(task, label=labels[task.label])
-        if known := ranges.get((task.group, task.label)):
-            numbers = range(task.settings.n_trees)
-            forests[name] = [_GrowingTree(task, n, known, thresholds[task.group]) for n in numbers]
+    subsets = {name: Subset(task.group, labels[task.label]) for name, task in tasks.items()}
+    wanted: dict[Subset, list[ForestSettings]] = defaultdict(list)
+    for name, subset in subsets.items():
+        wanted[subset].append(tasks[name].settings)
+    ranges, thresholds = _usable_thresholds(rows, features, wanted, n_bins)
 
+    forests: dict[Name, list[_GrowingTree]] = {name: [] for name in tasks}
+    for name, subset in subsets.items():
+        if subset in ranges:
+            task = replace(tasks[name], label=subset.label)
+            forests[name] = [
+                _GrowingTree(task, tree_no, ranges[subset], features, thresholds[subset])
+                for tree_no in range(task.settings.n_trees)
+            ]
     if growing := [tree for trees in forests.values() for tree in trees]:
-        usable = {group: _ever_drawn(growing, group, thresholds[group]) for group in thresholds}
-        _grow(growing, rows, Binning(usable, list(labels.values()), n_bins))
+        _grow(growing, rows, Binning(thresholds, n_bins))
     return {
         name: Forest(tuple(tree.nodes for tree in trees), tasks[name].settings.seed)
         for name, trees in forests.items()
@@ -183,37 +194,46 @@ def fit_forest(
     return fit_forests(frame, features, {label: task}, row_key)[label]
 
 
-def _measure_groups(
-    rows: DataFrame, labels: Sequence[str]
-) -> tuple[dict[int, int], dict[tuple[int, str], _LabelRange]]:
-    """Each group's row count, and the range of each label that occurs in it.
+def _usable_thresholds(
+    rows: DataFrame,
+    features: Sequence[str],
+    forests: Mapping[Subset, Sequence[ForestSettings]],
+    n_bins: int,
+) -> tuple[dict[Subset, LabelRange], dict[Subset, Thresholds]]:
+    """Each subset's label range, and the thresholds of the varying features that its nodes draw.
 
-    The mean drops the digits that depend on the order in which partitions are added up.
+    Features that no node draws are not read, unless a constant one has to yield its draws to them.
     """
-    extremes = [F.expr(f"array(min({name}), max({name}), float(avg({name})))") for name in labels]
-    sizes, ranges = {}, {}
-    for group, size, *found in rows.groupBy(GROUP).agg(F.count("*"), *extremes).collect():
-        sizes[group] = size
-        for name, values in zip(labels, found, strict=True):
-            if values[0] is not None:
-                ranges[group, name] = _LabelRange(*values)
-    return sizes, ranges
-
-
-def _ever_drawn(growing: Sequence[_GrowingTree], group: int, thresholds: Thresholds) -> Thresholds:
-    """Leave out the features that no node of the group can draw, so that they are never read."""
-    nodes = (
-        (tree, number)
-        for tree in growing
-        if tree.task.group == group
-        for number in range(ROOT, 2**tree.task.settings.n_levels)
-    )
-    drawn = set()
-    for tree, number in nodes:
-        drawn.update(tree.candidates(number))
-        if len(drawn) == len(thresholds):
-            break
-    return {name: points for name, points in thresholds.items() if name in drawn}
+    drawn = {subset: _ever_drawn(features, features, own) for subset, own in forests.items()}
+    ranges, found = place_thresholds(rows, drawn, n_bins)
+    reserves = {
+        subset: set(features) - set(points)
+        for subset, points in found.items()
+        if len(points) < len(features) and not all(map(len, points.values()))
+    }
+    _, further = place_thresholds(rows, reserves, n_bins)
+
+    usable = {}
+    for subset in ranges:
+        points = found[subset] | further.get(subset, {})
+        # Without a varying feature, a constant one still serves to count the root.
+        varying = {name for name in points if len(points[name])} or features[:1]
+        names = _ever_drawn(features, varying, forests[subset])
+        usable[subset] = {name: points[name] for name in names}
+    return ranges, usable
+
+
+def _ever_drawn(
+    features: Sequence[str], usable: Collection[str], forests: Sequence[ForestSettings]
+) -> list[str]:
+    drawn: set[str] = set()
+    for settings in forests:
+        for tree_no in range(settings.n_trees):
+            for number in range(ROOT, 2**settings.n_levels):
+                if len(drawn) == len(usable):
+                    return sorted(drawn)
+                drawn.update(_draw_candidates(features, usable, settings, tree_no, number))
+    return sorted(drawn)
 
 
 def _grow(growing: Sequence[_GrowingTree], rows: DataFrame, binning: Binning) -> None:

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinweave.forests import scoring, training
-from spinweave.forests.batches import draw_counts
+from spinweave.forests.batches import GROUP, draw_counts
 from spinweave.forests.exact_tree import grow_best_first
 from spinweave.forests.importance import stored_importances
 from spinweave.forests.model import Forest, load_forests, node_table
 from spinweave.forests.scoring import ForestPerValue, OutOfBag, add_predictions
 from spinweave.forests.splits import find_splits
+from spinweave.forests.thresholds import Subset, place_thresholds
 from spinweave.forests.training import ForestSettings, ForestTask, fit_forest, fit_forests
-from spinweave.forests.validation import fit_with_folds
+from spinweave.forests.validation import compare_settings, fit_with_folds
 from spinweave.operators.joins import MAX_GROUP_ROWS_SETTING
 from tests import brute_force
 from tests.support import to_pandas
@@ -98,6 +99,72 @@ def test_held_out_labels_never_reach_their_forest(frame):
     assert fitted["true"].forests[0] != fitted["wrong"].forests[0]
 
 
+def test_held_out_gaps_do_not_move_the_thresholds(spark):
+    frame = spark.range(9000).selectExpr("id", "id % 3 AS fold", "sin(id) + id % 3 AS x", "cos(id) AS y")
+    settings = ForestSettings(n_trees=1, max_depth=3)
+    labels = {"all": "y", "fewer": "if(fold = 1 AND x > 1, NULL, y)"}
+    tasks = {name: ForestTask(label, settings) for name, label in labels.items()}
+    _, fitted = fit_with_folds(frame, ["x"], {}, tasks, 3)
+    assert fitted["all"].forests[1] == fitted["fewer"].forests[1]
+
+
+def test_feature_that_is_set_in_20_of_800_000_rows_is_found(spark):
+    frame = spark.range(800_000).selectExpr(
+        "id", "double(id % 40000 = 7) AS rare", "sin(id) AS noise", "100 * rare + cos(3 * id) / 99 AS y"
+    )
+    forest = fit_forest(frame, ["noise", "rare"], "y", ForestSettings(n_trees=2, max_depth=1))
+    assert forest.importances() == {"rare": 100}
+
+
+def test_step_among_2_000_labelled_of_800_000_rows_is_found(spark):
+    frame = spark.range(800_000).selectExpr(
+        "id", "double(id) AS x", "if(id BETWEEN 500000 AND 501999, double(id >= 501000), NULL) AS y"
+    )
+    for tree in fit_forest(frame, ["x"], "y", ForestSettings(n_trees=2, max_depth=1)).trees:
+        assert tree[1].threshold == pytest.approx(500_999.5, abs=2000 / 127)
+
+
+def test_thresholds_follow_the_quantiles_on_any_partitioning(spark):
+    columns = {
+        "normal": "sin(id) + sin(id * id) + cos(7 * id)",
+        "heavy_tailed": "tan(id)",
+        "crowded": "if(id % 10 = 0, 1e6 * sin(id), 1000 + sin(id) / 1e3)",
+    }
+    rows = spark.range(50_000, numPartitions=1).selectExpr(
+        f"0 AS {GROUP}", "1D AS y", *(f"{text} AS {name}" for name, text in columns.items())
+    )
+    subset = Subset(0, "y")
+    whole, dealt = (
+        place_thresholds(frame, {subset: list(columns)}, 128)[1][subset]
+        for frame in (rows, rows.repartitionByRange(7, "normal"))
+    )
+    values = to_pandas(rows)
+    for name in columns:
+        assert np.array_equal(whole[name], dealt[name])
+        assert 64 < len(whole[name]) < 128
+        assert np.bincount(whole[name].searchsorted(values[name])).max() < 0.03 * len(values)
+
+
+def test_only_constant_features_are_never_drawn(frame):
+    gap = F.expr("if(a > 3, NULL, 1D)")
+    constants = {f"constant_{at}": F.lit(2.0) for at in range(30)}
+    labelled = frame.withColumns({**constants, "gap": gap, "high": F.expr("double(a > 3)")})
+    settings = ForestSettings(n_trees=2, max_depth=1, max_features=1)
+    for tree in fit_forest(labelled, [*constants, "gap"], "high", settings).trees:
+        assert (tree[1].feature, tree[2].value, tree[3].value) == pytest.approx(("gap", 0, 1))
+
+
+def test_searched_scores_are_those_of_plain_refits(frame):
+    candidates = [replace(SETTINGS, n_trees=2, max_depth=2), SETTINGS]
+    smooth = frame.withColumn("b", F.expr("b + sin(id) / 2"))
+    searched, _ = compare_settings(smooth, FEATURES, "y", candidates, n_folds=3)
+    for fold, score in enumerate(searched):
+        refitted = fit_forest(smooth.where(f"fold != {fold}"), FEATURES, "y", candidates[0])
+        held_out = smooth.where(f"fold = {fold} AND y < 1e9")
+        scored = to_pandas(add_predictions(held_out, {"p": refitted}))
+        assert score.rmse == pytest.approx(((scored.p - scored.y) ** 2).mean() ** 0.5, rel=1e-8)
+
+
 def test_degenerate_groups_give_constant_or_no_predictions(frame):
     grouped = frame.withColumn("g", F.least("id", F.lit(3)))
     labels = {0: "y", 1: "0.1", 2: "NULL", 3: "0.7", 4: "y"}
