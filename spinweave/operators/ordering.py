@@ -32,11 +32,27 @@ def _sum_sql(measure: str, partition: Sequence[str], frame: str = "") -> str:
     return f"coalesce(sum({measure}) OVER ({window}), 0)"
 
 
+def _coarsest_cell() -> Column:
+    # Spark packs small integer keys into one word, which speeds up the join that sees every row.
+    return _cell(_RESOLUTIONS[0]).cast("int")
+
+
+def _count(values: DataFrame, keys: Sequence[str], cell: Column, *others: Column) -> DataFrame:
+    extent = (F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    return values.groupBy(*keys, cell.alias("cell")).agg(*extent, *others)
+
+
+def count_cells(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The first scan of `search_sorted`: each cell's `n`, `low` and `high`, and the `aggregates`."""
+    return _count(values, keys, _coarsest_cell(), *aggregates)
+
+
 def search_sorted(
     values: DataFrame,
     keys: Sequence[str],
     keep: Callable[[DataFrame], DataFrame],
     sums: Sequence[str] = (),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Find the distinct values of each group at which running totals meet a condition.
 
@@ -48,27 +64,17 @@ def search_sorted(
     `keep` filters a frame with one row per cell: the keys, the cell's `low` and `high` value, and
     for the row count `n` and each of `sums` three columns: its total in the cell (`n`), in all
     lower cells of the group (`n_before`) and in the whole group (`n_total`). The result is what it
-    keeps of the single values, where `low` equals `high`.
+    keeps of the single values, where `low` equals `high`. A caller that has `count_cells` already
+    saves a scan by passing it as `cells`.
     """
     measures = ["n", *sums]
     carried = [f"{measure}_{part}" for measure in measures for part in ("before", "total")]
-    totals = [
-        F.count("*").alias("n"),
-        *(F.sum(name).alias(name) for name in sums),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    ]
-
-    def scan_all(cell: Column) -> DataFrame:
-        counted = values.groupBy(*keys, cell.alias("cell")).agg(*totals)
-        before = {f"{name}_before": _sum_sql(name, keys, _LOWER_CELLS) for name in measures}
-        overall = {f"{name}_total": _sum_sql(name, keys) for name in measures}
-        return keep(with_expressions(counted, before | overall))
+    totals = [F.sum(name).alias(name) for name in sums]
 
     def scan_within(parents: DataFrame, parent: Column, cell: Column) -> DataFrame:
         place = [*keys, "parent"]
         inside = lookup(values.withColumn("parent", parent), parents, place, "inner")
-        counted = inside.groupBy(*place, *carried, cell.alias("cell")).agg(*totals)
+        counted = _count(inside, [*place, *carried], cell, *totals)
         before = {
             f"{name}_before": f"{name}_before + {_sum_sql(name, place, _LOWER_CELLS)}"
             for name in measures
@@ -76,10 +82,12 @@ def search_sorted(
         return keep(with_expressions(counted, before))
 
     single_values = F.col("value")
-    # Spark packs small integer keys into one word, which speeds up the join that sees every row.
-    levels = [_cell(_RESOLUTIONS[0]).cast("int"), *map(_cell, _RESOLUTIONS[1:]), single_values]
+    levels = [_coarsest_cell(), *map(_cell, _RESOLUTIONS[1:]), single_values]
     crowded = F.expr(f"n > {max_group_rows(values)} AND low < high").alias("crowded")
-    kept = scan_all(levels[0])
+    running = {f"{name}_before": _sum_sql(name, keys, _LOWER_CELLS) for name in measures}
+    running |= {f"{name}_total": _sum_sql(name, keys) for name in measures}
+    cells = count_cells(values, keys, *totals) if cells is None else cells
+    kept = keep(with_expressions(cells, running))
     for coarse, fine in pairwise(levels):
         parents = settle(kept.select(*keys, F.col("cell").alias("parent"), *carried, crowded))
         if parents.where("crowded").isEmpty():

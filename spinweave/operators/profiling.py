@@ -10,14 +10,16 @@ from functools import reduce
 from itertools import product
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinweave.functions.numeric import finite, finite_sql, quoted
 from spinweave.operators.columns import melt, with_expressions
 from spinweave.operators.joins import lookup
+from spinweave.operators.ordering import count_cells
 from spinweave.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
-from spinweave.sources.scratch import local_table
+from spinweave.session import run_together
+from spinweave.sources.scratch import cached, local_table
 
 
 @dataclass(frozen=True)
@@ -108,12 +110,37 @@ def column_quantiles(
 def describe(frame: DataFrame, summaries: Summaries, exact: bool = True) -> DataFrame:
     """Complete the summaries of `frame`'s columns with their quartiles, one row per column."""
     quartiles = column_quantiles(frame, list(summaries), QUARTILES, exact)
+    return _description(frame.sparkSession, summaries, quartiles)
+
+
+def describe_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`describe` without summaries at hand: the moments come from the quartiles' first scan."""
+    values, keys = melt(frame, columns).where("value IS NOT NULL"), ["position"]
+    moments = (F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+    overall = "sum(n * mean) OVER (PARTITION BY position) / sum(n) OVER (PARTITION BY position)"
+    pooled = "sum(n * (variance + pow(mean - overall, 2))) / sum(n)"
+    merged = map(F.expr, ("sum(n)", "min(low)", "max(high)", "first(overall)", pooled))
+    with cached(count_cells(values, keys, *moments)) as cells:
+        totals, found = run_together(
+            frame.sparkSession,
+            cells.withColumn("overall", F.expr(overall)).groupBy(keys).agg(*merged).collect,
+            lambda: exact_quantiles(values, keys, QUARTILES, cells).collect(),
+        )
+    summaries = dict.fromkeys(columns, Summary())
+    summaries |= {columns[position]: Summary(n, n, *rest) for position, n, *rest in totals}
+    quartiles = {columns[row.position]: row.asDict() for row in found}
+    return _description(frame.sparkSession, summaries, quartiles)
+
+
+def _description(
+    spark: SparkSession, summaries: Summaries, quartiles: Mapping[str, Mapping[str, float | None]]
+) -> DataFrame:
     rows = []
     for name, summary in summaries.items():
-        spread = (summary.minimum, *quartiles[name].values(), summary.maximum)
+        spread = (summary.minimum, *map(quartiles.get(name, {}).get, QUARTILES), summary.maximum)
         rows.append((name, summary.n_values, summary.mean, summary.sample_std, *spread))
     return local_table(
-        frame.sparkSession,
+        spark,
         rows,
         "feature string, n_values bigint, mean double, std double, min_value double, "
         "q1 double, median double, q3 double, max_value double",

@@ -21,12 +21,16 @@ def holds_rank_sql(rank: str) -> str:
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Per group of non-null `keys`: `n_values`, and one named quantile of `value` per fraction.
 
     The quantile for p is the value at position p * (n_values - 1), interpolated linearly between
     neighbours. Nulls are skipped. Unlike Spark's `percentile`, no task holds a group's values.
+    `cells` are as in `search_sorted`.
     """
     positions = {name: f"({double_sql(p)} * (n_total - 1))" for name, p in fractions.items()}
     neighbours = {
@@ -35,7 +39,7 @@ def exact_quantiles(
     }
     wanted = " OR ".join(condition for pair in neighbours.values() for condition in pair)
     present = values.where("value IS NOT NULL")
-    found = search_sorted(present, keys, lambda cells: cells.where(wanted))
+    found = search_sorted(present, keys, lambda counted: counted.where(wanted), cells=cells)
 
     quantiles = []
     for name, position in positions.items():

@@ -23,6 +23,11 @@ class GapFiller:
     def with_maxima(cls, summaries: Summaries) -> GapFiller:
         return cls({name: summary.maximum for name, summary in summaries.items()})
 
+    @classmethod
+    def fit_maxima(cls, frame: DataFrame, columns: Sequence[str]) -> GapFiller:
+        maxima = frame.selectExpr(*(f"max({quoted(name)})" for name in columns)).first()
+        return cls(dict(zip(columns, maxima, strict=True)))
+
     @classmethod
     def fit_medians(cls, frame: DataFrame, columns: Sequence[str], exact: bool = True) -> GapFiller:
         quantiles = column_quantiles(frame, columns, {"median": 0.5}, exact)
