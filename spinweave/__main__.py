@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from spinweave import plans, streaming
+from spinweave.molecules.settings import ModelSettings
 from spinweave.session import start_session
+from spinweave.sources.csv_files import CsvStyle
 from spinweave.sources.tables import InputError
 from spinweave.sources.versions import publish_parquet
 from spinweave.streaming.runner import Pace
@@ -32,6 +36,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def _read_settings(path: str) -> ModelSettings:
+    try:
+        return ModelSettings.from_json(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     purposes = {name: job.__doc__.splitlines()[0] for name, job in jobs.items()}
     listing = "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
@@ -44,9 +55,13 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("folder", metavar="INPUT", help="the folder that holds the input tables")
     parser.add_argument("--output", help="keep the result, and all that the job writes, here")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    parser.add_argument("--model", help="the saved model to score with")
+    parser.add_argument("--settings", type=_read_settings, help="a JSON file of model settings")
+    parser.add_argument("--keep-empty", action="store_true", help='in CSV, "" is not null')
     parser.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
     parser.add_argument("--files-per-batch", type=int, help="streams: the size of a batch")
     parser.add_argument("--interval", help="streams: keep following the input, as in '1 minute'")
+    parser.add_argument("--buckets", type=int, help="streams: how finely stored pairs are divided")
     return parser
 
 
@@ -56,16 +71,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = parser.parse_args(arguments)
     job = jobs[chosen.job]
     parameters = inspect.signature(job).parameters
-    if "output" in parameters and parameters["output"].default is not None and not chosen.output:
-        parser.error(f"{chosen.job} needs --output")
-    pace = Pace(chosen.files_per_batch, chosen.interval)
-    offered = {"output": chosen.output, "multiline": chosen.multiline, "pace": pace}
+    # What a job writes without an output folder would be removed on exit.
+    for needed in ("output", "model"):
+        if needed in parameters and not getattr(chosen, needed):
+            parser.error(f"{chosen.job} needs --{needed}")
+    offered = {
+        "output": chosen.output,
+        "model": chosen.model,
+        "settings": chosen.settings,
+        "csv": CsvStyle(chosen.multiline, chosen.keep_empty),
+        "pace": Pace(chosen.files_per_batch, chosen.interval),
+        "n_buckets": chosen.buckets,
+    }
+    given = {name: value for name, value in offered.items() if name in parameters and value}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spinweave").setLevel(logging.INFO)
     spark = start_session(chosen.master)
     try:
-        result = job(spark, chosen.folder, **{k: v for k, v in offered.items() if k in parameters})
+        result = job(spark, chosen.folder, **given)
     except (InputError, FileNotFoundError) as error:
         parser.exit(1, f"spinweave: {error}\n")
     if chosen.output:

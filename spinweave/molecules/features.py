@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinweave.functions.numeric import squared_offset
-from spinweave.molecules.pairs import AXES, attach_distance
+from spinweave.molecules.pairs import AXES, attach_atoms, pair_distance
 from spinweave.operators.group_statistics import GroupStatistic, add_group_statistics
 
 _ALONE = ()
@@ -101,7 +101,7 @@ def add_geometry(pairs: DataFrame, structures: DataFrame) -> DataFrame:
     """Add both atoms, `dist`, the squared offset per axis, and the type's first character."""
     offsets = {f"dist_{axis}": squared_offset(f"{axis}_0", f"{axis}_1") for axis in AXES}
     prefix = {"type_0": F.substring("type", 1, 1)}
-    return attach_distance(pairs, structures).withColumns(offsets | prefix)
+    return attach_atoms(pairs, structures).withColumns({"dist": pair_distance()} | offsets | prefix)
 
 
 def add_features(pairs: DataFrame, structures: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinweave.forests.model import Forest, load_forests, node_table
 from spinweave.forests.scoring import Scorer, add_predictions
-from spinweave.forests.training import ForestSettings, ForestTask, fit_forests
+from spinweave.forests.training import fit_forests
 from spinweave.molecules.features import MODEL_FEATURES, add_features
 from spinweave.molecules.pairs import LABEL, TERMS
 from spinweave.molecules.preparation import (
@@ -25,6 +25,8 @@ from spinweave.molecules.preparation import (
     load_type_codes,
     save_type_codes,
 )
+from spinweave.molecules.settings import ModelSettings
+from spinweave.operators.columns import with_expressions
 from spinweave.operators.encoding import CategoryEncoder
 from spinweave.operators.profiling import summarize
 from spinweave.operators.scaling import Standardizer
@@ -32,22 +34,10 @@ from spinweave.session import run_together
 from spinweave.sources import files
 from spinweave.sources.scratch import local_table
 from spinweave.sources.tables import read_table
-from spinweave.sources.versions import current_version, new_version
+from spinweave.sources.versions import MARKER, current_version, new_version
 
-N_FOLDS = 3
 MIN_IMPORTANCE_PERCENT = 1.5
 
-# The size of each forest, by what it predicts.
-SETTINGS = {
-    "fc": ForestSettings(n_trees=20, max_leaves=3, max_depth=6, max_features=7),
-    "sd": ForestSettings(n_trees=7, max_leaves=3, max_depth=8, max_features=5),
-    "pso": ForestSettings(n_trees=7, max_leaves=3, max_depth=5, max_features=5),
-    "dso": ForestSettings(n_trees=5, max_leaves=3, max_depth=5),
-    LABEL: ForestSettings(n_trees=2, max_leaves=4, max_depth=2, max_features=2),
-}
-COMPONENT_TASKS = {term: ForestTask(term, SETTINGS[term]) for term in TERMS}
-FINAL_TASK = {LABEL: ForestTask(LABEL, SETTINGS[LABEL])}
-
 PREDICTED_TERMS = {term: f"pred_{term}" for term in TERMS}
 STACKED_FEATURES = (*MODEL_FEATURES, *PREDICTED_TERMS.values())
 
@@ -65,8 +55,8 @@ class Components:
     scaler: Standardizer
 
     @classmethod
-    def fit(cls, scaled_train: DataFrame) -> Components:
-        forests = fit_forests(scaled_train, MODEL_FEATURES, COMPONENT_TASKS)
+    def fit(cls, scaled_train: DataFrame, settings: ModelSettings) -> Components:
+        forests = fit_forests(scaled_train, MODEL_FEATURES, settings.tasks(*TERMS))
         return cls.from_forests(forests, scaled_train)
 
     @classmethod
@@ -79,10 +69,10 @@ class Components:
         return self.scaler.transform(predict_terms(scaled, self.forests))
 
 
-def fit_levels(scaled_train: DataFrame) -> tuple[Components, Forest]:
+def fit_levels(scaled_train: DataFrame, settings: ModelSettings) -> tuple[Components, Forest]:
     """Fit the component forests, and then the final forest on top of them."""
-    components = Components.fit(scaled_train)
-    final = fit_forests(components.stack(scaled_train), STACKED_FEATURES, FINAL_TASK)
+    components = Components.fit(scaled_train, settings)
+    final = fit_forests(components.stack(scaled_train), STACKED_FEATURES, settings.tasks(LABEL))
     return components, final[LABEL]
 
 
@@ -105,15 +95,16 @@ class CouplingModel:
     scaling: FeatureScaling
     components: Components
     final: Forest
+    settings: ModelSettings
 
     @classmethod
-    def fit(cls, prepared: PreparedPairs) -> CouplingModel:
+    def fit(cls, prepared: PreparedPairs, settings: ModelSettings) -> CouplingModel:
         """Fit on the train split, which must have been prepared with its contributions."""
         train = prepared.scaled_train
         scaling, levels = run_together(
-            train.sparkSession, lambda: prepared.scaling, lambda: fit_levels(train)
+            train.sparkSession, lambda: prepared.scaling, lambda: fit_levels(train, settings)
         )
-        return cls(prepared.type_codes, scaling, *levels)
+        return cls(prepared.type_codes, scaling, *levels, settings)
 
     def stack(self, encoded: DataFrame) -> DataFrame:
         """Turn encoded features into the 55 inputs of the final forest."""
@@ -124,26 +115,44 @@ class CouplingModel:
         scored = add_predictions(self.stack(encoded), {"prediction": self.final})
         return scored.select("split", "id", *keep, "prediction")
 
+    def predict_targets(self, encoded: DataFrame) -> DataFrame:
+        """Each pair's `split` and `id`, and the unscaled `pred_<target>` of all five forests."""
+        predicted = predict_terms(self.scaling.transform(encoded), self.components.forests)
+        unscaled = {f"unscaled_{name}": name for name in PREDICTED_TERMS.values()}
+        stacked = self.components.scaler.transform(with_expressions(predicted, unscaled))
+        return add_predictions(stacked, {f"pred_{LABEL}": self.final}).selectExpr(
+            "split", "id", *(f"{copy} AS {name}" for copy, name in unscaled.items()), f"pred_{LABEL}"
+        )
+
     def predict(self, pairs: DataFrame, structures: DataFrame) -> DataFrame:
-        """The same from raw pairs with a `split` column. Needs no label and refits nothing."""
-        features = add_features(pairs, structures)
-        return self.predict_encoded(encode_features(features, self.type_codes))
+        """`predict_encoded` from raw pairs with a `split` column. Needs no label and refits nothing.
+
+        `unseen_type` marks the pairs whose type has no code, and so counts as a gap.
+        """
+        features = add_features(pairs, structures).selectExpr("*", "type IS NOT NULL AS typed")
+        encoded = encode_features(features, self.type_codes, keep=["typed"])
+        marked = encoded.selectExpr("*", "typed AND type IS NULL AS unseen_type")
+        return self.predict_encoded(marked, keep=["unseen_type"])
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        return node_table(spark, {**self.components.forests, LABEL: self.final})
 
-    def save(self, spark: SparkSession, root: str) -> str:
+    def save(self, spark: SparkSession, root: str, name: str = "model") -> str:
         """Save every stage under `root`, in a folder whose name ends in epoch seconds."""
-        with new_version(spark, root, f"model_{int(time.time())}") as version:
+        with new_version(spark, root, f"{name}_{int(time.time())}") as version:
             save_type_codes(self.type_codes, version.path)
             self.scaling.save(spark, version.path)
             term_scaling = asdict(self.components.scaler)
             files.write_json(spark, f"{version.path}/term_scaling.json", term_scaling)
-            nodes = node_table(spark, {**self.components.forests, LABEL: self.final})
-            nodes.coalesce(1).write.parquet(f"{version.path}/saved_forests.parquet")
+            files.write_json(spark, f"{version.path}/settings.json", asdict(self.settings))
+            self.nodes(spark).coalesce(1).write.parquet(f"{version.path}/saved_forests.parquet")
         return version.path
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> CouplingModel:
-        """Load the model last saved under `root`."""
-        folder = current_version(spark, root).path
+    def load(cls, spark: SparkSession, path: str) -> CouplingModel:
+        """Load the model that `save` put at `path`, or the one last saved under it."""
+        is_version = files.exists(spark, f"{path}/{MARKER}")
+        folder = path if is_version else current_version(spark, path).path
         forests = load_forests(read_table(spark, folder, "saved_forests"))
         components = Components(
             {term: forests.get(term, Forest()) for term in TERMS},
@@ -154,4 +163,5 @@ class CouplingModel:
             FeatureScaling.load(spark, folder),
             components,
             forests.get(LABEL, Forest()),
+            ModelSettings.from_json(files.read_json(spark, f"{folder}/settings.json")),
         )

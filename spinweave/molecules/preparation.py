@@ -14,7 +14,7 @@ from spinweave.functions.numeric import finite_sql
 from spinweave.molecules.features import MODEL_FEATURES, add_features
 from spinweave.molecules.pairs import LABELS, SPLITS, of_split, read_pairs
 from spinweave.operators.encoding import CODES_SCHEMA, CategoryEncoder
-from spinweave.operators.profiling import summarize
+from spinweave.operators.profiling import Summaries, summarize
 from spinweave.operators.scaling import GapFiller, Standardizer
 from spinweave.session import run_together
 from spinweave.sources import files
@@ -87,17 +87,13 @@ class PreparedPairs:
     """Stored, encoded features, and the constants that their train split yields.
 
     Train gaps take the feature's train maximum; test gaps stay null until `scaling` fills them.
-    One scan gives the maxima, means and deviations. The medians cost more, and wait for first use.
+    Each constant waits for its first use. One scan gives the maxima, means and deviations.
     """
 
     def __init__(self, encoded: DataFrame, type_codes: CategoryEncoder) -> None:
         self.encoded = encoded
         self.type_codes = type_codes
-        unfilled = summarize(of_split(encoded, "train"), MODEL_FEATURES)
-        self.maxima = GapFiller.with_maxima(unfilled)
-        self.train_summaries = self.maxima.transform_summaries(unfilled)
-        self.scaler = Standardizer.from_summaries(self.train_summaries)
-        self.train = self.maxima.transform(of_split(encoded, "train"))
+        self.unfilled_train = of_split(encoded, "train")
         self.test = of_split(encoded, "test")
 
     @classmethod
@@ -124,14 +120,42 @@ class PreparedPairs:
         pairs = read_pairs(spark, folder, with_terms=with_terms)
         return cls.build(pairs, read_table(spark, folder, "structures"), splits)
 
+    @cached_property
+    def _unfilled_summaries(self) -> Summaries:
+        return summarize(self.unfilled_train, MODEL_FEATURES)
+
+    @property
+    def maxima(self) -> GapFiller:
+        return GapFiller.with_maxima(self._unfilled_summaries)
+
+    @property
+    def train_summaries(self) -> Summaries:
+        return self.maxima.transform_summaries(self._unfilled_summaries)
+
+    @property
+    def scaler(self) -> Standardizer:
+        return Standardizer.from_summaries(self.train_summaries)
+
+    @cached_property
+    def train(self) -> DataFrame:
+        return self.maxima.transform(self.unfilled_train)
+
+    def train_without_moments(self) -> DataFrame:
+        """The same rows as `train` from a cheaper scan, for jobs that need no other constant."""
+        return GapFiller.fit_maxima(self.unfilled_train, MODEL_FEATURES).transform(self.unfilled_train)
+
     @cached_property
     def scaled_train(self) -> DataFrame:
         return self.scaler.transform(self.train)
 
+    def scaling_of(self, features: Sequence[str]) -> FeatureScaling:
+        """A scaling that fills the test gaps of only these features, since each median is costly."""
+        medians = GapFiller.fit_medians(self.train, features) if features else GapFiller({})
+        return FeatureScaling(self.maxima, medians, self.scaler)
+
     @cached_property
     def scaling(self) -> FeatureScaling:
-        medians = GapFiller.fit_medians(self.train, MODEL_FEATURES)
-        return FeatureScaling(self.maxima, medians, self.scaler)
+        return self.scaling_of(MODEL_FEATURES)
 
     @cached_property
     def scaled(self) -> DataFrame:
@@ -144,7 +168,8 @@ def save_type_codes(type_codes: CategoryEncoder, folder: str) -> None:
 
 
 def load_type_codes(spark: SparkSession, folder: str) -> CategoryEncoder:
-    return CategoryEncoder(settle(spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/type_codes")))
+    codes = spark.read.schema(CODES_SCHEMA).parquet(files.literal(f"{folder}/type_codes"))
+    return CategoryEncoder(settle(codes))
 
 
 def save_features(
@@ -166,5 +191,5 @@ def load_features(
     if not saves:
         return None
     schema = StructType.fromJson(files.read_json(spark, f"{saves[-1]}/schema.json"))
-    features = spark.read.schema(schema).parquet(f"{saves[-1]}/pairs").selectExpr(*schema.names)
-    return features, load_type_codes(spark, saves[-1])
+    features = spark.read.schema(schema).parquet(files.literal(f"{saves[-1]}/pairs"))
+    return features.selectExpr(*schema.names), load_type_codes(spark, saves[-1])

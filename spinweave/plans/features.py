@@ -10,7 +10,7 @@ from spinweave.molecules.features import MODEL_FEATURES, add_features
 from spinweave.molecules.pairs import LABELS, SPLITS, TRAIN_ONLY, read_pairs
 from spinweave.molecules.preparation import PreparedPairs, fit_encoding
 from spinweave.operators.narrowing import choose_narrow_types, narrow
-from spinweave.operators.profiling import correlations, describe, summarize_by
+from spinweave.operators.profiling import correlations, describe, describe_columns, summarize_by
 from spinweave.operators.scaling import GapFiller
 from spinweave.plans.reporting import fixed_size
 from spinweave.session import run_together
@@ -83,7 +83,7 @@ def column_extrema(spark: SparkSession, folder: str) -> DataFrame:
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each prepared train feature by count, mean, spread, range and exact quartiles."""
     prepared = PreparedPairs.read(spark, folder, TRAIN_ONLY)
-    return describe(prepared.train, prepared.train_summaries)
+    return describe_columns(prepared.train_without_moments(), MODEL_FEATURES)
 
 
 @fixed_size
@@ -97,7 +97,7 @@ def approx_describe_features(spark: SparkSession, folder: str) -> DataFrame:
 def feature_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlate each prepared train feature with the constant and with each contribution."""
     prepared = PreparedPairs.read(spark, folder, TRAIN_ONLY, with_terms=True)
-    return correlations(prepared.train, MODEL_FEATURES, LABELS)
+    return correlations(prepared.train_without_moments(), MODEL_FEATURES, LABELS)
 
 
 @fixed_size

@@ -21,6 +21,7 @@ from spinweave.session import run_together
 from spinweave.sources.csv_files import (
     FILE_NAMES,
     OPTIONAL_TABLES,
+    CsvStyle,
     read_csv_tables,
     write_csv_tables,
 )
@@ -38,17 +39,17 @@ def load_csv_tables(spark: SparkSession, folder: str, output: str | None = None)
     tables = dict(zip(names, read_tables(spark, folder, *names), strict=True))
     with new_version(spark, f"{output_folder(spark, output)}/csv", "tables") as version:
         write_csv_tables(spark, tables, version.path)
-    return profile_tables(read_csv_tables(spark, version.path, multiline=True))
+    return profile_tables(read_csv_tables(spark, version.path, style=CsvStyle(multiline=True)))
 
 
 def import_csv_tables(
-    spark: SparkSession, folder: str, output: str, multiline: bool = False
+    spark: SparkSession, folder: str, output: str, csv: CsvStyle = CsvStyle()
 ) -> DataFrame:
     """Convert a folder of CSV inputs into the Parquet tables that the other jobs read.
 
     The tables are written directly under `output`, where they must not exist yet, and profiled.
     """
-    tables = read_csv_tables(spark, folder, multiline=multiline)
+    tables = read_csv_tables(spark, folder, style=csv)
     writes = (partial(tables[name].write.parquet, f"{output}/{name}.parquet") for name in tables)
     run_together(spark, *writes)
     return profile_tables(dict(zip(tables, read_tables(spark, output, *tables), strict=True)))

@@ -9,13 +9,12 @@ from spinweave.molecules.pairs import ATOM_KEY, LABEL
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
 from spinweave.operators.joins import lookup, newest_per_key
 from spinweave.plans.reporting import log
-from spinweave.plans.scoring import export_submission
+from spinweave.plans.scoring import export_origin, export_submission
 from spinweave.session import run_together
 from spinweave.sources.csv_files import read_submission, write_submission
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import materialize, output_folder, settle
 from spinweave.sources.tables import SCHEMAS, read_tables
-from spinweave.sources.versions import complete_versions
 
 # Of two states of an atom, the greater in these columns is the newer. An original has neither.
 REVISION_ORDER = {"revised_at": "timestamp", "revision_id": "bigint"}
@@ -62,19 +61,20 @@ def _rescore_revised(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Update the submission under `output` for revised atoms, rescoring only their molecules.
 
-    If there is no submission yet, one is first exported from the unrevised atoms. Features never
-    reach beyond a molecule, so the update equals a full export from the revised atoms.
+    The update starts from the export of these same tables, which is made first if `output` has none.
+    Features never reach beyond a molecule, so it equals a full export from the revised atoms.
     """
     output = output_folder(spark, output)
     root = f"{output}/submission"
 
-    def current_submission() -> DataFrame:
-        if complete_versions(spark, root):
-            return read_submission(spark, root)
-        return export_submission(spark, folder, output)
+    def exported() -> DataFrame:
+        try:
+            return read_submission(spark, root, export_origin(folder, spark))
+        except FileNotFoundError:
+            return export_submission(spark, folder, output)
 
     submission, rescored = run_together(
-        spark, current_submission, lambda: materialize(_rescore_revised(spark, folder))
+        spark, exported, lambda: materialize(_rescore_revised(spark, folder))
     )
     changes = lookup(submission, rescored.withColumn("found", F.lit(True)), ["id"]).selectExpr(
         "id",
@@ -82,6 +82,6 @@ def upsert_submission(spark: SparkSession, folder: str, output: str | None = Non
         f"if(found, prediction, {LABEL}) AS {LABEL}",
         "found IS NOT NULL AS rescored",
     )
-    path = write_submission(changes, root)
+    path = write_submission(changes, root, "revised")
     log.info("wrote the updated submission to %s", path)
     return changes

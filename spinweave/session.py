@@ -19,6 +19,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs run the same wide plans pass after pass, which needs more than Spark's 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams keep every key, so their state belongs on disk, and only its changes in checkpoints.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,23 +28,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def folders_holding(spark: SparkSession, root: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly under `root` that hold a file of this name."""
-    file_system, pattern = locate(spark, f"{root}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths, all on one file system, that exist."""
+    paths, as_path = list(paths), spark._jvm.org.apache.hadoop.fs.Path
+    file_system = locate(spark, paths[0])[0] if paths else None
+    return [path for path in paths if file_system.exists(as_path(path))]
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file; an existing file is an error."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "") -> str:
+    """A digest of the files' names, sizes and modification times. No content is read."""
+    listing = spark.read.format("binaryFile").load(list(map(literal, paths)), recursiveFileLookup=True)
+    digests = F.xxhash64(F.lit(salt), "path", "length", "modificationTime")
+    return listing.select(F.hex(F.coalesce(F.bit_xor(digests), F.lit(0)))).first()[0]
+
+
+def write_json(spark: SparkSession, path: str, content: Any, replace: bool = False) -> None:
+    """Write a JSON file. Unless `replace` is set, an existing file is an error."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, replace)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file that appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex[:8]}.draft"
+    write_json(spark, draft, content)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

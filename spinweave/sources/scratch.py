@@ -72,7 +72,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
         scope.append(path)
     # These tables are mostly measurements, on which building dictionaries is wasted work.
     frame.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(files.literal(path))
     return stored.selectExpr(*map(quoted, frame.columns)) if partition_by else stored
 
 
@@ -105,15 +105,16 @@ def max_local_rows(spark: SparkSession) -> int:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Compute a result that is usually small, without assuming that it is.
+    """Compute, once, a result that is usually small, without assuming that it is.
 
     Up to `spinweave.maxLocalRows` rows come back as a local table (`isLocal()` is true), which is
     safe to broadcast. A larger result is materialized and stays distributed.
     """
     spark = frame.sparkSession
     limit = max_local_rows(spark)
-    rows = frame.limit(limit + 1).toArrow()
-    return spark.createDataFrame(rows) if rows.num_rows <= limit else materialize(frame)
+    with cached(frame):
+        rows = frame.limit(limit + 1).toArrow()
+        return spark.createDataFrame(rows) if rows.num_rows <= limit else materialize(frame)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -80,7 +80,8 @@ def has_table(spark: SparkSession, folder: str, table: str) -> bool:
     return files.exists(spark, f"{folder}/{table}.parquet")
 
 
-def _existing_path(spark: SparkSession, folder: str, table: str) -> str:
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a table is stored, or an `InputError` if it is not."""
     path = f"{folder}/{table}.parquet"
     if not has_table(spark, folder, table):
         raise InputError(f"required table {path} is missing")
@@ -89,8 +90,8 @@ def _existing_path(spark: SparkSession, folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, as its declared schema."""
-    path = _existing_path(spark, folder, table)
-    frame = spark.read.parquet(path)
+    path = table_path(spark, folder, table)
+    frame = spark.read.parquet(files.literal(path))
     schema = SCHEMAS[table]
     if frame.dtypes == list(schema.items()):
         return frame
@@ -107,9 +108,9 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow `<folder>/<table>.parquet` as a stream: each file added to it is read once."""
-    _existing_path(spark, folder, table)
+    table_path(spark, folder, table)
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{files.literal(folder)}/{{{table}.parquet}}")

@@ -27,16 +27,18 @@ class Version(NamedTuple):
 
 def complete_versions(spark: SparkSession, root: str) -> list[Version]:
     """The versions under `root` that were written to their end, oldest first."""
+    markers = (f"{root}/{name}/{MARKER}" for name in files.names_in(spark, root) if name[0].isdigit())
     versions = []
-    for name in files.folders_holding(spark, root, MARKER):
-        number, _attempt, label = name.split("-", 2)
-        versions.append(Version(int(number), label, f"{root}/{name}"))
+    for marker in files.existing(spark, markers):
+        path = marker.removesuffix(f"/{MARKER}")
+        number, _attempt, label = path.removeprefix(f"{root}/").split("-", 2)
+        versions.append(Version(int(number), label, path))
     return sorted(versions)
 
 
-def current_version(spark: SparkSession, root: str) -> Version:
-    """The newest complete version under `root`."""
-    versions = complete_versions(spark, root)
+def current_version(spark: SparkSession, root: str, label: str | None = None) -> Version:
+    """The newest complete version under `root`, of those with the `label` if one is given."""
+    versions = [found for found in complete_versions(spark, root) if label in (None, found.label)]
     if not versions:
         raise FileNotFoundError(f"{root} holds no completely written version")
     return versions[-1]
@@ -56,9 +58,9 @@ def publish_parquet(frame: DataFrame, root: str) -> DataFrame:
     spark = frame.sparkSession
     with new_version(spark, root, "parquet") as version:
         frame.write.parquet(version.path)
-    return spark.read.schema(frame.schema).parquet(version.path)
+    return spark.read.schema(frame.schema).parquet(files.literal(version.path))
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Read the table that `publish_parquet` last completed under `root`."""
-    return spark.read.parquet(current_version(spark, root).path)
+    return spark.read.parquet(files.literal(current_version(spark, root).path))

@@ -1,8 +1,12 @@
-"""Streams of delivered CSV lines. A drop's lines must all arrive in the same batch."""
+"""Streams of delivered CSV lines.
+
+A line means little without its file's header, and a pair little without its drop's atoms. So each
+file, or each drop, must arrive in one batch. A stream stops with an error when it finds otherwise.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinweave.forests.model import Forest
@@ -23,11 +27,30 @@ from spinweave.operators.csv_lines import count_statuses
 from spinweave.operators.joins import newest_per_key
 from spinweave.session import run_together
 from spinweave.sources.keyed_table import KeyedTable
-from spinweave.sources.scratch import cached, output_folder
-from spinweave.sources.tables import SCHEMAS, stream_table
+from spinweave.sources.scratch import cached, output_folder, settle
+from spinweave.sources.tables import SCHEMAS, InputError, stream_table
 from spinweave.streaming.runner import Pace, run_stream
 
 
+def _require_whole(lines: DataFrame, unit: Column, root: str) -> None:
+    """Note under `root` which lines each unit has in this batch, and fail if it had others before.
+
+    A batch that is repeated after a stop brings the same lines, and passes.
+    """
+    units = settle(
+        lines.groupBy(unit.alias("unit")).agg(
+            F.sum(F.xxhash64("file_name", "line_no").cast("decimal(20)")).alias("checksum")
+        )
+    )
+    seen = KeyedTable(lines.sparkSession, root, dict(units.dtypes), ["unit"])
+    if seen.exists() and (cut := seen.read(matching=units.select("unit")).subtract(units).first()):
+        raise InputError(
+            f"the lines of '{cut.unit}' arrived in more than one batch, so what was written for it"
+            " is incomplete; deliver them in one Parquet file, and start again with a new output"
+        )
+    seen.upsert(units)
+
+
 def stream_ingest_pair_files(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -42,6 +65,7 @@ def stream_ingest_pair_files(
 
     def load(lines: DataFrame) -> None:
         with cached(parse_deliveries(lines, PAIR_TABLES)) as parsed:
+            _require_whole(parsed, F.col("file_name"), f"{output}/arrived_files")
             n_rejected = F.expr("n_lines - n_blank - n_accepted")
             counts = count_statuses(parsed).withColumn("n_rejected", n_rejected)
             run_together(
@@ -95,6 +119,7 @@ def stream_score_drops(
 
     def score(lines: DataFrame) -> None:
         with cached(parse_deliveries(lines, ["test_pairs", "structures"])) as parsed:
+            _require_whole(parsed, parent_folder("file_name"), f"{output}/arrived_drops")
             run_together(
                 spark,
                 lambda: quarantine_lines(parsed, output),

@@ -9,8 +9,9 @@ from spinweave.molecules.pairs import LABEL, PAIR_KEY, TERMS, attach_distance
 from spinweave.molecules.properties import distance_statistics
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
 from spinweave.operators.joins import lookup
+from spinweave.sources.buckets import BUCKET, Buckets
 from spinweave.sources.keyed_table import KeyedTable
-from spinweave.sources.scratch import output_folder, settle
+from spinweave.sources.scratch import materialize, output_folder, settle
 from spinweave.sources.tables import SCHEMAS, read_table, stream_table
 from spinweave.streaming.runner import Pace, run_stream
 
@@ -55,26 +56,33 @@ def stream_join_contributions(
 
 
 def stream_score_pairs(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    n_buckets: int = 32,
 ) -> DataFrame:
     """Score test pairs as they arrive, renewing the earlier predictions of their molecules.
 
     A new pair changes the features of its whole molecule. The pairs seen so far are kept in a
-    table rather than in per-molecule state, which a giant molecule would overwhelm.
+    table rather than in per-molecule state, which a giant molecule would overwhelm. They and the
+    atoms are laid out in buckets by molecule, and a batch reads only those it touches. Choose well
+    more buckets than a batch has molecules, and keep the number for as long as the output.
     """
     output = output_folder(spark, output)
-    structures = read_table(spark, folder, "structures")
+    buckets = Buckets("molecule_name", n_buckets)
+    structures = materialize(buckets.add(read_table(spark, folder, "structures")), [BUCKET])
     forest = read_final_forest(spark, folder)
-    arrived = KeyedTable(
-        spark, f"{output}/arrived_pairs", SCHEMAS["test_pairs"], ["id", "molecule_name"]
-    )
+    keys = ["id", "molecule_name"]
+    arrived = KeyedTable(spark, f"{output}/arrived_pairs", SCHEMAS["test_pairs"], keys, (), buckets)
     schema = {"id": "bigint", "molecule_couples": "bigint", "prediction": "double"}
     predictions = KeyedTable(spark, f"{output}/pair_predictions", schema, ["id"])
 
     def rescore(batch: DataFrame) -> None:
         arrived.upsert(batch)
         touched = settle(batch.select("molecule_name").distinct())
-        atoms = lookup(structures, touched, ["molecule_name"], "left_semi")
+        nearby = structures.where(F.col(BUCKET).isin(buckets.holding(touched)))
+        atoms = lookup(nearby, touched, ["molecule_name"], "left_semi")
         predictions.upsert(score_pairs(arrived.read(matching=touched), atoms, forest))
 
     stream = stream_table(spark, folder, "test_pairs", pace.files_per_batch)

@@ -2,14 +2,19 @@
 
 import json
 import re
+import shutil
 import time
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from spinweave.__main__ import main
+from spinweave.forests.training import ForestSettings
 from spinweave.molecules.deliveries import quarantine_table
+from spinweave.molecules.model import CouplingModel
 from spinweave.molecules.pairs import LABEL
+from spinweave.molecules.settings import Grid, ModelSettings
 from spinweave.plans import (
     end_to_end,
     exploration,
@@ -18,18 +23,26 @@ from spinweave.plans import (
     loading,
     preprocessing,
     quality,
+    retraining,
     revisions,
     scoring,
 )
-from spinweave.sources.csv_files import read_submission, write_csv_tables
-from spinweave.sources.tables import read_table
+from spinweave.sources.csv_files import LOSSLESS, read_submission, write_csv_tables, write_submission
+from spinweave.sources.tables import InputError, read_table
 from spinweave.sources.versions import MARKER, read_published
+from spinweave.streaming.revisions import stream_upsert_structures
+from tests.odd_tables import BIG, PAIR_HEADER
 from tests.support import assert_same_rows, to_pandas
 
 
-def write_csv_inputs(spark, folder, target):
-    names = (*end_to_end.FEATURE_INPUTS, "sample_submission")
-    write_csv_tables(spark, {name: read_table(spark, folder, name) for name in names}, target)
+def write_csv_inputs(spark, folder, target, names=(*end_to_end.FEATURE_INPUTS, "sample_submission")):
+    write_csv_tables(spark, {name: read_table(spark, folder, name) for name in names}, target, LOSSLESS)
+
+
+def read_by_manifest(output):
+    names = json.loads((output / "submission" / "manifest.json").read_text())["files"]
+    parts = [pd.read_csv(output / "submission" / name) for name in names]
+    return pd.concat(part for part in parts if len(part))
 
 
 def read_reports(output):
@@ -90,6 +103,15 @@ def test_exporting_again_replaces_the_submission(spark, odd_folder, odd_expected
     assert_same_rows(replaced, odd_expected("export_submission"))
 
 
+def test_update_starts_from_the_export_whatever_is_current(spark, odd_folder, odd_expected, tmp_path):
+    foreign = read_table(spark, odd_folder, "sample_submission")
+    write_submission(foreign, f"{tmp_path}/submission", "another_job")
+    for _ in range(2):
+        changes = revisions.upsert_submission(spark, odd_folder, str(tmp_path))
+        assert_same_rows(to_pandas(changes), odd_expected("upsert_submission"))
+    assert len(list(tmp_path.glob("submission/*-export_*"))) == 1
+
+
 def test_only_a_complete_save_is_resumed_from(spark, odd_folder, odd_expected, tmp_path):
     no_sources, output = f"{tmp_path}/nothing", str(tmp_path)
     preprocessing.resume_from_checkpoint(spark, odd_folder, output)
@@ -107,11 +129,11 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
     write_csv_inputs(spark, odd_folder, inputs)
 
     def run():
-        return end_to_end.train_and_score(spark, str(inputs), str(output), multiline=True)
+        return end_to_end.train_and_score(spark, str(inputs), str(output), LOSSLESS)
 
     def stop_before_training():
         with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(end_to_end, "fit_and_evaluate", lambda _: 1 / 0)
+            patch.setattr(end_to_end, "fit_and_evaluate", lambda *_: 1 / 0)
             run()
 
     stop_before_training()
@@ -119,8 +141,11 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
     assert len(list(output.glob("prepared/*"))) == 1
     assert sorted(submission.id) == sorted(odd_expected("sample_submission").id)
     assert submission[LABEL].notna().equals(submission.id.isin(odd_expected("test_pairs").id))
-    parts = [pd.read_csv(part) for part in output.glob("submission/*/part-*.csv")]
-    assert_same_rows(pd.concat(parts), submission)
+    assert_same_rows(read_by_manifest(output), submission)
+    # These tables have empty types, which must not turn into nulls on the way through CSV.
+    direct = to_pandas(end_to_end.stacked_model(spark, odd_folder)).merge(submission)
+    assert list(direct[LABEL]) == pytest.approx(list(direct.prediction), rel=1e-12)
+    assert CouplingModel.load(spark, f"{output}/model").type_codes.codes.first() == ("", 0)
 
     (model,) = output.glob("model/*")
     assert int(re.search(r"\d+$", model.name)[0]) == pytest.approx(time.time(), abs=600)
@@ -135,7 +160,7 @@ def test_whole_job_resumes_from_csv_to_submission(spark, odd_folder, odd_expecte
 def test_imported_csv_serves_the_other_jobs(spark, odd_folder, odd_expected, tmp_path):
     inputs, imported = f"{tmp_path}/csv", f"{tmp_path}/tables"
     write_csv_inputs(spark, odd_folder, inputs)
-    loading.import_csv_tables(spark, inputs, imported, multiline=True)
+    loading.import_csv_tables(spark, inputs, imported, LOSSLESS)
     counts = exploration.explore_splits(spark, imported)
     assert_same_rows(to_pandas(counts), odd_expected("explore_splits"))
 
@@ -145,5 +170,96 @@ def test_command_line_keeps_the_result(spark, odd_folder, odd_expected, tmp_path
     kept = read_published(spark, f"{tmp_path}/results/explore_splits")
     assert_same_rows(to_pandas(kept), odd_expected("explore_splits"))
     with pytest.raises(SystemExit):
-        main(["train_and_score", str(tmp_path)])
+        main(["train_and_score", str(tmp_path), "--output", str(tmp_path)])
     assert "train.csv" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["train_and_score", "stream_group_stats"])
+def test_command_line_does_not_let_outputs_go_to_scratch(job, odd_folder, capsys):
+    with pytest.raises(SystemExit):
+        main([job, odd_folder])
+    assert "needs --output" in capsys.readouterr().err
+
+
+def test_command_line_passes_settings_on(spark, odd_folder, tmp_path):
+    (tmp_path / "settings.json").write_text('{"n_folds": 5}')
+    options = ["--output", str(tmp_path), "--settings", f"{tmp_path}/settings.json"]
+    main(["kfold_assign", odd_folder, *options])
+    assert set(to_pandas(read_published(spark, f"{tmp_path}/results/kfold_assign")).fold) == {*range(5)}
+
+
+def test_paths_are_not_taken_for_patterns(spark, odd_folder, odd_expected, tmp_path):
+    folder, output = shutil.copytree(odd_folder, f"{tmp_path}/in{{a,b}}*"), f"{tmp_path}/run[2]"
+    for job in (ingestion.ingest_pair_files, scoring.export_submission, stream_upsert_structures):
+        assert_same_rows(to_pandas(job(spark, folder, output)), odd_expected(job.__name__))
+
+
+def test_saved_model_scores_new_files_without_training_data(spark, odd_folder, tmp_path):
+    inputs, model = tmp_path / "csv", f"{tmp_path}/first/model"
+
+    def score():
+        found = end_to_end.score_new_files(spark, str(inputs), model, str(tmp_path), LOSSLESS)
+        return to_pandas(found).set_index("id")
+
+    write_csv_inputs(spark, odd_folder, inputs, end_to_end.SCORING_INPUTS)
+    with pytest.raises(FileNotFoundError, match="first/model"):
+        score()
+    end_to_end.train_model(spark, odd_folder, f"{tmp_path}/first")
+    scored = score()
+    direct = to_pandas(end_to_end.stacked_model(spark, odd_folder)).set_index("id").prediction
+    assert list(scored[LABEL]) == pytest.approx(list(direct.reindex(scored.index)), nan_ok=True)
+    assert scored.unseen_type.isna().equals(scored[LABEL].isna())
+    assert not scored.unseen_type.any()
+
+    (inputs / "test.csv" / "late.csv").write_text(f"{PAIR_HEADER}\n{BIG},new,0,1,1JHC  \n")
+    again = score()
+    assert again.unseen_type[BIG] and again[LABEL].notna().all()
+    assert again.drop(BIG).to_dict() == scored.drop(BIG).to_dict()
+    assert_same_rows(read_by_manifest(tmp_path), again.reset_index()[["id", LABEL]])
+    with pytest.raises(InputError, match="structures.csv"):
+        end_to_end.score_new_files(spark, str(tmp_path), model)
+
+
+def test_winner_of_the_search_sizes_all_five_forests(spark, odd_folder, tmp_path):
+    settings = ModelSettings(n_folds=2, grids=[Grid(n_trees=(1, 3), max_depth=(1, 2))])
+    tuned = to_pandas(end_to_end.tune_and_score(spark, odd_folder, str(tmp_path), settings))
+    best = min(read_reports(tmp_path)["candidates"], key=lambda row: row["rmse_mean"])
+    for name in ("candidate", "n_trees", "max_features", "max_depth"):
+        assert set(tuned[name]) == {best[name]}
+
+    model = CouplingModel.load(spark, f"{tmp_path}/model")
+    winner = ForestSettings(best["n_trees"], best["max_depth"], max_features=8)
+    assert list(model.settings.forests.values()) == [winner] * 5
+    assert {len(f.trees) for f in (model.final, *model.components.forests.values())} == {winner.n_trees}
+    submitted = read_by_manifest(tmp_path).merge(tuned[tuned.split == "test"])
+    assert list(submitted[LABEL]) == pytest.approx(list(submitted[f"pred_{LABEL}"]))
+
+
+def test_retraining_equals_a_fresh_fit_on_the_merged_tables(spark, odd_folder, tmp_path):
+    output, merged = tmp_path / "output", shutil.copytree(odd_folder, tmp_path / "merged")
+    found = to_pandas(retraining.retrain_on_deliveries(spark, odd_folder, str(output)))
+    first, retrained = sorted(output.glob("model/*"))
+    assert re.search(r"retrained_model_\d{10}$", retrained.name)
+    errors = (found.previous - found.label)[found.delivered].dropna()
+    reported = {row["model"]: row["rmse"] for row in read_reports(output)["delivered_pairs"]}
+    assert reported["previous"] == pytest.approx((errors**2).mean() ** 0.5)
+
+    delivered = ingestion.ingest_pair_files(spark, odd_folder)
+    tables = {"structures": ingestion.ingest_structure_files(spark, odd_folder)}
+    for split in ("train", "test"):
+        old = read_table(spark, odd_folder, f"{split}_pairs")
+        new = delivered.where(delivered.split == split).select(old.columns)
+        tables[f"{split}_pairs"] = old.join(new, "id", "left_anti").union(new)
+    for name, table in tables.items():
+        pq.write_table(table.toArrow(), merged / f"{name}.parquet")
+    fresh = end_to_end.score_with_reloaded_model(spark, str(merged))
+    before = end_to_end.score_with_saved_model(spark, str(merged), str(first))
+    wanted = features.pair_features(spark, str(merged)).join(fresh, ["split", "id"])
+    wanted = to_pandas(wanted.selectExpr("split", "id", "dist", "fitted_prediction AS prediction"))
+    assert_same_rows(found[list(wanted)], wanted)
+    wanted = to_pandas(before.where("split = 'test'").selectExpr("id", "prediction AS previous"))
+    assert_same_rows(found[found.split == "test"][list(wanted)], wanted)
+    assert found.delivered.sum() == delivered.count()
+
+    repeated = retraining.retrain_on_deliveries(spark, odd_folder, str(output))
+    assert_same_rows(to_pandas(repeated), found)

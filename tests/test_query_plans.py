@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinweave.molecules.features import add_features
 from spinweave.molecules.pairs import attach_atoms
+from spinweave.operators.folds import add_group_fold
 from spinweave.operators.joins import MAX_GROUP_ROWS_SETTING, split_by_group_size
 from spinweave.plans import exploration, features, validation
 from spinweave.sources.tables import read_tables
@@ -69,7 +70,8 @@ def test_giant_molecule_is_never_in_one_task(configure, skewed_pairs):
     assert giant.task.value_counts().max() <= 5000
 
 
-def test_join_on_a_hot_atom_is_split_when_atoms_cannot_be_broadcast(configure, skewed_pairs):
+@pytest.fixture
+def no_broadcasts(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -78,6 +80,22 @@ def test_join_on_a_hot_atom_is_split_when_atoms_cannot_be_broadcast(configure, s
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_join_on_a_hot_molecule_is_split(skewed_pairs):
+    assert "SortMergeJoin(skew=true)" in final_plan(add_group_fold(skewed_pairs, "molecule_name", 3))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_atoms_are_deduplicated_once_and_without_a_sort(spark, odd_folder):
+    plan = final_plan(attach_atoms(*read_tables(spark, odd_folder, "train_pairs", "structures")))
+    assert "SortAggregate" not in plan
+    assert plan.count("FileScan") == 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_join_on_a_hot_atom_is_split_when_atoms_cannot_be_broadcast(skewed_pairs):
     plan = final_plan(attach_atoms(skewed_pairs, atoms_of(skewed_pairs)))
     assert "SortMergeJoin(skew=true)" in plan
     assert "Broadcast" not in plan

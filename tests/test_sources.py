@@ -1,5 +1,6 @@
 """Reading and writing: CSV, versions, keyed tables and scratch storage."""
 
+from dataclasses import replace
 from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spinweave.sources import scratch
-from spinweave.sources.csv_files import read_csv, read_csv_tables, write_csv
+from spinweave.sources import files, keyed_table, scratch
+from spinweave.sources.buckets import Buckets
+from spinweave.sources.csv_files import CsvStyle, read_csv, read_csv_tables, write_csv
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import local_table, materialize, settle, temporary_tables
 from spinweave.sources.tables import InputError, ddl, read_table
@@ -16,15 +18,18 @@ from spinweave.sources.versions import new_version, publish_parquet, read_publis
 from tests.odd_tables import AWKWARD_NAME
 
 
-def test_csv_keeps_every_value_but_the_empty_string(spark, tmp_path):
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_csv_keeps_every_value_and_on_request_the_empty_string(spark, tmp_path, keep_empty):
     texts = [AWKWARD_NAME, " a ", '""', '"', "#b", "a\r\nb", "a\rb", "\\", " ", "NaN", "\t"]
     texts += ["", None]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, nan, inf, -inf, None]
     rows = [(text, numbers[at % len(numbers)], at) for at, text in enumerate(texts)]
     schema = {"text": "string", "number": "double", "at": "bigint"}
-    write_csv(local_table(spark, rows, ddl(schema)), f"{tmp_path}/t.csv")
-    found = read_csv(spark, f"{tmp_path}/t.csv", schema, multiline=True).orderBy("at").collect()
-    assert repr([tuple(row) for row in found]) == repr([(t or None, *rest) for t, *rest in rows])
+    style = CsvStyle(multiline=True, keep_empty=keep_empty)
+    write_csv(local_table(spark, rows, ddl(schema)), f"{tmp_path}/t.csv", style)
+    found = read_csv(spark, f"{tmp_path}/t.csv", schema, style).orderBy("at").collect()
+    wanted = rows if keep_empty else [(text or None, *rest) for text, *rest in rows]
+    assert repr([tuple(row) for row in found]) == repr(wanted)
 
 
 def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
@@ -39,7 +44,7 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
 @pytest.mark.parametrize("text", ["\ufeffa,b\r\n1,x\r\n", ",a,b\n0,1,x\n", "a,b,c,c\n1,x,,\n"])
 def test_csv_from_spreadsheets_and_data_frames_is_read(spark, tmp_path, text, multiline):
     (tmp_path / "t.csv").write_bytes(text.encode())
-    table = read_csv(spark, f"{tmp_path}/t.csv", {"a": "bigint", "b": "string"}, multiline)
+    table = read_csv(spark, f"{tmp_path}/t.csv", dict(a="bigint", b="string"), CsvStyle(multiline))
     assert table.collect() == [(1, "x")]
 
 
@@ -81,10 +86,11 @@ def test_stopped_write_leaves_the_previous_version_current(spark, tmp_path):
     assert read_published(spark, root).count() == 3
 
 
-@pytest.mark.parametrize("compact_after", [32, 2])
-def test_keyed_table_prefers_precedence_then_recency(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("merge_ratio", [1000, 0.1])
+def test_keyed_table_prefers_precedence_then_recency(spark, tmp_path, monkeypatch, merge_ratio):
+    monkeypatch.setattr(keyed_table, "MERGE_RATIO", merge_ratio)
     schema = {"key": "string", "at": "int", "v": "string"}
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["at"], compact_after)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["at"])
     assert table.read().collect() == []
     for changes in (
         [("a", 2, "first"), ("b", 1, "first")],
@@ -100,6 +106,40 @@ def test_keyed_table_prefers_precedence_then_recency(spark, tmp_path, compact_af
     assert sorted(table.read().collect()) == wanted
 
 
+def test_work_per_upsert_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "v": "double"}, ["id"])
+    table.upsert(spark.range(200_000).withColumn("v", F.sin("id")))
+    (large,) = tmp_path.glob("000001-*")
+    lookups, locate = [], files.locate
+    monkeypatch.setattr(files, "locate", lambda *place: lookups.append(step) or locate(*place))
+    monkeypatch.delattr(files, "names_in")
+    for step in range(100):
+        table.upsert(local_table(spark, [(step // 2, float(step))], "id bigint, v double"))
+
+    def n_bytes(pattern):
+        return sum(path.stat().st_size for path in tmp_path.glob(f"{pattern}/*.parquet"))
+
+    live = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert large.name in live and len(live) <= 12
+    assert n_bytes("0*") < 1.2 * n_bytes(large.name)
+    early, late = (sum(map(lookups.count, range(at, at + 20))) for at in (20, 80))
+    assert late < 1.25 * early
+    assert dict(table.read().where("id < 50").collect()) == {at: 2 * at + 1 for at in range(50)}
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_read(spark, tmp_path):
+    schema = {"id": "bigint", "name": "string"}
+    table = KeyedTable(spark, str(tmp_path), schema, list(schema), buckets=Buckets("name", 8))
+    for start in range(0, 500, 100):
+        table.upsert(spark.range(start, start + 100, 1, 1).withColumn("name", F.expr("string(id % 50)")))
+    found = table.read(matching=local_table(spark, [("7",)], "name string"))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 500, 50))
+    assert len({Path(path).parent.name for path in found.inputFiles()}) == 1
+    assert table.read().count() == 500
+    with pytest.raises(ValueError, match="buckets"):
+        replace(table, buckets=Buckets("name", 9)).read()
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     def stored_file(frame):
         return Path(materialize(frame).inputFiles()[0].removeprefix("file://"))
@@ -125,3 +165,16 @@ def test_only_small_results_are_collected(spark):
     small, large = settle(spark.range(4)), settle(spark.range(5))
     assert (small.isLocal(), small.count()) == (True, 4)
     assert (large.isLocal(), large.count()) == (False, 5)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_large_result_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    assert settle(spark.range(50).mapInArrow(count_rows, "id bigint")).count() == 50
+    assert n_computed.value == 50

@@ -4,6 +4,7 @@ import shutil
 import zlib
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,7 +49,7 @@ def test_stream_survives_disorder_and_a_stop(
     def deliver_and_run(part):
         for table in STREAMS[job]:
             deliver(odd_folder, tmp_path, table, part)
-        return job(spark, str(tmp_path), f"{tmp_path}/output", Pace(files_per_batch=1))
+        return job(spark, str(tmp_path), f"{tmp_path}/run[2]", Pace(files_per_batch=1))
 
     upsert = KeyedTable.upsert
 
@@ -61,3 +62,22 @@ def test_stream_survives_disorder_and_a_stop(
         patch.setattr(KeyedTable, "upsert", upsert_then_stop)
         deliver_and_run(1)
     assert_same_rows(to_pandas(deliver_and_run(2)), odd_expected(job.__name__))
+    changelogs = list(tmp_path.glob("*/checkpoints/*/state/**/*.changelog"))
+    assert bool(changelogs) == bool(list(tmp_path.glob("*/checkpoints/*/state")))
+
+
+@pytest.mark.parametrize(
+    ("job", "comes_first"),
+    [
+        (deliveries.stream_ingest_pair_files, pc.field("line_no") < 3),
+        (deliveries.stream_score_drops, pc.ends_with(pc.field("file_name"), "test.csv")),
+    ],
+)
+def test_delivery_that_a_batch_cuts_through_is_an_error(job, comes_first, spark, odd_folder, tmp_path):
+    shutil.copy(f"{odd_folder}/saved_forests.parquet", tmp_path)
+    lines, inbox = pq.read_table(f"{odd_folder}/csv_lines.parquet"), tmp_path / "csv_lines.parquet"
+    inbox.mkdir()
+    for number, part in enumerate((comes_first, ~comes_first)):
+        pq.write_table(lines.filter(part), inbox / f"{number}.parquet")
+    with pytest.raises(StreamingQueryException, match="arrived in more than one batch"):
+        job(spark, str(tmp_path), f"{tmp_path}/output", Pace(files_per_batch=1))
