@@ -2,7 +2,7 @@
 
 Misra-Gries summaries name the digests that may be frequent. These are counted exactly, and the
 winner of each is broadcast, so its copies are decided where they lie. All other digests are rare
-by the summary's guarantee, and are grouped by an ordinary shuffle. Only built-in functions are used.
+by the summary's guarantee, and go through an ordinary shuffle. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from spinweave.sources.scratch import materialize
 MIN_COUNTERS = 2**8
 # At 48 bytes a winner, this bounds the broadcast.
 MAX_COUNTERS = 2**19
+ROWS_PER_COUNTER = 2
 SUMMARIES_PER_MERGE = 32
 
 
@@ -59,11 +60,9 @@ def frequent_winners(digests: DataFrame) -> DataFrame:
     k is the number of counters, and bounds the result. It is chosen so that no other digest has
     more than `spinweave.maxGroupRows` rows, as far as `MAX_COUNTERS` allows.
     """
-    n_rows, last_part = digests.select(F.spark_partition_id().alias("part")).agg(
-        F.count("*"), F.max("part")
-    ).first()
+    n_rows = digests.count()
     n_counters = min(max(n_rows // max_group_rows(digests), MIN_COUNTERS), MAX_COUNTERS)
-    suspects = misra_gries(digests, "digest", n_counters, n_parts=(last_part or 0) + 1)
+    suspects = misra_gries(digests, "digest", n_counters, n_rows)
     verified = (
         digests.join(F.broadcast(suspects), "digest", "left_semi")
         .groupBy("digest")
@@ -72,17 +71,18 @@ def frequent_winners(digests: DataFrame) -> DataFrame:
     return materialize(verified.where(F.col("group_size") > n_rows // (n_counters + 1)))
 
 
-def misra_gries(frame: DataFrame, key: str, n_counters: int, n_parts: int) -> DataFrame:
+def misra_gries(frame: DataFrame, key: str, n_counters: int, n_rows: int) -> DataFrame:
     """At most `n_counters` keys, each with a `counter` at most n/(n_counters + 1) below its count.
 
-    Every key with more than that share of the n rows is among them. Each of the frame's `n_parts`
-    partitions is summarised by itself, and the summaries are merged in a tree, as in Agarwal et al.,
-    "Mergeable Summaries" (2012).
+    Every key with more than that share of the frame's `n_rows` is among them. Short runs of rows
+    are summarised by themselves, and the summaries are merged in a tree, as in Agarwal et al.,
+    "Mergeable Summaries" (2012). The guarantee holds however the rows fall into runs.
     """
 
-    def merge(counters: DataFrame, summary: Column) -> DataFrame:
+    def merge(counters: DataFrame, n_summaries: int) -> DataFrame:
         """Add up counters, then lower all by the largest one for which there is no room."""
-        added = counters.groupBy(summary.alias("summary"), key).agg(F.sum("counter").alias("n"))
+        summary = F.pmod("summary", n_summaries).alias("summary")
+        added = counters.groupBy(summary, key).agg(F.sum("counter").alias("n"))
         by_size = Window.partitionBy("summary").orderBy(F.desc("n"))
         largest = added.withColumn("place", F.row_number().over(by_size)).where(
             F.col("place") <= n_counters + 1
@@ -91,9 +91,11 @@ def misra_gries(frame: DataFrame, key: str, n_counters: int, n_parts: int) -> Da
         counter = F.col("n") - F.max(overflow).over(Window.partitionBy("summary"))
         return largest.select("summary", key, counter.alias("counter")).where("counter > 0")
 
-    singles = frame.select(F.spark_partition_id().alias("part"), key, F.lit(1).alias("counter"))
-    counters = merge(singles, F.col("part") % n_parts)
-    while n_parts > 1:
-        n_parts = -(-n_parts // SUMMARIES_PER_MERGE)
-        counters = merge(counters, F.col("summary") % n_parts)
-    return counters.drop("summary")
+    run_length = ROWS_PER_COUNTER * n_counters
+    n_summaries = n_rows // run_length + 1
+    run = F.expr(f"monotonically_increasing_id() DIV {run_length}")
+    counters = frame.select(F.xxhash64(run).alias("summary"), key, F.lit(1).alias("counter"))
+    while n_summaries > 1:
+        counters = merge(counters, n_summaries)
+        n_summaries = -(-n_summaries // SUMMARIES_PER_MERGE)
+    return merge(counters, 1).drop("summary")

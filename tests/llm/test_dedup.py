@@ -19,14 +19,14 @@ from tests.llm.corpora import documents_of, prose
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """A third of the texts are one text, a tenth another, and the others come in twos and threes."""
+    """A third of the texts are one text, a tenth another, and the rest come in twos and threes."""
     text = "CASE WHEN id % 3 = 0 THEN 'Hot' WHEN id % 7 = 0 THEN 'warm' ELSE string(id DIV 4) END"
     return spark.range(0, 6000, 1, 40).selectExpr("id AS doc_id", f"{text} AS text")
 
 
 def test_summary_keeps_its_guarantee_through_a_tree_of_merges(skewed):
     counts = Counter(row.text for row in skewed.collect())
-    counters = dict(misra_gries(skewed, "text", n_counters=12, n_parts=40).collect())
+    counters = dict(misra_gries(skewed, "text", n_counters=12, n_rows=6000).collect())
     assert len(counters) <= 12
     for text, count in counts.items():
         assert count - 6000 / 13 <= counters.get(text, 0) <= count
