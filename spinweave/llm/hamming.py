@@ -17,8 +17,8 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,9 +126,11 @@ def _colliding_pairs(
                 yield (centres[rows, None] ^ masks).ravel(), fingerprints[rows].repeat(len(masks))
 
     inner, hubs = map(np.concatenate, zip(*variants_within(radius // 2)))
+    inner, firsts = np.unique(inner, return_index=True)
+    index, hubs = pd.Index(inner), hubs[firsts]
     for variants, owners in variants_within((radius + 1) // 2):
-        found = pc.index_in(variants, pa.array(inner))
-        collides = found.is_valid().to_numpy(zero_copy_only=False)
-        pairs = np.stack([owners[collides], hubs[found.drop_null().to_numpy()]])
+        found = index.get_indexer(variants)
+        collides = np.flatnonzero(found >= 0)
+        pairs = np.stack([owners[collides], hubs[found[collides]]])
         if (differ := pairs[0] != pairs[1]).any():
             yield pairs[:, differ]
