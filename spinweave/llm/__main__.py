@@ -13,8 +13,8 @@ from spinweave.sources.versions import publish_parquet
 JOBS = {
     name: function
     for name, function in inspect.getmembers(jobs, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    and function is not jobs.read_documents
+    if function.__module__ == jobs.__name__
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
 }
 
 

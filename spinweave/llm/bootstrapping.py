@@ -43,7 +43,8 @@ def bootstrap(mentions: DataFrame, settings: Bootstrapping = Bootstrapping()) ->
     accepted pattern. That ends early once a step finds no new instance. Instances keep their
     `n_mentions`.
     """
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    occurrences = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    edges = materialize(occurrences.distinct())
     sizes = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_instances")))
     instances = materialize(
         mentions.groupBy("instance").agg(

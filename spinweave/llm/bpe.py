@@ -33,7 +33,11 @@ from spinweave.llm.texts import doc_id, ids_and_texts
 # Bounds the symbols in one pair index, which takes about 50 bytes for each.
 INDEX_BYTES = 2**21
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+# Options of a model or of a special token that would change the ids, and are refused.
+_UNSUPPORTED = (
+    *("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"),
+    *("single_word", "lstrip", "rstrip", "normalized"),
+)
 _UNKNOWN = -1
 _ENCODED = "doc_id bigint, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
@@ -52,7 +56,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each row's `doc_id` and `token_ids`, with the `text` that they spell, special tokens included.
+    """Each row's `doc_id` and `token_ids`, with the `text` they spell, special tokens too.
 
     Null or unknown ids are skipped, and a null list gives the empty text.
     """
@@ -64,7 +68,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """`decode_documents` of `encode_documents`, in one Python worker per task instead of two."""
     tokenizer_json = read_tokenizer(tokenizer_file)
-    encode, decoder = _batch_encoder(documents.sparkSession, tokenizer_json), Decoder(tokenizer_json)
+    encode = _batch_encoder(documents.sparkSession, tokenizer_json)
+    decoder = Decoder(tokenizer_json)
     return ids_and_texts(documents).mapInArrow(
         lambda batches: decoder.add_texts(encode(batches)), _DECODED
     )
@@ -80,11 +85,7 @@ class Encoder:
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
         model, added = spec["model"], spec["added_tokens"]
-        options = [name for name in _UNSUPPORTED if model.get(name)] + [
-            name
-            for name in ("single_word", "lstrip", "rstrip", "normalized")
-            if any(token[name] for token in added)
-        ]
+        options = {name for part in (model, *added) for name in _UNSUPPORTED if part.get(name)}
         if model["type"] != "BPE" or options:
             raise ValueError(f"only plain BPE is supported, not {model['type']} with {options}")
 

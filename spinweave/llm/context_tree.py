@@ -4,9 +4,9 @@ A byte is eight binary decisions, and each decision has a tree of the bytes befo
 makes a Krichevsky-Trofimov estimate from its counts, and is weighted against its children by how
 well each explains the training text. A prediction mixes the estimates of all depths on its path.
 
-A gram is an integer: the predicted byte lowest, the bytes before it above. A node is numbered alike,
-with the decided bits of the byte, after a leading 1, in its place. Each level of the tree is a table
-and a node has at most 256 children, so neither the model nor any group has to fit one machine.
+A gram is an integer: the predicted byte lowest, the bytes before it above. A node is numbered
+alike, with the decided bits of the byte, after a leading 1, in its place. Each level of the tree is
+a table and a node has at most 256 children, so neither the model nor a group must fit one machine.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MAX_DEPTH = 6
 def weigh_grams(grams: DataFrame, depth: int) -> DataFrame:
     """The log10 probability `log_p` of each `gram`'s byte after its `depth` bytes of context.
 
-    `grams` has one row per gram, with its `n_train`, which is 0 for those that are only to be scored.
+    `grams` has one row per gram, with its `n_train`, which is 0 if it is only to be scored.
     """
     decisions = grams.selectExpr("gram", "n_train", "explode(sequence(0, 7)) AS place").selectExpr(
         "gram",

@@ -41,7 +41,7 @@ class Fragmenter:
     """Cuts texts only where the tokens of the parts add up to the tokens of the whole.
 
     That is before the last blank ahead of a word, and between a letter and a punctuation mark,
-    away from special tokens. With a tokenizer that splits words in an unknown way, texts stay whole.
+    away from special tokens. If a tokenizer splits words in an unknown way, texts stay whole.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_json: str) -> None:

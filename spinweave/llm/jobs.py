@@ -16,10 +16,12 @@ from spinweave.llm.randomness import RandomnessModel, default_samples
 from spinweave.llm.secret_scan import RULES, SecretScanner, find_secrets
 from spinweave.llm.simhash import SimHash, find_near_copies
 from spinweave.llm.spans import summarize_spans
-from spinweave.llm.texts import is_held_out
+from spinweave.llm.texts import is_held_out, read_documents
 from spinweave.llm.token_files import read_token_files, write_token_files
 from spinweave.sources import files
 from spinweave.sources.scratch import materialize, output_folder
+from spinweave.sources.tables import table_path
+from spinweave.sources.versions import new_version
 
 MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3)
@@ -30,15 +32,10 @@ CLASSIFIER_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of documents as it is stored."""
-    return spark.read.parquet(files.literal(f"{folder}/documents.parquet"))
-
-
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document's quality with a model that never saw the labels of held-out ones."""
     held_out = is_held_out(CLASSIFIER_FOLDS)
-    labels = spark.read.parquet(files.literal(f"{folder}/labels.parquet"))
+    labels = spark.read.parquet(files.literal(table_path(spark, folder, "labels")))
     described = materialize(describe_documents(read_documents(spark, folder)))
     scored = classify(described, fit_classifier(described, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -89,11 +86,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the corpus as packed ids to `<output>/tokens`, and report each document as read back."""
-    path = f"{output_folder(spark, output)}/tokens"
-    write_token_files(read_documents(spark, folder), BYTE_TOKENIZER, path)
+    """Write the corpus as packed ids to `<output>/tokens`, and report what is read back."""
+    with new_version(spark, f"{output_folder(spark, output)}/tokens", "simple8b") as version:
+        write_token_files(read_documents(spark, folder), BYTE_TOKENIZER, version.path)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    return read_token_files(spark, version.path).select("doc_id", "start", "n_tokens", checksum)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,24 +43,24 @@ _Units = tuple[pa.DictionaryArray, np.ndarray]
 def score_documents(
     documents: DataFrame, is_training: Column, depth: int = 4, max_broadcast_units: int = 2**18
 ) -> DataFrame:
-    """Learn from the rows where `is_training` is true, and score every row, with `depth` bytes back.
+    """Learn from the rows where `is_training` is true, and score all, looking `depth` bytes back.
 
     Returns `doc_id`, `is_training`, and for the context tree the text's log10 probability `score`,
-    `n_bytes` and `bits_per_byte`. The baseline `base_score` sums log10((c + 0.5) / (N + 0.5 (V + 1)))
-    over `n_tokens`, of which `n_known` have a training count c; N is `train_tokens`, V of them distinct.
+    `n_bytes` and `bits_per_byte`. The baseline `base_score` is the sum over `n_tokens` of
+    log10((c + 0.5) / (N + 0.5 (V + 1))), where c is the token's training count, above 0 for
+    `n_known` of them, and V of the N `train_tokens` are distinct.
 
     An empty text is its end token alone. Repeated rows and rows without an id are each learned from
     and scored. Without any training row, all bytes are equally likely.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be from 0 to {MAX_DEPTH}")
-    texts = documents.select(doc_id(), is_training.eqNullSafe(True).alias("is_training"), whole_text())
+    flag = is_training.eqNullSafe(True).alias("is_training")
+    texts = documents.select(doc_id(), flag, whole_text())
     counted = texts.mapInArrow(
         partial(_count_units, depth), "word string, gram bigint, n bigint, n_train bigint"
     )
-    counts = materialize(
-        counted.groupBy("word", "gram").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))
-    )
+    counts = materialize(counted.groupBy("word", "gram").sum("n", "n_train").toDF(*counted.columns))
     words, grams = (counts.where(F.col(kind).isNotNull()) for kind in _UNIT_TYPES)
     n_train, n_distinct = words.selectExpr("nvl(sum(n_train), 0)", "count_if(n_train > 0)").first()
     word_log_p = F.log10(F.col("n_train") + 0.5) - math.log10(n_train + 0.5 * (n_distinct + 1))
@@ -156,7 +156,8 @@ def _count_units(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         return summed.rename_columns({"n_sum": "n", "n_train_sum": "n_train"})
 
     def as_rows(counts: pa.Table) -> list[pa.RecordBatch]:
-        absent = {"word": pa.nulls(len(counts), pa.string()), "gram": pa.nulls(len(counts), pa.int64())}
+        types = {"word": pa.string(), "gram": pa.int64()}
+        absent = {kind: pa.nulls(len(counts), unit) for kind, unit in types.items()}
         return pa.table(absent | dict(zip(counts.column_names, counts.columns))).to_batches()
 
     for piece in text_pieces(batches):

@@ -39,6 +39,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IDENTIFIER_LIKE = re.compile(r"(?<!\S)[^\s0-9@_]*+[0-9@_]\S*+(?:(?<=[0-9)]) \(?[0-9]\S*+)*+")
 _EDGE_MARKS = "".join(mark for mark in punctuation if mark not in "@_+")
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+|[:#]")
+_MENTION = "start bigint, end bigint, is_seed boolean, instance binary, patterns array<string>"
 
 
 def find_personal_data(
@@ -104,7 +105,7 @@ def _is_phone(match: str) -> bool:
 
 
 def _mentions(text: str, seeds: list[Span]) -> list[tuple]:
-    """The seeds and the identifier-like strings clear of them, each by a digest and its patterns."""
+    """The seeds and the identifier-like strings clear of them, by digest and with patterns."""
     places = [(start, end, True) for _, start, end in seeds]
     covered = coverage(text, seeds)
     for match in _IDENTIFIER_LIKE.finditer(text):
@@ -113,8 +114,8 @@ def _mentions(text: str, seeds: list[Span]) -> list[tuple]:
         if end - start >= MIN_IDENTIFIER_LENGTH and covered.find(1, start, end) < 0:
             places.append((start, end, False))
     return [
-        (start, end, is_seed, xxh3_128_digest(text[start:end].encode()), _patterns(text, start, end))
-        for start, end, is_seed in places
+        (start, end, seed, xxh3_128_digest(text[start:end].encode()), _patterns(text, start, end))
+        for start, end, seed in places
     ]
 
 
@@ -130,8 +131,7 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 
 
 def _scan(documents: DataFrame) -> DataFrame:
-    mention = "start: bigint, end: bigint, is_seed: boolean, instance: binary, patterns: array<string>"
-    schema = StructType.fromDDL(f"doc_id bigint, spans {SPANS}, mentions array<struct<{mention}>>")
+    schema = StructType.fromDDL(f"doc_id bigint, spans {SPANS}, mentions array<struct<{_MENTION}>>")
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

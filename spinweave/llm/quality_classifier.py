@@ -99,7 +99,7 @@ def fit_classifier(
     max_rows: int = MAX_TRAINING_ROWS,
     settings: Boosting = Boosting(),
 ) -> AdditiveModel:
-    """Learn the column `label` of `labels` from at most `max_rows` documents, chosen by a hash of ids.
+    """Learn the column `label` from at most `max_rows` documents, chosen by a hash of their ids.
 
     Only labels of 0 or 1 count, and not for an id that has both.
     """

@@ -73,7 +73,7 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
     `base_failed` marks a text, as given, that has too few words or too many in repeated three-word
     windows; an empty text is one. `kept` also needs `lost_share`, the share of characters in lines
-    that fail a rule, to be within its limit. `n_<rule>_lines` counts the lines removed by each rule.
+    that fail a rule, to be within its limit. `n_<rule>_lines` counts the lines each rule removes.
     """
     verdict = computed_once(_verdict(rules)).alias("verdict")
     return documents.select(doc_id(), verdict).select("doc_id", "verdict.*")

@@ -105,7 +105,7 @@ def default_samples(
     texts = hash_sample(ids_and_texts(documents), "doc_id", n_documents)
     word = F.explode(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)).alias("sample")
     words = texts.select(word).distinct().withColumn("is_random", F.lit(False))
-    return words.union(local_table(documents.sparkSession, drawn, "sample string, is_random boolean"))
+    return words.union(local_table(documents.sparkSession, drawn, words.schema.toDDL()))
 
 
 def _draw_key(draws: Random) -> str:

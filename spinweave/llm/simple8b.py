@@ -93,13 +93,14 @@ def _by_selector(
     """For each selector with a width: its words, its slots' places and shifts, and its escape."""
     for selector in np.flatnonzero(np.bincount(selectors)):
         if width := WIDTHS[selector]:
-            chosen, slots = np.flatnonzero(selectors == selector), np.arange(SLOTS[selector])[:, None]
+            chosen = np.flatnonzero(selectors == selector)
+            slots = np.arange(SLOTS[selector])[:, None]
             shifts = (slots * width).astype(np.uint64)
             yield chosen, starts[chosen] + slots, shifts, np.uint64(2**width - 1)
 
 
 def _cheapest_selectors(values: np.ndarray) -> np.ndarray:
-    """For a word that starts at each place, the selector with the fewest bits per id, escapes too."""
+    """For a word at each place, the selector that takes the fewest bits per id, with escapes."""
     n_places = len(values) - SLOTS.max()
     # Sixteenths of a bit per id, above the selector's own four bits.
     best = np.full(n_places, np.iinfo(np.uint16).max, np.uint16)

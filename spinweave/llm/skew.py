@@ -39,7 +39,7 @@ def with_prefix_sum(
 
     Groups are not null, and `order` has no ties within one. Rows are dealt into sorted ranges of
     about equal size, so a large group spans many. Each range is summed by itself and shifted by the
-    totals of those before it. The ranges are stored, because their sampled bounds are not repeatable.
+    totals of those before it. The ranges are stored, since their sampled bounds would not repeat.
     """
 
     def sum_before(summed: Column, partition: Sequence[str], along: Sequence[str]) -> Column:

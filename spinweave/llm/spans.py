@@ -28,14 +28,16 @@ def coverage(text: str, spans: Iterable[Span]) -> bytearray:
 
 
 def summarize_spans(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
-    """A flat report: `n_<kind>` and a digest for the spans of `rule_kinds`, and all spans as text."""
+    """A flat report: `n_<kind>` and a digest for `rule_kinds`, and all spans as text."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        return F.concat_ws(":", *map(span.getField, Span._fields))
+
     def listing(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, Span._fields)))
-        return F.concat_ws(",", entries)
+        return F.concat_ws(",", F.transform(spans, entry))
 
     return found.select(
         "doc_id",

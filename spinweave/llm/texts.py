@@ -1,18 +1,26 @@
-"""Column expressions on documents. A word is a run of anything but ASCII white space."""
+"""Documents, and expressions on them. A word is a run of anything but ASCII white space."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinweave.sources import files
+from spinweave.sources.tables import table_path
+
 # In the JVM's regular expressions, white space is the space and the codes 9 to 13.
 _WORD = r"\S+"
 _WORD_END = r"(?<=\S)(?=\s)"
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """`<folder>/documents.parquet`, with all the columns that it has."""
+    return spark.read.parquet(files.literal(table_path(spark, folder, "documents")))
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
@@ -67,7 +75,7 @@ def computed_once(value: Column) -> Column:
 
 
 def hash_sample(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """About `n_rows` rows, or all if there are no more; the same ones however they are partitioned."""
+    """About `n_rows` rows, or all if there are no more; the same ones on any partitioning."""
     resolution = 2**62
     cutoff = resolution * n_rows // max(frame.count(), n_rows, 1)
     return frame.where(F.pmod(F.xxhash64(key), resolution) < cutoff)

@@ -28,7 +28,7 @@ from spinweave.llm.simple8b import pack, unpack
 from spinweave.llm.texts import ids_and_texts
 from spinweave.sources import files
 
-_SEGMENTS = "offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
+_SEGMENTS = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, packed binary"
 # Records are large, so row groups are closed by size after every one.
 _FRAMING = {
     "compression": "none",

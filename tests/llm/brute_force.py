@@ -40,22 +40,23 @@ def fingerprint(text):
 
 def near_groups(fingerprints, radius):
     """For each key, the smallest key that a chain of close fingerprints reaches."""
+
+    def is_near(key, other):
+        return ((fingerprints[key] ^ fingerprints[other]) % 2**64).bit_count() <= radius
+
     smallest = {}
     for start in sorted(fingerprints):
         frontier = [] if start in smallest else [start]
         while frontier:
             smallest |= dict.fromkeys(frontier, start)
-            frontier = [
-                key
-                for key, value in fingerprints.items()
-                if key not in smallest
-                and any(((value ^ fingerprints[near]) % 2**64).bit_count() <= radius for near in frontier)
-            ]
+            unseen = fingerprints.keys() - smallest.keys()
+            frontier = [key for key in unseen if any(is_near(key, other) for other in frontier)]
     return smallest
 
 
 def secret_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -66,14 +67,15 @@ def personal_spans(text):
     def digits(match):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
-    def luhn(numbers):
+    def is_card(match):
+        numbers = digits(match)
         doubled = [number * (1 + at % 2) for at, number in enumerate(reversed(numbers))]
-        return sum(number - 9 * (number > 9) for number in doubled) % 10 == 0
+        return 13 <= len(numbers) <= 19 and sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(float, m.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [

@@ -41,7 +41,7 @@ def prose(seed, n_words=120):
 
 
 def odd_documents():
-    """Rows of (doc_id, text, source), with ids far apart, copies and one text of over a megabyte."""
+    """Rows of (doc_id, text, source), with ids far apart, copies and a text of over a megabyte."""
     long = prose("long", 4000)
     texts = [*ODD_TEXTS, *map(prose, range(12)), *[prose(0).upper()] * 16, None]
     texts += [long, long + " more", long.replace("Ba", "Be", 1), prose("huge", 200_000)]

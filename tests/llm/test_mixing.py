@@ -36,10 +36,8 @@ def test_drawn_rows_are_those_of_the_plan(spark, by_id, corpus, texts):
 
 
 def test_named_weights_and_the_seed_decide_the_draw(hot_source):
-    first, second = (
-        to_pandas(plan_mix(hot_source, Mixture({"hot": 1, "7": 9}, 0.25, 1.5, seed)).orderBy("doc_id"))
-        for seed in (1, 2)
-    )
+    mixtures = (Mixture({"hot": 1, "7": 9}, 0.25, 1.5, seed) for seed in (1, 2))
+    first, second = (to_pandas(plan_mix(hot_source, one).orderBy("doc_id")) for one in mixtures)
     capped = int(1.5 * first["size"][first.source == "7"].sum())
     for plan in (first, second):
         taken = plan.query("taken > 0").groupby("source").taken.sum().to_dict()

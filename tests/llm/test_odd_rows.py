@@ -1,6 +1,7 @@
 """Every operator on empty tables, null ids, repeated rows and columns with clashing names."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ CLASHING = "row size key digest fingerprint identity verdict features spans scor
 
 
 def run_all(spark, folder):
-    frames = run_together(spark, *(lambda job=job: to_pandas(job(spark, folder)) for job in JOBS.values()))
+    def run(job):
+        return to_pandas(job(spark, folder))
+
+    frames = run_together(spark, *(partial(run, job) for job in JOBS.values()))
     return dict(zip(JOBS, frames, strict=True))
 
 
@@ -38,7 +42,7 @@ def test_each_odd_row_gets_a_row_and_repeats_the_same_one(spark, tmp_path, monke
         assert repeats.value_counts().max() >= 3, name
     copies = results["exact_dedup"]
     assert sorted(copies.group_size) == [1, 1, 1, 3, 3, 3] and copies.kept.all()
-    assert list(results["token_files"].sort_values("start").doc_id.isna()) == [False] * 4 + [True] * 2
+    assert list(results["token_files"].sort_values("start").doc_id) == [1, 1, 1, 1, None, None]
     assert results["simhash_dedup"].component_id.equals(results["simhash_dedup"].doc_id)
 
 

@@ -28,7 +28,8 @@ ROWS = [
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
     folder = write_corpus(tmp_path_factory.mktemp("planted"), ROWS)
-    docs = jobs.read_documents(spark, folder).withColumns(dict.fromkeys([*CLASHING, "a.b"], F.lit(7)))
+    extra = dict.fromkeys([*CLASHING, "a.b"], F.lit(7))
+    docs = jobs.read_documents(spark, folder).withColumns(extra)
     results = [to_pandas(docs)]
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))

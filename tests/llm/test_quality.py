@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from spinweave.llm import jobs
 from spinweave.llm.additive_model import AdditiveModel, Boosting
@@ -13,7 +12,7 @@ from spinweave.llm.quality_classifier import (
     lookup_tables,
 )
 from spinweave.llm.quality_rules import QualityRules, clean_documents, failed_rule, judge_documents
-from spinweave.sources.scratch import local_table, materialize
+from spinweave.sources.scratch import materialize
 from tests.llm.brute_force import is_held_out
 from tests.llm.corpora import documents_of, prose
 from tests.support import final_plan
@@ -98,9 +97,9 @@ def test_pairs_learn_what_no_single_feature_shows():
 
 def test_training_rows_are_bounded_and_contradictions_ignored(spark, monkeypatch):
     described = materialize(describe_documents(documents_of(spark, map(prose, range(40)))))
-    labels = local_table(spark, [(at % 40, at // 40) for at in range(50)], "doc_id long, quality int")
+    labels = spark.range(50).selectExpr("id % 40 AS doc_id", "id DIV 40 AS quality")
     sizes, fit = [], AdditiveModel.fit
-    monkeypatch.setattr(AdditiveModel, "fit", lambda x, *rest: sizes.append(len(x)) or fit(x, *rest))
+    monkeypatch.setattr(AdditiveModel, "fit", lambda x, *y: sizes.append(len(x)) or fit(x, *y))
     fit_classifier(described, labels, max_rows=8)
     model = fit_classifier(described, labels)
     assert 0 < sizes[0] <= 8 and sizes[1] == 30

@@ -18,10 +18,13 @@ from spinweave.sources.scratch import MAX_LOCAL_ROWS_SETTING, local_table
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, prose
 
+NEAR_MISSES = [*"a@.-_ +(0", "@a.a", "1.", "256", "4111 1111", "0000000"]
+
 
 @pytest.fixture(scope="module")
 def scanner(spark):
-    return SecretScanner(RandomnessModel.fit(default_samples(documents_of(spark, [prose(0, 5000)]))))
+    samples = default_samples(documents_of(spark, [prose(0, 5000)]))
+    return SecretScanner(RandomnessModel.fit(samples))
 
 
 @pytest.mark.parametrize(
@@ -35,13 +38,13 @@ def test_rules_find_what_their_plain_patterns_find(job, kinds, find, by_id, corp
     for text, (_, row) in zip(texts, by_id(job, corpus).iterrows(), strict=True):
         spans = find(text)
         assert row.base_sha256 == brute_force.sha256(brute_force.listing(spans))
-        assert [row[f"n_{kind}"] for kind in kinds] == [sum(s[0] == k for s in spans) for k in kinds]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in kinds)
         kept = [span for span in row.spans.split(",") if span.split(":")[0] in kinds]
         assert ",".join(kept) == brute_force.listing(spans)
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.-_ +(0", "@a.a", "1.", "256", "4111 1111", "0000000"]), max_size=30))
+@given(st.lists(st.sampled_from(NEAR_MISSES), max_size=30))
 def test_linear_search_agrees_with_the_plain_patterns(parts):
     assert rule_spans("".join(parts)) == brute_force.personal_spans("".join(parts))
 
@@ -56,7 +59,8 @@ def test_unseen_keys_are_random_and_unseen_names_are_not(scanner):
     digests = [hashlib.sha256(bytes([number])).digest() for number in range(200)]
     encodings = (base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
     keys = [encode(digest).decode()[:24] for digest in digests for encode in encodings]
-    names = [name for name in dir(unittest.TestCase) + dir(logging) + dir(pytest) if len(name) >= 16]
+    owners = (unittest.TestCase, logging, pytest)
+    names = [name for owner in owners for name in dir(owner) if len(name) >= 16]
     names += ["".join(prose(seed, 8).lower().strip(".").split()) for seed in range(1, 50)]
     assert sum(map(scanner.is_random, keys)) >= 0.98 * len(keys)
     assert sum(map(scanner.is_random, names)) <= 0.02 * len(names)
@@ -84,7 +88,8 @@ def test_patterns_discover_identifiers_step_by_step(spark, configure, max_steps,
     texts += ["Ping handle stranger_7 now", f"{handles[0]}!", "Reach me at midnight today"]
     texts += [f"See build 2024.{number}-rc1 instead" for number in range(9)]
     texts += ["See build 10.0.0.1 instead"] * 50
-    found, patterns = find_personal_data(documents_of(spark, texts), Bootstrapping(max_steps=max_steps))
+    documents = documents_of(spark, texts)
+    found, patterns = find_personal_data(documents, Bootstrapping(max_steps=max_steps))
     discovered = [
         texts[row.doc_id][span.start : span.end]
         for row in found.collect()
