@@ -8,14 +8,19 @@ sources and extra columns pass through. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinweave.llm.exact_dedup import drop_copies
-from spinweave.llm.jobs import MIXTURE, NEAR_COPIES, encode_and_verify, read_documents
+from spinweave.llm.jobs import MIXTURE, NEAR_COPIES, encode_and_verify
 from spinweave.llm.mixing import mix_sources
 from spinweave.llm.quality_rules import clean_documents
 from spinweave.llm.simhash import drop_near_copies
-from spinweave.sources.scratch import materialize
+from spinweave.llm.texts import read_documents
+from spinweave.session import start_session
+from spinweave.sources.scratch import output_folder, temporary_tables
+from spinweave.sources.versions import publish_parquet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `<sf_dir>/documents.parquet`. Each is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `<sf_dir>/documents.parquet`, and return the last one's result.
+
+    Each is written as Parquet to `<output>/<name>`, and reread by the next.
+    """
+    output = output_folder(spark, output)
     docs = read_documents(spark, sf_dir)
-    for _name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs = publish_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", metavar="INPUT", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where each stage's result goes")
+    parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    chosen = parser.parse_args()
+    run(start_session(chosen.master), chosen.folder, chosen.output).show()
+
+
+if __name__ == "__main__":
+    main()
