@@ -1,8 +1,8 @@
 """Placing each forest's candidate thresholds from all the rows that it is fitted on.
 
 Tasks count a feature's values into cells. Doubles with the same leading bits share a cell, and as
-few bits are ignored as keeps the cells within a fixed number. Such counts merge exactly, so they are
-the same on any partitioning. They are merged on the executors, and only thresholds are collected.
+few bits are ignored as keeps the cells within a fixed number. Such counts merge exactly, on any
+partitioning. They are merged on the executors, and only the thresholds are collected.
 """
 
 from __future__ import annotations
@@ -75,7 +75,9 @@ class _Cells(NamedTuple):
         changes = bits[1:] ^ bits[:-1]
         if len(changes) >= MAX_CELLS:
             ignored = max(ignored, int(np.partition(changes, -MAX_CELLS)[-MAX_CELLS]).bit_length())
-        firsts = np.flatnonzero(np.append(True, changes >> ignored > 0))
+        # Round numbers are often frequent, and would crowd a cell that they shared.
+        is_round = bits & (2**ignored - 1) == 0
+        firsts = np.flatnonzero(np.append(True, (changes >> ignored > 0) | np.diff(is_round)))
         merged = low[firsts], np.maximum.reduceat(high, firsts), np.add.reduceat(counts, firsts)
         return cls(ignored, np.stack(merged))
 
