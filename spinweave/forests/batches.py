@@ -22,7 +22,7 @@ _DRAW_LIMITS = (_POISSON_CDF * 2.0**64).astype(np.uint64)
 
 
 def in_few_tasks(frame: DataFrame) -> DataFrame:
-    """Bound the tasks by the cores rather than the rows, for passes in which each emits all counts."""
+    """Bound the tasks by cores rather than rows, for passes in which each emits all counts."""
     spark = frame.sparkSession
     by_cores = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return frame.coalesce(max(by_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))

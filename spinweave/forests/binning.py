@@ -18,7 +18,7 @@ _BLOCKS = "group bigint, keys binary, labels binary, bins binary"
 
 
 class Block(NamedTuple):
-    """Some rows of one group. `bins` has a row per feature, in the order of its shared thresholds."""
+    """Some rows of one group. `bins` has a row per feature, in the order of `Binning.shared`."""
 
     group: int
     keys: np.ndarray

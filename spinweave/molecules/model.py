@@ -120,12 +120,12 @@ class CouplingModel:
         predicted = predict_terms(self.scaling.transform(encoded), self.components.forests)
         unscaled = {f"unscaled_{name}": name for name in PREDICTED_TERMS.values()}
         stacked = self.components.scaler.transform(with_expressions(predicted, unscaled))
-        return add_predictions(stacked, {f"pred_{LABEL}": self.final}).selectExpr(
-            "split", "id", *(f"{copy} AS {name}" for copy, name in unscaled.items()), f"pred_{LABEL}"
-        )
+        scored = add_predictions(stacked, {f"pred_{LABEL}": self.final})
+        restored = (f"{copy} AS {name}" for copy, name in unscaled.items())
+        return scored.selectExpr("split", "id", *restored, f"pred_{LABEL}")
 
     def predict(self, pairs: DataFrame, structures: DataFrame) -> DataFrame:
-        """`predict_encoded` from raw pairs with a `split` column. Needs no label and refits nothing.
+        """`predict_encoded` from raw pairs with a `split`. Needs no label and refits nothing.
 
         `unseen_type` marks the pairs whose type has no code, and so counts as a gap.
         """

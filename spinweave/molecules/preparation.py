@@ -142,14 +142,15 @@ class PreparedPairs:
 
     def train_without_moments(self) -> DataFrame:
         """The same rows as `train` from a cheaper scan, for jobs that need no other constant."""
-        return GapFiller.fit_maxima(self.unfilled_train, MODEL_FEATURES).transform(self.unfilled_train)
+        maxima = GapFiller.fit_maxima(self.unfilled_train, MODEL_FEATURES)
+        return maxima.transform(self.unfilled_train)
 
     @cached_property
     def scaled_train(self) -> DataFrame:
         return self.scaler.transform(self.train)
 
     def scaling_of(self, features: Sequence[str]) -> FeatureScaling:
-        """A scaling that fills the test gaps of only these features, since each median is costly."""
+        """A scaling that fills the test gaps of only these features, since medians are costly."""
         medians = GapFiller.fit_medians(self.train, features) if features else GapFiller({})
         return FeatureScaling(self.maxima, medians, self.scaler)
 

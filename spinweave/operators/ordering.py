@@ -43,7 +43,7 @@ def _count(values: DataFrame, keys: Sequence[str], cell: Column, *others: Column
 
 
 def count_cells(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The first scan of `search_sorted`: each cell's `n`, `low` and `high`, and the `aggregates`."""
+    """The first scan of `search_sorted`: each cell's `n`, `low`, `high` and `aggregates`."""
     return _count(values, keys, _coarsest_cell(), *aggregates)
 
 

@@ -61,7 +61,7 @@ def _rescore_revised(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Update the submission under `output` for revised atoms, rescoring only their molecules.
 
-    The update starts from the export of these same tables, which is made first if `output` has none.
+    The update starts from the export of these same tables, which is made first if there is none.
     Features never reach beyond a molecule, so it equals a full export from the revised atoms.
     """
     output = output_folder(spark, output)
@@ -69,7 +69,7 @@ def upsert_submission(spark: SparkSession, folder: str, output: str | None = Non
 
     def exported() -> DataFrame:
         try:
-            return read_submission(spark, root, export_origin(folder, spark))
+            return read_submission(spark, root, export_origin(spark, folder))
         except FileNotFoundError:
             return export_submission(spark, folder, output)
 

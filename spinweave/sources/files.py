@@ -50,7 +50,8 @@ def size(spark: SparkSession, path: str) -> int:
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "") -> str:
     """A digest of the files' names, sizes and modification times. No content is read."""
-    listing = spark.read.format("binaryFile").load(list(map(literal, paths)), recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([literal(path) for path in paths])
     digests = F.xxhash64(F.lit(salt), "path", "length", "modificationTime")
     return listing.select(F.hex(F.coalesce(F.bit_xor(digests), F.lit(0)))).first()[0]
 

@@ -27,9 +27,9 @@ class Version(NamedTuple):
 
 def complete_versions(spark: SparkSession, root: str) -> list[Version]:
     """The versions under `root` that were written to their end, oldest first."""
-    markers = (f"{root}/{name}/{MARKER}" for name in files.names_in(spark, root) if name[0].isdigit())
+    numbered = [name for name in files.names_in(spark, root) if name[0].isdigit()]
     versions = []
-    for marker in files.existing(spark, markers):
+    for marker in files.existing(spark, (f"{root}/{name}/{MARKER}" for name in numbered)):
         path = marker.removesuffix(f"/{MARKER}")
         number, _attempt, label = path.removeprefix(f"{root}/").split("-", 2)
         versions.append(Version(int(number), label, path))

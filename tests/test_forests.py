@@ -100,7 +100,7 @@ def test_held_out_labels_never_reach_their_forest(frame):
 
 
 def test_held_out_gaps_do_not_move_the_thresholds(spark):
-    frame = spark.range(9000).selectExpr("id", "id % 3 AS fold", "sin(id) + id % 3 AS x", "cos(id) AS y")
+    frame = spark.range(9000).selectExpr("id", "id % 3 fold", "sin(id) + fold x", "cos(id) y")
     settings = ForestSettings(n_trees=1, max_depth=3)
     labels = {"all": "y", "fewer": "if(fold = 1 AND x > 1, NULL, y)"}
     tasks = {name: ForestTask(label, settings) for name, label in labels.items()}
@@ -110,7 +110,7 @@ def test_held_out_gaps_do_not_move_the_thresholds(spark):
 
 def test_feature_that_is_set_in_20_of_800_000_rows_is_found(spark):
     frame = spark.range(800_000).selectExpr(
-        "id", "double(id % 40000 = 7) AS rare", "sin(id) AS noise", "100 * rare + cos(3 * id) / 99 AS y"
+        "id", "double(id % 40000 = 7) rare", "sin(id) noise", "100 * rare + cos(3 * id) / 99 y"
     )
     forest = fit_forest(frame, ["noise", "rare"], "y", ForestSettings(n_trees=2, max_depth=1))
     assert forest.importances() == {"rare": 100}

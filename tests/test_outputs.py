@@ -27,16 +27,24 @@ from spinweave.plans import (
     revisions,
     scoring,
 )
-from spinweave.sources.csv_files import LOSSLESS, read_submission, write_csv_tables, write_submission
+from spinweave.sources.csv_files import (
+    LOSSLESS,
+    read_submission,
+    write_csv_tables,
+    write_submission,
+)
 from spinweave.sources.tables import InputError, read_table
 from spinweave.sources.versions import MARKER, read_published
 from spinweave.streaming.revisions import stream_upsert_structures
 from tests.odd_tables import BIG, PAIR_HEADER
 from tests.support import assert_same_rows, to_pandas
 
+ALL_INPUTS = (*end_to_end.FEATURE_INPUTS, "sample_submission")
+
 
-def write_csv_inputs(spark, folder, target, names=(*end_to_end.FEATURE_INPUTS, "sample_submission")):
-    write_csv_tables(spark, {name: read_table(spark, folder, name) for name in names}, target, LOSSLESS)
+def write_csv_inputs(spark, folder, target, names=ALL_INPUTS):
+    tables = {name: read_table(spark, folder, name) for name in names}
+    write_csv_tables(spark, tables, target, LOSSLESS)
 
 
 def read_by_manifest(output):
@@ -103,7 +111,7 @@ def test_exporting_again_replaces_the_submission(spark, odd_folder, odd_expected
     assert_same_rows(replaced, odd_expected("export_submission"))
 
 
-def test_update_starts_from_the_export_whatever_is_current(spark, odd_folder, odd_expected, tmp_path):
+def test_update_always_starts_from_the_export(spark, odd_folder, odd_expected, tmp_path):
     foreign = read_table(spark, odd_folder, "sample_submission")
     write_submission(foreign, f"{tmp_path}/submission", "another_job")
     for _ in range(2):
@@ -185,7 +193,8 @@ def test_command_line_passes_settings_on(spark, odd_folder, tmp_path):
     (tmp_path / "settings.json").write_text('{"n_folds": 5}')
     options = ["--output", str(tmp_path), "--settings", f"{tmp_path}/settings.json"]
     main(["kfold_assign", odd_folder, *options])
-    assert set(to_pandas(read_published(spark, f"{tmp_path}/results/kfold_assign")).fold) == {*range(5)}
+    folds = read_published(spark, f"{tmp_path}/results/kfold_assign")
+    assert set(to_pandas(folds).fold) == {*range(5)}
 
 
 def test_paths_are_not_taken_for_patterns(spark, odd_folder, odd_expected, tmp_path):
@@ -230,7 +239,8 @@ def test_winner_of_the_search_sizes_all_five_forests(spark, odd_folder, tmp_path
     model = CouplingModel.load(spark, f"{tmp_path}/model")
     winner = ForestSettings(best["n_trees"], best["max_depth"], max_features=8)
     assert list(model.settings.forests.values()) == [winner] * 5
-    assert {len(f.trees) for f in (model.final, *model.components.forests.values())} == {winner.n_trees}
+    forests = (model.final, *model.components.forests.values())
+    assert {len(forest.trees) for forest in forests} == {winner.n_trees}
     submitted = read_by_manifest(tmp_path).merge(tuned[tuned.split == "test"])
     assert list(submitted[LABEL]) == pytest.approx(list(submitted[f"pred_{LABEL}"]))
 

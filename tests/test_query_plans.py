@@ -84,7 +84,8 @@ def no_broadcasts(configure):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_join_on_a_hot_molecule_is_split(skewed_pairs):
-    assert "SortMergeJoin(skew=true)" in final_plan(add_group_fold(skewed_pairs, "molecule_name", 3))
+    plan = final_plan(add_group_fold(skewed_pairs, "molecule_name", 3))
+    assert "SortMergeJoin(skew=true)" in plan
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -131,7 +131,7 @@ def test_only_the_buckets_of_the_wanted_keys_are_read(spark, tmp_path):
     schema = {"id": "bigint", "name": "string"}
     table = KeyedTable(spark, str(tmp_path), schema, list(schema), buckets=Buckets("name", 8))
     for start in range(0, 500, 100):
-        table.upsert(spark.range(start, start + 100, 1, 1).withColumn("name", F.expr("string(id % 50)")))
+        table.upsert(spark.range(start, start + 100, 1, 1).selectExpr("id", "string(id % 50) name"))
     found = table.read(matching=local_table(spark, [("7",)], "name string"))
     assert sorted(row.id for row in found.collect()) == list(range(7, 500, 50))
     assert len({Path(path).parent.name for path in found.inputFiles()}) == 1

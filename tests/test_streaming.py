@@ -73,7 +73,7 @@ def test_stream_survives_disorder_and_a_stop(
         (deliveries.stream_score_drops, pc.ends_with(pc.field("file_name"), "test.csv")),
     ],
 )
-def test_delivery_that_a_batch_cuts_through_is_an_error(job, comes_first, spark, odd_folder, tmp_path):
+def test_delivery_cut_by_a_batch_is_an_error(job, comes_first, spark, odd_folder, tmp_path):
     shutil.copy(f"{odd_folder}/saved_forests.parquet", tmp_path)
     lines, inbox = pq.read_table(f"{odd_folder}/csv_lines.parquet"), tmp_path / "csv_lines.parquet"
     inbox.mkdir()
