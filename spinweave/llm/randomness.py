@@ -51,7 +51,7 @@ _STATES = np.array([ALPHABET.find(chr(code)) + 1 for code in range(256)])
 # fixed share, so that no single odd character decides.
 _PRIOR_COUNT = 20
 _SHORTER_SHARE = 0.25
-_PLAIN_WORD = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9])"
+_PLAIN_WORD = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{1,40}+|[A-Z]{1,40}+)(?![A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
@@ -91,21 +91,21 @@ class RandomnessModel:
 
 
 def default_samples(
-    documents: DataFrame, n_documents: int = 2_000, n_drawn: int = 10_000, seed: int = 42
+    documents: DataFrame, n_per_kind: int = 20_000, n_documents: int = 2_000, seed: int = 42
 ) -> DataFrame:
-    """Labelled samples for a corpus that comes without any.
+    """Labelled samples, at most `n_per_kind` of three kinds, for a corpus that comes without any.
 
-    `n_drawn` keys are random by construction, and as many names are composed from `NAME_WORDS`.
-    The plain words of about `n_documents` documents are ordinary too, which teaches the model the
-    corpus's own languages.
+    Drawn keys are random by construction. Names composed from `NAME_WORDS` are ordinary, and so are
+    plain words from about `n_documents` documents, which teach the model the corpus's languages.
     """
     draws = Random(seed)
-    drawn = [(_draw_key(draws), True) for _ in range(n_drawn)]
-    drawn += [(_draw_name(draws), False) for _ in range(n_drawn)]
+    drawn = [(_draw_key(draws), True) for _ in range(n_per_kind)]
+    drawn += [(_draw_name(draws), False) for _ in range(n_per_kind)]
     texts = hash_sample(ids_and_texts(documents), "doc_id", n_documents)
     word = F.explode(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)).alias("sample")
-    words = texts.select(word).distinct().withColumn("is_random", F.lit(False))
-    return words.union(local_table(documents.sparkSession, drawn, words.schema.toDDL()))
+    words = texts.select(word).distinct().orderBy(F.xxhash64("sample")).limit(n_per_kind)
+    table = local_table(documents.sparkSession, drawn, "sample string, is_random boolean")
+    return table.union(words.withColumn("is_random", F.lit(False)))
 
 
 def _draw_key(draws: Random) -> str:
