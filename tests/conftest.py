@@ -51,8 +51,8 @@ def expected(folder):
 
 @pytest.fixture(scope="session")
 def result(spark, folder):
-    """Runs a job on the test tables, once per session."""
-    return cache(lambda job: to_pandas(job(spark, folder)))
+    """Runs a job, by default on the test tables, once per session."""
+    return cache(lambda job, tables=folder: to_pandas(job(spark, tables)))
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import duckdb
@@ -44,6 +45,13 @@ def to_pandas(frame):
     return _frame(frame.toArrow())
 
 
+def run_ahead(cached, calls):
+    """Fill a cached function side by side. A call that fails does so again when a test makes it."""
+    with ThreadPoolExecutor(5) as pool:
+        for arguments in calls:
+            pool.submit(cached, *arguments)
+
+
 def write_table(path, table, rows):
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

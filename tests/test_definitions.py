@@ -4,21 +4,29 @@ import pytest
 
 from spinweave.__main__ import find_jobs
 from spinweave.definitions import sql_definitions
-from tests.support import assert_same_rows, to_pandas
+from tests.support import assert_same_rows, run_ahead, to_pandas
 
 JOBS = find_jobs()
 DEFINED = [name for name in JOBS if name in sql_definitions()]
 BATCH = [name for name in DEFINED if not name.startswith("stream_")]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def selected_jobs_run_ahead(request, result, odd_folder):
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["name"] for item in own}
+    calls = [(JOBS[name],) for name in DEFINED if name in selected]
+    run_ahead(result, calls + [(JOBS[name], odd_folder) for name in BATCH if name in selected])
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(name, result, expected):
     assert_same_rows(result(JOBS[name]), expected(name))
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_job_matches_its_definition_on_odd_rows(name, spark, odd_folder, odd_expected):
-    assert_same_rows(to_pandas(JOBS[name](spark, odd_folder)), odd_expected(name))
+def test_job_matches_its_definition_on_odd_rows(name, result, odd_folder, odd_expected):
+    assert_same_rows(result(JOBS[name], odd_folder), odd_expected(name))
 
 
 @pytest.mark.parametrize(
