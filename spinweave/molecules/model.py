@@ -32,11 +32,13 @@ from spinweave.operators.profiling import summarize
 from spinweave.operators.scaling import Standardizer
 from spinweave.session import run_together
 from spinweave.sources import files
-from spinweave.sources.scratch import local_table
+from spinweave.sources.scratch import local_table, materialize
 from spinweave.sources.tables import read_table
 from spinweave.sources.versions import MARKER, current_version, new_version
 
 MIN_IMPORTANCE_PERCENT = 1.5
+# Up to this many splits, running the component forests in every scan beats storing the wide table.
+MAX_RERUN_SPLITS = 500
 
 PREDICTED_TERMS = {term: f"pred_{term}" for term in TERMS}
 STACKED_FEATURES = (*MODEL_FEATURES, *PREDICTED_TERMS.values())
@@ -47,6 +49,13 @@ def predict_terms(scaled: DataFrame, forests: Mapping[str, Scorer]) -> DataFrame
     return add_predictions(scaled, {PREDICTED_TERMS[term]: forests[term] for term in TERMS})
 
 
+def predict_for_fitting(scaled_train: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """`predict_terms` for a table that several scans read; stored unless the forests are small."""
+    predicted = predict_terms(scaled_train, forests)
+    is_cheap = sum(len(forest.splits) for forest in forests.values()) <= MAX_RERUN_SPLITS
+    return predicted if is_cheap else materialize(predicted)
+
+
 @dataclass(frozen=True)
 class Components:
     """The first level: four forests, and the scale of their predictions on train."""
@@ -57,11 +66,11 @@ class Components:
     @classmethod
     def fit(cls, scaled_train: DataFrame, settings: ModelSettings) -> Components:
         forests = fit_forests(scaled_train, MODEL_FEATURES, settings.tasks(*TERMS))
-        return cls.from_forests(forests, scaled_train)
+        return cls.from_predictions(forests, predict_terms(scaled_train, forests))
 
     @classmethod
-    def from_forests(cls, forests: Mapping[str, Forest], scaled_train: DataFrame) -> Components:
-        summaries = summarize(predict_terms(scaled_train, forests), list(PREDICTED_TERMS.values()))
+    def from_predictions(cls, forests: Mapping[str, Forest], predicted: DataFrame) -> Components:
+        summaries = summarize(predicted, list(PREDICTED_TERMS.values()))
         return cls(forests, Standardizer.from_summaries(summaries))
 
     def stack(self, scaled: DataFrame) -> DataFrame:
@@ -71,9 +80,11 @@ class Components:
 
 def fit_levels(scaled_train: DataFrame, settings: ModelSettings) -> tuple[Components, Forest]:
     """Fit the component forests, and then the final forest on top of them."""
-    components = Components.fit(scaled_train, settings)
-    final = fit_forests(components.stack(scaled_train), STACKED_FEATURES, settings.tasks(LABEL))
-    return components, final[LABEL]
+    forests = fit_forests(scaled_train, MODEL_FEATURES, settings.tasks(*TERMS))
+    predicted = predict_for_fitting(scaled_train, forests)
+    components = Components.from_predictions(forests, predicted)
+    stacked = components.scaler.transform(predicted)
+    return components, fit_forests(stacked, STACKED_FEATURES, settings.tasks(LABEL))[LABEL]
 
 
 def final_importances(spark: SparkSession, final: Forest) -> DataFrame:

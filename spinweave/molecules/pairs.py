@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinweave.functions.numeric import euclidean_distance
@@ -45,9 +45,8 @@ def of_split(pairs: DataFrame, split: str) -> DataFrame:
 
 def distinct_atoms(table: DataFrame) -> DataFrame:
     """A per-atom table without its repeated rows."""
-    # Repeats are copies, so text can join the key. Outside it, it would force a sort.
-    texts = [name for name, kind in table.dtypes if kind == "string" and name not in ATOM_KEY]
-    return table.dropDuplicates([*ATOM_KEY, *texts])
+    # Only with exactly this key does Catalyst know that a join adds no rows, and drop unused ones.
+    return table.dropDuplicates(list(ATOM_KEY))
 
 
 def attach_to_ends(pairs: DataFrame, atoms: DataFrame) -> DataFrame:
@@ -69,15 +68,10 @@ def attach_contributions(pairs: DataFrame, contributions: DataFrame) -> DataFram
     return lookup(pairs, contributions.dropDuplicates(list(PAIR_KEY)), PAIR_KEY)
 
 
-def pair_distance() -> Column:
-    """How far apart a pair's atoms are, null without two sound positions."""
-    return euclidean_distance(position(0), position(1))
-
-
 def attach_distance(pairs: DataFrame, structures: DataFrame) -> DataFrame:
-    """Add the position of both atoms and their distance `dist`, without reading the elements."""
-    located = attach_to_ends(pairs, distinct_atoms(structures.select(*ATOM_KEY, *AXES)))
-    return located.withColumn("dist", pair_distance())
+    """`attach_atoms`, and `dist`: how far apart the atoms are, null without two sound positions."""
+    distance = euclidean_distance(position(0), position(1))
+    return attach_atoms(pairs, structures).withColumn("dist", distance)
 
 
 def read_pairs(

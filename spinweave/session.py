@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs run the same wide plans pass after pass, which needs more than Spark's 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A task stacks up to five sorts, each of which takes a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Streams keep every key, so their state belongs on disk, and only its changes in checkpoints.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

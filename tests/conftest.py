@@ -13,7 +13,6 @@ from tests.support import Definitions, to_pandas
 QUICK_PLANNING = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 

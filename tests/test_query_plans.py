@@ -89,10 +89,10 @@ def test_join_on_a_hot_molecule_is_split(skewed_pairs):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_atoms_are_deduplicated_once_and_without_a_sort(spark, odd_folder):
-    plan = final_plan(attach_atoms(*read_tables(spark, odd_folder, "train_pairs", "structures")))
-    assert "SortAggregate" not in plan
-    assert plan.count("FileScan") == 2
+def test_atoms_are_read_once_and_not_at_all_for_counting_pairs(spark, odd_folder):
+    located = attach_atoms(*read_tables(spark, odd_folder, "train_pairs", "structures"))
+    assert final_plan(located).count("FileScan") == 2
+    assert "Join" not in final_plan(located.groupBy("molecule_name").count())
 
 
 @pytest.mark.usefixtures("no_broadcasts")
