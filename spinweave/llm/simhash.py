@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from spinweave.llm.batches import text_pieces, word_runs
 from spinweave.llm.hamming import link_fingerprints
 from spinweave.llm.skew import first_per_key, join_by_weight
-from spinweave.llm.texts import doc_id, whole_text
+from spinweave.llm.texts import whole_text
 from spinweave.operators.components import connected_components
 from spinweave.sources.scratch import materialize
 
@@ -73,13 +73,15 @@ def drop_near_copies(documents: DataFrame, method: SimHash = SimHash()) -> DataF
     leaders = groups.where("first = leader").select(F.col("leader").alias("identity"))
     rows = documents.select(F.struct("*").alias("row"), _identity())
     distinct = first_per_key(rows, "identity", F.col("row").dropFields("text").cast("string"))
-    return distinct.join(leaders, "identity", "left_semi").select("row.*")
+    # A semi join would be moved ahead of the pruning, and shuffle every repeat of a row.
+    return distinct.join(leaders, "identity").select("row.*")
 
 
 def _identity() -> Column:
     """Orders documents by id, null last, and tells apart different texts under one id."""
-    unnamed = F.col("doc_id").isNull().alias("unnamed")
-    return F.struct(unnamed, doc_id(), F.xxhash64(whole_text()).alias("hash")).alias("identity")
+    fields = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    # With the very type that it has once stored, a join on it needs no cast and no further shuffle.
+    return fields.cast("struct<unnamed: boolean, doc_id: bigint, hash: bigint>").alias("identity")
 
 
 def _store_fingerprints(documents: DataFrame, method: SimHash) -> DataFrame:

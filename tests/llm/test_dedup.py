@@ -15,6 +15,7 @@ from spinweave.sources.scratch import MAX_LOCAL_ROWS_SETTING, local_table
 from tests.brute_force import components
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, prose
+from tests.support import final_plan
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,9 @@ def test_one_of_each_group_of_near_copies_stays(spark, configure):
     groups = find_near_copies(documents).orderBy("doc_id").select(F.collect_list("component_id"))
     assert groups.first()[0] == [*range(6), 6, 6, 6, *[0] * 6]
     assert sorted(drop_near_copies(documents).collect()) == list(enumerate(texts[:7]))
+
+
+def test_texts_are_shuffled_once_when_near_copies_are_dropped(spark, configure, folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(drop_near_copies(jobs.read_documents(spark, folder)))
+    assert plan.count("Exchange hashpartitioning") == 2
