@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinweave.llm.skew import join_by_weight
@@ -17,16 +18,22 @@ class Bootstrapping:
     """A pattern's confidence is the mean of its instances', with `doubt` more that count as 0.
 
     By default a pattern needs three seeds before it is accepted, and five to vouch for a stranger.
+    One with a mention in less than `min_specificity` of its occurrences is too generic to count.
     """
 
     min_confidence: float = 0.7
     doubt: float = 1.0
     max_steps: int = 3
+    min_specificity: float = 0.05
 
     def __post_init__(self) -> None:
         if self.max_steps < 1:
             raise ValueError("bootstrapping needs at least one step")
 
+    def confidence(self, support: str) -> Column:
+        """That of a pattern with `n_instances`, whose confidences add up to `support`."""
+        return F.col(support) / (F.col("n_instances") + self.doubt)
+
 
 class Trusted(NamedTuple):
     """Accepted `pattern`s and trusted `instance`s, each with its `confidence`."""
@@ -35,17 +42,23 @@ class Trusted(NamedTuple):
     instances: DataFrame
 
 
-def bootstrap(mentions: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Trusted:
+def bootstrap(
+    mentions: DataFrame,
+    count_occurrences: Callable[[DataFrame], DataFrame],
+    settings: Bootstrapping = Bootstrapping(),
+) -> Trusted:
     """Score the graph of `mentions`: each an `instance`, whether it `is_seed`, and its `patterns`.
 
     Seeds have the confidence 1. Each step scores every pattern by its distinct instances, so that
     copies of a text add no evidence. Every other instance then takes the confidence of its best
     accepted pattern. That ends early once a step finds no new instance. Instances keep their
-    `n_mentions`.
+    `n_mentions`. `count_occurrences` adds to a table of patterns their `n_occurrences` in the
+    corpus, around mentions and ordinary words alike.
     """
-    occurrences = mentions.select("instance", F.explode("patterns").alias("pattern"))
-    edges = materialize(occurrences.distinct())
-    sizes = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_instances")))
+    filled = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    counted_edges = materialize(filled.groupBy("instance", "pattern").count())
+    edges = counted_edges.drop("count")
+    sizes = materialize(_specific_patterns(counted_edges, count_occurrences, settings))
     instances = materialize(
         mentions.groupBy("instance").agg(
             F.count("*").alias("n_mentions"), F.max(F.when(F.col("is_seed"), 1.0)).alias("given")
@@ -56,7 +69,7 @@ def bootstrap(mentions: DataFrame, settings: Bootstrapping = Bootstrapping()) ->
     for _ in range(settings.max_steps):
         vouched = join_by_weight(edges, trusted, "instance", "n_mentions")
         support = vouched.groupBy("pattern").agg(F.sum("confidence").alias("support"))
-        confidence = F.col("support") / (F.col("n_instances") + settings.doubt)
+        confidence = settings.confidence("support")
         scored = support.join(sizes, "pattern").withColumn("confidence", confidence)
         patterns = materialize(scored.where(F.col("confidence") >= settings.min_confidence))
 
@@ -71,3 +84,15 @@ def bootstrap(mentions: DataFrame, settings: Bootstrapping = Bootstrapping()) ->
         if n_trusted == n_before:
             break
     return Trusted(patterns, trusted)
+
+
+def _specific_patterns(
+    edges: DataFrame, count_occurrences: Callable[[DataFrame], DataFrame], settings: Bootstrapping
+) -> DataFrame:
+    """The patterns that are not generic, and have enough `n_instances` ever to be accepted."""
+    sizes = edges.groupBy("pattern").agg(
+        F.count("*").alias("n_instances"), F.sum("count").alias("n_filled")
+    )
+    eligible = sizes.where(settings.confidence("n_instances") >= settings.min_confidence)
+    is_specific = F.col("n_filled") >= settings.min_specificity * F.col("n_occurrences")
+    return count_occurrences(eligible).where(is_specific).select("pattern", "n_instances")

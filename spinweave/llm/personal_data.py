@@ -2,12 +2,14 @@
 
 What the rules find are seeds. The words around a seed are patterns, and a pattern whose other
 identifier-like fillers are mostly trusted too marks the rest of them as personal, in any form.
+A pattern that nearly always surrounds ordinary words, such as 'of the _', marks nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from string import ascii_letters, digits, punctuation
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from xxhash import xxh3_128_digest
 
 from spinweave.llm.batches import text_pieces
 from spinweave.llm.bootstrapping import Bootstrapping, bootstrap
+from spinweave.llm.contexts import count_occurrences, patterns_around
 from spinweave.llm.skew import join_by_weight
 from spinweave.llm.spans import SPANS, Span, coverage
 from spinweave.llm.texts import ids_and_texts
@@ -27,8 +30,6 @@ from spinweave.sources.scratch import materialize
 RULE_KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
 MIN_IDENTIFIER_LENGTH = 6
-# How far to either side the words of a pattern are looked for, which also bounds its length.
-CONTEXT_LENGTH = 40
 
 _MAILBOX_CHARACTERS = ascii_letters + digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -38,7 +39,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A word with a digit, an at sign or an underscore, and any groups of digits that continue it.
 _IDENTIFIER_LIKE = re.compile(r"(?<!\S)[^\s0-9@_]*+[0-9@_]\S*+(?:(?<=[0-9)]) \(?[0-9]\S*+)*+")
 _EDGE_MARKS = "".join(mark for mark in punctuation if mark not in "@_+")
-_CONTEXT_WORD = re.compile(r"[^\W\d_]+|[:#]")
 _MENTION = "start bigint, end bigint, is_seed boolean, instance binary, patterns array<string>"
 
 
@@ -53,7 +53,7 @@ def find_personal_data(
     """
     scanned = materialize(_scan(documents).withColumn("row", F.monotonically_increasing_id()))
     mentions = scanned.select("row", F.inline("mentions"))
-    trusted = bootstrap(mentions, settings)
+    trusted = bootstrap(mentions, partial(count_occurrences, documents), settings)
 
     span = F.struct(F.lit(IDENTIFIER).alias("kind"), "start", "end")
     discovered = (
@@ -114,19 +114,8 @@ def _mentions(text: str, seeds: list[Span]) -> list[tuple]:
         if end - start >= MIN_IDENTIFIER_LENGTH and covered.find(1, start, end) < 0:
             places.append((start, end, False))
     return [
-        (start, end, seed, xxh3_128_digest(text[start:end].encode()), _patterns(text, start, end))
-        for start, end, seed in places
-    ]
-
-
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The word before the slot, and each two words next to it or around it."""
-    before = _CONTEXT_WORD.findall(text[max(0, start - CONTEXT_LENGTH) : start].lower())
-    after = _CONTEXT_WORD.findall(text[end : end + CONTEXT_LENGTH].lower())
-    return [
-        " ".join([*before[len(before) - n_before :], "_", *after[:n_after]])
-        for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 2))
-        if n_before <= len(before) and n_after <= len(after)
+        (at, end, seed, xxh3_128_digest(text[at:end].encode()), patterns_around(text, at, end))
+        for at, end, seed in places
     ]
 
 

@@ -3,13 +3,15 @@
 import base64
 import hashlib
 import logging
+import random
+import re
 import unittest
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spinweave.llm import jobs
+from spinweave.llm import contexts, jobs
 from spinweave.llm.bootstrapping import Bootstrapping
 from spinweave.llm.personal_data import RULE_KINDS, find_personal_data, rule_spans
 from spinweave.llm.randomness import RandomnessModel, default_samples
@@ -101,3 +103,30 @@ def test_patterns_discover_identifiers_step_by_step(spark, configure, max_steps,
     accepted = {row.pattern for row in patterns.collect()}
     assert "me at _" in accepted and "see build _" not in accepted
     assert ("ping handle _" in accepted) == bool(later)
+
+
+@pytest.mark.parametrize(
+    ("method", "marked"),
+    [(Bootstrapping(), ["user_77x"]), (Bootstrapping(min_specificity=0), ["1500000", "user_77x"])],
+)
+def test_common_word_before_the_seeds_vouches_for_nothing(spark, method, marked):
+    texts = [f"Of person{number}@example.com" for number in range(20)]
+    texts += [f"Contact: other{number}@example.com" for number in range(20)]
+    texts += ["Contact: user_77x", "A crowd of 1500000", "Of mice and of men. " * 500]
+    found, _ = find_personal_data(documents_of(spark, texts), method)
+    spans = [(texts[row.doc_id], *span) for row in found.collect() for span in row.spans]
+    assert sorted(text[at:end] for text, kind, at, end in spans if kind == "identifier") == marked
+
+
+@pytest.mark.parametrize("filter_size", [3, contexts.FILTER_SIZE])
+def test_patterns_are_counted_as_a_search_counts_them(spark, monkeypatch, filter_size):
+    monkeypatch.setattr(contexts, "FILTER_SIZE", filter_size)
+    draws = random.Random(0)
+    texts = [" ".join(draws.choices("aAbé", k=length)) for length in [*range(9), 5000]]
+    searches = {"a _": "a", "a b _": "a b", "b _ é": "b . é", "_ é a": "é a", "z _": "z"}
+    patterns = local_table(spark, zip(searches), "pattern string")
+    counted = contexts.count_occurrences(documents_of(spark, [*texts, None]), patterns)
+    assert dict(counted.collect()) == {
+        pattern: sum(len(re.findall(f"(?={search})", text.lower())) for text in texts)
+        for pattern, search in searches.items()
+    }
