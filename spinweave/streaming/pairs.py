@@ -13,6 +13,7 @@ from spinweave.sources.buckets import BUCKET, Buckets
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import materialize, output_folder, settle
 from spinweave.sources.tables import SCHEMAS, read_table, stream_table
+from spinweave.streaming.repeats import drop_repeats
 from spinweave.streaming.runner import Pace, run_stream
 
 
@@ -46,7 +47,7 @@ def stream_join_contributions(
     pairs = stream_table(spark, folder, "train_pairs", pace.files_per_batch)
     terms = stream_table(spark, folder, "scalar_coupling_contributions", pace.files_per_batch)
     own = ("id", "molecule_name", LABEL)
-    matched = pairs.join(terms.dropDuplicates(list(PAIR_KEY)), list(PAIR_KEY))
+    matched = pairs.join(drop_repeats(terms, PAIR_KEY), list(PAIR_KEY))
     changes = matched.selectExpr(*own, "true AS matched", *TERMS).unionByName(
         pairs.selectExpr(*own, "false AS matched"), allowMissingColumns=True
     )

@@ -14,6 +14,7 @@ from spinweave.plans.revisions import REVISION_ORDER
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import output_folder
 from spinweave.sources.tables import read_table, stream_table
+from spinweave.streaming.repeats import drop_repeats
 from spinweave.streaming.runner import Pace, run_stream
 
 LATE_AFTER_HOURS = 24
@@ -21,7 +22,7 @@ LATE_AFTER_HOURS = 24
 
 def _distinct_revisions(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     feed = stream_table(spark, folder, "structure_revisions", pace.files_per_batch)
-    return feed.dropDuplicates(["revision_id"])
+    return drop_repeats(feed, ["revision_id"])
 
 
 def stream_upsert_structures(

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.streaming import deliveries, pairs, revisions
+from spinweave.streaming.repeats import drop_repeats
 from spinweave.streaming.runner import Pace
 from tests.support import assert_same_rows, to_pandas
 
@@ -81,3 +82,15 @@ def test_delivery_cut_by_a_batch_is_an_error(job, comes_first, spark, odd_folder
         pq.write_table(lines.filter(part), inbox / f"{number}.parquet")
     with pytest.raises(StreamingQueryException, match="arrived in more than one batch"):
         job(spark, str(tmp_path), f"{tmp_path}/output", Pace(files_per_batch=1))
+
+
+def test_repeats_of_one_row_are_dropped_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    writer = drop_repeats(stream, ["key"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 6001
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 1
