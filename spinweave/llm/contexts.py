@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
 CONTEXT_LENGTH = 40
 # The flags of the broadcast filter. Fewer would let more counts into the shuffle, and change none.
 FILTER_SIZE = 2**22
+# Distinct codes that a task adds up by itself before it hands their counts to the shuffle.
+MAX_PENDING_CODES = 2**19
 
 _WORD = re.compile(r"[^\W\d_]+|[:#]")
 
@@ -55,16 +58,25 @@ def count_occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     wanted = documents.sparkSession.sparkContext.broadcast(flags)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: Counter[int] = Counter()
         for piece in text_pieces(batches):
             for codes in _codes_in(piece["text"].to_pylist()):
-                passed = codes[wanted.value[codes % len(wanted.value)]]
-                yield pa.record_batch(list(np.unique(passed, return_counts=True)), ["code", "n"])
+                pending.update(codes[wanted.value[codes % len(wanted.value)]].tolist())
+                if len(pending) > MAX_PENDING_CODES:
+                    yield _as_rows(pending)
+                    pending.clear()
+        yield _as_rows(pending)
 
     counts = documents.select(whole_text()).mapInArrow(count, "code bigint, n bigint")
     totals = counts.groupBy("code").agg(F.sum("n").alias("n_occurrences"))
     return coded.join(totals, "code", "left").fillna(0, "n_occurrences").drop("code")
 
 
+def _as_rows(counts: Counter[int]) -> pa.RecordBatch:
+    columns = (counts.keys(), counts.values())
+    return pa.record_batch([np.fromiter(column, np.int64) for column in columns], ["code", "n"])
+
+
 def _hashes(words: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64)
 

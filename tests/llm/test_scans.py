@@ -118,9 +118,10 @@ def test_common_word_before_the_seeds_vouches_for_nothing(spark, method, marked)
     assert sorted(text[at:end] for text, kind, at, end in spans if kind == "identifier") == marked
 
 
-@pytest.mark.parametrize("filter_size", [3, contexts.FILTER_SIZE])
-def test_patterns_are_counted_as_a_search_counts_them(spark, monkeypatch, filter_size):
-    monkeypatch.setattr(contexts, "FILTER_SIZE", filter_size)
+@pytest.mark.parametrize("limits", [{}, {"FILTER_SIZE": 3, "MAX_PENDING_CODES": 2}])
+def test_patterns_are_counted_as_a_search_counts_them(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(contexts, name, limit)
     draws = random.Random(0)
     texts = [" ".join(draws.choices("aAbé", k=length)) for length in [*range(9), 5000]]
     searches = {"a _": "a", "a b _": "a b", "b _ é": "b . é", "_ é a": "é a", "z _": "z"}
