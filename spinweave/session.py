@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small cached results would otherwise take a task for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Noting the Python line of every expression takes more calls to the JVM than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Wide projections can outgrow the largest method that the JVM compiles; have those split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs run the same wide plans pass after pass, which needs more than Spark's 100 classes.
@@ -28,6 +32,10 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local master the tasks run in the JVM that is started here, so it is set up for throughput.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -38,6 +46,8 @@ def start_session(
     builder = SparkSession.builder.appName("spinweave")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
