@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spinweave.functions.numeric import euclidean_distance
 from spinweave.operators.columns import with_suffix
 from spinweave.operators.joins import lookup
-from spinweave.sources.tables import read_tables
+from spinweave.session import run_together
+from spinweave.sources.tables import read_table, read_tables
 
 SPLITS = ("train", "test")
 TRAIN_ONLY = ("train",)
@@ -88,6 +89,17 @@ def read_pairs(
     return stack_splits(frames)
 
 
+def read_pairs_and_atoms(
+    spark: SparkSession, folder: str, splits: Sequence[str] = SPLITS, with_terms: bool = False
+) -> list[DataFrame]:
+    """`read_pairs` and the structures, whose files are listed and checked side by side."""
+    return run_together(
+        spark,
+        lambda: read_pairs(spark, folder, splits, with_terms),
+        lambda: read_table(spark, folder, "structures"),
+    )
+
+
 def count_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
     """One row per split, even an empty one: its `n_rows` and exact `n_molecules`."""
     counts = (F.count("*").alias("n_rows"), F.count_distinct("molecule_name").alias("n_molecules"))

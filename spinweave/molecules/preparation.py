@@ -12,14 +12,13 @@ from pyspark.sql.types import StructType
 
 from spinweave.functions.numeric import finite_sql
 from spinweave.molecules.features import MODEL_FEATURES, add_features
-from spinweave.molecules.pairs import LABELS, SPLITS, of_split, read_pairs
+from spinweave.molecules.pairs import LABELS, SPLITS, of_split, read_pairs_and_atoms
 from spinweave.operators.encoding import CODES_SCHEMA, CategoryEncoder
 from spinweave.operators.profiling import Summaries, summarize
 from spinweave.operators.scaling import GapFiller, Standardizer
 from spinweave.session import run_together
 from spinweave.sources import files
 from spinweave.sources.scratch import materialize, settle
-from spinweave.sources.tables import read_table
 from spinweave.sources.versions import complete_versions, new_version
 
 
@@ -117,8 +116,7 @@ class PreparedPairs:
         with_terms: bool = False,
     ) -> PreparedPairs:
         """`build` from the tables in `folder`."""
-        pairs = read_pairs(spark, folder, with_terms=with_terms)
-        return cls.build(pairs, read_table(spark, folder, "structures"), splits)
+        return cls.build(*read_pairs_and_atoms(spark, folder, with_terms=with_terms), splits)
 
     @cached_property
     def _unfilled_summaries(self) -> Summaries:

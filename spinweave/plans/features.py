@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spinweave.molecules.features import MODEL_FEATURES, add_features
-from spinweave.molecules.pairs import LABELS, SPLITS, TRAIN_ONLY, read_pairs
+from spinweave.molecules.pairs import LABELS, SPLITS, TRAIN_ONLY, read_pairs, read_pairs_and_atoms
 from spinweave.molecules.preparation import PreparedPairs, fit_encoding
 from spinweave.operators.narrowing import choose_narrow_types, narrow
 from spinweave.operators.profiling import correlations, describe, describe_columns, summarize_by
@@ -25,13 +25,12 @@ def pair_features(spark: SparkSession, folder: str) -> DataFrame:
     Statistics are taken within a split, over the pairs that share the molecule and, in turn, the
     first atom, the second atom, the second atom's element, the bond count and the type.
     """
-    pairs = read_pairs(spark, folder, with_terms=True)
-    return add_features(pairs, read_table(spark, folder, "structures"))
+    return add_features(*read_pairs_and_atoms(spark, folder, with_terms=True))
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each pair's 51 model features as numbers, with the type coded and gaps still null."""
-    encoded, _ = fit_encoding(read_pairs(spark, folder), read_table(spark, folder, "structures"))
+    encoded, _ = fit_encoding(*read_pairs_and_atoms(spark, folder))
     return encoded.drop(*LABELS)
 
 
