@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spinweave.forests import scoring, training
+from spinweave.forests import scoring, splits, training
 from spinweave.forests.batches import GROUP, draw_counts
 from spinweave.forests.exact_tree import grow_best_first
 from spinweave.forests.importance import stored_importances
@@ -76,6 +76,23 @@ def test_forest_does_not_depend_on_partitioning_or_memory(frame, forest, monkeyp
     assert_same_trees(fit_forest(frame.repartition(5), FEATURES, "y", SETTINGS).trees, forest.trees)
 
 
+def test_large_passes_shuffle_histograms_once_per_core(spark, frame, monkeypatch):
+    cores, count = spark.sparkContext.defaultParallelism, splits._count_partition
+    n_tasks = spark.sparkContext.accumulator(0)
+
+    def count_task(*arguments):
+        n_tasks.add(1)
+        return count(*arguments)
+
+    stumps = replace(SETTINGS, max_depth=1)
+    wanted = fit_forest(frame, FEATURES, "y", stumps)
+    monkeypatch.setattr(splits, "LARGE_PASS_BYTES", 1000, raising=False)
+    monkeypatch.setattr(splits, "_count_partition", count_task)
+    found = fit_forest(frame.repartition(3 * cores), FEATURES, "y", stumps)
+    assert_same_trees(found.trees, wanted.trees)
+    assert n_tasks.value == cores
+
+
 def test_training_survives_losing_its_cached_rows(spark, frame, forest, monkeypatch):
     def find_splits_then_lose_rows(*arguments):
         found = find_splits(*arguments)
