@@ -20,6 +20,7 @@ from spinweave.operators.quantiles import QUARTILES, exact_quantiles
 from spinweave.operators.scaling import GapFiller, Standardizer
 from spinweave.sources.scratch import MAX_LOCAL_ROWS_SETTING, local_table
 from tests import brute_force
+from tests.support import final_plan
 
 
 def column(spark, values, data_type="double"):
@@ -226,3 +227,16 @@ def test_components_match_a_search(spark, configure, max_rows):
     frame = local_table(spark, edges, "g string, first bigint, second bigint")
     found = connected_components(frame, ["g"], "first", "second").collect()
     assert sorted(map(tuple, found)) == sorted(brute_force.components(edges))
+
+
+def test_component_scores_need_no_python_worker(spark):
+    rng, names = np.random.default_rng(3), tuple(f"v{at}" for at in range(51))
+    values, loadings = rng.normal(size=(4, 51)), rng.normal(size=(14, 51))
+    rows = [*values.tolist(), [None] + [1.0] * 50]
+    frame = local_table(spark, rows, ", ".join(f"{name} double" for name in names)).coalesce(1)
+    scores = PrincipalComponents(names, loadings, np.ones(14), 51.0).scores()
+    projected = frame.select(scores.alias("v"))
+    *whole, with_gap = values_of(projected)
+    assert np.array(whole) == pytest.approx(values @ loadings.T, abs=1e-12)
+    assert np.isnan(with_gap).sum() == 14
+    assert "Python" not in final_plan(projected)
