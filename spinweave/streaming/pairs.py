@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinweave.molecules.pairs import LABEL, PAIR_KEY, TERMS, attach_distance
+from spinweave.molecules.pairs import LABEL, PAIR_KEY, TERMS, attach_contributions, attach_distance
 from spinweave.molecules.properties import distance_statistics
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
 from spinweave.operators.joins import lookup
@@ -13,7 +13,6 @@ from spinweave.sources.buckets import BUCKET, Buckets
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import materialize, output_folder, settle
 from spinweave.sources.tables import SCHEMAS, read_table, stream_table
-from spinweave.streaming.repeats import drop_repeats
 from spinweave.streaming.runner import Pace, run_stream
 
 
@@ -40,19 +39,39 @@ def stream_join_contributions(
 ) -> DataFrame:
     """Match train pairs with their contributions when the two arrive as separate streams.
 
-    An outer join of streams would need a deadline. Instead each pair is stored at once as
-    unmatched, and the inner join replaces that row whenever the contributions turn up.
+    No row is ever too late, so a join of streams would hold both tables in its state for good.
+    Instead the rows seen so far are kept in tables, and a batch is joined together with the earlier
+    rows that share its keys. A pair is stored at once, and replaced when its contributions turn up.
     """
     output = output_folder(spark, output)
-    pairs = stream_table(spark, folder, "train_pairs", pace.files_per_batch)
-    terms = stream_table(spark, folder, "scalar_coupling_contributions", pace.files_per_batch)
-    own = ("id", "molecule_name", LABEL)
-    matched = pairs.join(drop_repeats(terms, PAIR_KEY), list(PAIR_KEY))
-    changes = matched.selectExpr(*own, "true AS matched", *TERMS).unionByName(
-        pairs.selectExpr(*own, "false AS matched"), allowMissingColumns=True
+    sides = {"train_pairs": ["id", *PAIR_KEY], "scalar_coupling_contributions": PAIR_KEY}
+    arrived = [
+        KeyedTable(spark, f"{output}/arrived_{name}", SCHEMAS[name], keys)
+        for name, keys in sides.items()
+    ]
+    schema = {"id": "bigint", "molecule_name": "string", LABEL: "double", "matched": "boolean"}
+    schema |= dict.fromkeys(TERMS, "double")
+    table = KeyedTable(spark, f"{output}/matched_pairs", schema, ["id"], ["matched"])
+
+    def with_earlier(rows: DataFrame, earlier: KeyedTable, others: DataFrame) -> DataFrame:
+        if not earlier.exists():
+            return rows
+        return rows.union(earlier.read(matching=settle(others.select(*PAIR_KEY).distinct())))
+
+    def match(batch: DataFrame) -> None:
+        new = [batch.where(F.col("side") == name).select(*SCHEMAS[name]) for name in sides]
+        pairs, terms = map(with_earlier, new, arrived, reversed(new))
+        for earlier, rows in zip(arrived, new, strict=True):
+            earlier.upsert(rows)
+        joined = attach_contributions(pairs, terms.withColumn("matched", F.lit(True)))
+        table.upsert(joined.fillna(False, ["matched"]))
+
+    pairs, terms = (
+        stream_table(spark, folder, name, pace.files_per_batch).withColumn("side", F.lit(name))
+        for name in sides
     )
-    table = KeyedTable(spark, f"{output}/matched_pairs", dict(changes.dtypes), ["id"], ["matched"])
-    run_stream(changes, table.upsert, f"{output}/checkpoints/matched_pairs", pace)
+    both = pairs.unionByName(terms, allowMissingColumns=True)
+    run_stream(both, match, f"{output}/checkpoints/pairs_and_contributions", pace)
     return table.read()
 
 

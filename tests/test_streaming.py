@@ -94,3 +94,10 @@ def test_repeats_of_one_row_are_dropped_before_the_shuffle(spark, tmp_path):
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal == 6001
     assert state.customMetrics["numDroppedDuplicateRows"] <= 1
+
+
+def test_matching_contributions_keeps_no_rows_in_state(spark, odd_folder, odd_expected, tmp_path):
+    found = to_pandas(pairs.stream_join_contributions(spark, odd_folder, str(tmp_path)))
+    assert_same_rows(found, odd_expected("stream_join_contributions"))
+    assert list(tmp_path.glob("checkpoints/*/commits"))
+    assert not list(tmp_path.glob("checkpoints/*/state"))
