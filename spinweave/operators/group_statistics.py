@@ -17,6 +17,8 @@ from spinweave.sources.scratch import settle
 
 AGGREGATES = {"count": "count", "mean": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
 CONTRASTS = {"diff": difference_sql, "div": ratio_sql}
+# Rows times output columns of one task. Each of its stacked sorts holds all of its rows.
+MAX_TASK_VALUES = 12_000_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ def add_group_statistics(
         for contrast, alias in zip(statistic.contrasts, contrast_names, strict=True):
             output.append(f"{CONTRASTS[contrast](name, value)} AS {alias}")
 
-    ordinary, oversized = split_by_group_size(rows, unit)
+    task_rows = MAX_TASK_VALUES // len(output)
+    ordinary, oversized = split_by_group_size(rows, unit, task_rows, store_ordinary=False)
     result = _by_windows(ordinary, unit, aggregates, row_key)
     if oversized is not None:
         result = result.unionByName(_by_joins(oversized, unit, aggregates))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinweave.molecules.features import add_features
 from spinweave.molecules.pairs import attach_atoms
+from spinweave.operators import group_statistics
 from spinweave.operators.folds import add_group_fold
 from spinweave.operators.joins import MAX_GROUP_ROWS_SETTING, split_by_group_size
 from spinweave.plans import exploration, features, validation
@@ -70,6 +71,17 @@ def test_giant_molecule_is_never_in_one_task(configure, skewed_pairs):
     assert giant.task.value_counts().max() <= 5000
 
 
+def test_window_tasks_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 8000, raising=False)
+    mean = group_statistics.GroupStatistic("mean", (), "mean", "v")
+    for n_rows in (20_000, 80_000):
+        rows = spark.range(n_rows).selectExpr("id", "id div 5 AS unit", "sin(id) AS v")
+        built = group_statistics.add_group_statistics(rows, ["unit"], [mean], "id")
+        placed = built.select("mean", F.spark_partition_id().alias("task")).toPandas()
+        assert len(placed) == n_rows
+        assert placed.task.value_counts().max() * len(built.columns) < 1.25 * 8000
+
+
 @pytest.fixture
 def no_broadcasts(configure):
     configure(
