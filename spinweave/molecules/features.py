@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spinweave.functions.numeric import squared_offset
 from spinweave.molecules.pairs import AXES, attach_distance
-from spinweave.operators.group_statistics import GroupStatistic, add_group_statistics
+from spinweave.operators.group_statistics import Details, GroupStatistic, add_group_statistics
+from spinweave.operators.joins import Join, lookup
 
 _ALONE = ()
 _DIFF = ("diff",)
@@ -97,14 +98,15 @@ MODEL_FEATURES = (
 )
 
 
-def add_geometry(pairs: DataFrame, structures: DataFrame) -> DataFrame:
+def add_geometry(pairs: DataFrame, structures: DataFrame, join: Join = lookup) -> DataFrame:
     """Add both atoms, `dist`, the squared offset per axis, and the type's first character."""
     offsets = {f"dist_{axis}": squared_offset(f"{axis}_0", f"{axis}_1") for axis in AXES}
     prefix = {"type_0": F.substring("type", 1, 1)}
-    return attach_distance(pairs, structures).withColumns(offsets | prefix)
+    return attach_distance(pairs, structures, join).withColumns(offsets | prefix)
 
 
 def add_features(pairs: DataFrame, structures: DataFrame) -> DataFrame:
     """Add the geometry and the 53 group columns. Splits, if there is a `split`, are kept apart."""
     unit = [name for name in ("molecule_name", "split") if name in pairs.columns]
-    return add_group_statistics(add_geometry(pairs, structures), unit, GROUP_STATISTICS, "id")
+    geometry = Details(structures, add_geometry)
+    return add_group_statistics(pairs, unit, GROUP_STATISTICS, "id", geometry)

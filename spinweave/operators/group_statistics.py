@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from spinweave.functions.numeric import difference_sql, finite_sql, quoted, ratio_sql
 from spinweave.operators.columns import with_expressions
-from spinweave.operators.joins import lookup, split_by_group_size
+from spinweave.operators.joins import TASK, GroupPlacement, Join, lookup, max_group_rows
 from spinweave.session import run_together
-from spinweave.sources.scratch import settle
+from spinweave.sources.scratch import materialize, settle
 
 AGGREGATES = {"count": "count", "mean": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
 CONTRASTS = {"diff": difference_sql, "div": ratio_sql}
@@ -40,11 +40,27 @@ class GroupStatistic:
         return (self.name, *(f"{self.name}_{contrast}" for contrast in self.contrasts))
 
 
+@dataclass(frozen=True)
+class Details:
+    """A `table` that completes the rows, and that has one or more of their unit's columns.
+
+    `attach(rows, table, join)` returns the same rows with more columns. It must join through
+    `join`, on keys that include those unit columns.
+    """
+
+    table: DataFrame
+    attach: Callable[[DataFrame, DataFrame, Join], DataFrame]
+
+
 _Aggregates = dict[tuple[str, ...], dict[str, str]]
 
 
 def add_group_statistics(
-    frame: DataFrame, unit: Sequence[str], statistics: Sequence[GroupStatistic], row_key: str
+    frame: DataFrame,
+    unit: Sequence[str],
+    statistics: Sequence[GroupStatistic],
+    row_key: str,
+    details: Details | None = None,
 ) -> DataFrame:
     """Append the statistics, each over the whole of its group, the row itself included.
 
@@ -52,21 +68,21 @@ def add_group_statistics(
     skipped, and a row with a null `by` column belongs to no group. Adding rows up in the order of
     `row_key` keeps the last digits independent of the input's layout.
 
-    Units that fit one task share a single shuffle for all their windows. Larger ones are never
-    brought together: their groups are aggregated in parts and joined back.
+    Units that fit one task share a single shuffle for the joins to their `details` and all their
+    windows. Larger ones are never brought together: their groups are aggregated in parts and joined
+    back.
     """
-    types = dict(frame.dtypes)
+    complete = details.attach(frame, details.table, lookup) if details else frame
+    types = dict(complete.dtypes)
     cleaned = {
         statistic.value: f"_finite_{statistic.value}"
         for statistic in statistics
         if types[statistic.value] in ("float", "double")
     }
-    rows = with_expressions(
-        frame, {alias: finite_sql(quoted(name)) for name, alias in cleaned.items()}
-    )
+    finite = {alias: finite_sql(quoted(name)) for name, alias in cleaned.items()}
 
     aggregates: _Aggregates = {}
-    output = [quoted(name) for name in frame.columns]
+    output = [quoted(name) for name in complete.columns]
     for statistic in statistics:
         value = quoted(cleaned.get(statistic.value, statistic.value))
         aggregate = f"{AGGREGATES[statistic.aggregate]}({value})"
@@ -76,11 +92,20 @@ def add_group_statistics(
         for contrast, alias in zip(statistic.contrasts, contrast_names, strict=True):
             output.append(f"{CONTRASTS[contrast](name, value)} AS {alias}")
 
-    task_rows = MAX_TASK_VALUES // len(output)
-    ordinary, oversized = split_by_group_size(rows, unit, task_rows, store_ordinary=False)
-    result = _by_windows(ordinary, unit, aggregates, row_key)
-    if oversized is not None:
-        result = result.unionByName(_by_joins(oversized, unit, aggregates))
+    tables = [frame, details.table] if details else [frame]
+    shared = [name for name in unit if name in tables[-1].columns]
+    placement = GroupPlacement.fit(tables, shared, MAX_TASK_VALUES // len(output))
+    # Details that fit one task as a whole are left for Spark to broadcast.
+    if details and placement.n_rows[-1] > max_group_rows(frame):
+        ordinary = details.attach(placement.ordinary(frame), details.table, placement.lookup)
+    else:
+        ordinary = placement.ordinary(complete)
+    result = _by_windows(with_expressions(ordinary, finite), unit, aggregates, row_key)
+    if placement.large is not None:
+        parts = [placement.oversized(table) for table in tables]
+        oversized = details.attach(*parts, lookup) if details else parts[0]
+        stored = materialize(with_expressions(oversized, finite))
+        result = result.unionByName(_by_joins(stored, unit, aggregates))
     return result.selectExpr(*output)
 
 
@@ -90,7 +115,7 @@ def _by_windows(
     # In reverse order a grouping comes right after those that refine it, and reuses their sort.
     groupings = sorted(aggregates, reverse=True)
     # A leading hash lets the sorts compare numbers instead of names with long common prefixes.
-    sort_keys = ["_unit_hash", *unit]
+    sort_keys = ["_unit_hash", TASK, *unit]
     windows = {}
     for by in groupings:
         partition = ", ".join(map(quoted, (*sort_keys, *by)))
@@ -99,7 +124,7 @@ def _by_windows(
             windows[name] = f"if({in_group}, {aggregate} OVER (PARTITION BY {partition}), NULL)"
     hashed = rows.withColumn("_unit_hash", F.xxhash64(*unit))
     arranged = hashed.sortWithinPartitions(*sort_keys, *groupings[0], row_key)
-    return with_expressions(arranged, windows).drop("_unit_hash")
+    return with_expressions(arranged, windows).drop("_unit_hash", TASK)
 
 
 def _by_joins(rows: DataFrame, unit: Sequence[str], aggregates: _Aggregates) -> DataFrame:

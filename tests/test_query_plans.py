@@ -112,3 +112,16 @@ def test_join_on_a_hot_atom_is_split_when_atoms_cannot_be_broadcast(skewed_pairs
     plan = final_plan(attach_atoms(skewed_pairs, atoms_of(skewed_pairs)))
     assert "SortMergeJoin(skew=true)" in plan
     assert "Broadcast" not in plan
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_atom_joins_get_more_tasks_as_the_pairs_grow(configure, monkeypatch, skewed_pairs):
+    configure({MAX_GROUP_ROWS_SETTING: 1000})
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 40_000)
+    for n_ids in (7_500, 30_000):
+        pairs = skewed_pairs.where(f"molecule_name != 'giant' AND id < {n_ids}")
+        built = add_features(pairs, atoms_of(pairs))
+        above, below = final_plan(built).split("Exchange ", 1)
+        assert above.count("Join ") == 2
+        n_tasks = int(re.match(r".*?, (\d+)\), REPARTITION", below)[1])
+        assert pairs.count() * len(built.columns) / n_tasks <= 40_000
