@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinweave.molecules.pairs import LABEL, PAIR_KEY, TERMS, attach_contributions, attach_distance
 from spinweave.molecules.properties import distance_statistics
 from spinweave.molecules.supplied_forests import read_final_forest, score_pairs
-from spinweave.operators.joins import lookup
+from spinweave.operators.joins import lookup, lookup_distinct
 from spinweave.sources.buckets import BUCKET, Buckets
 from spinweave.sources.keyed_table import KeyedTable
 from spinweave.sources.scratch import materialize, output_folder, settle
@@ -63,7 +63,9 @@ def stream_join_contributions(
         pairs, terms = map(with_earlier, new, arrived, reversed(new))
         for earlier, rows in zip(arrived, new, strict=True):
             earlier.upsert(rows)
-        joined = attach_contributions(pairs, terms.withColumn("matched", F.lit(True)))
+        # Sizing this join's tasks would scan the stored rows again in every batch.
+        marked = terms.withColumn("matched", F.lit(True))
+        joined = attach_contributions(pairs, marked, lookup_distinct)
         table.upsert(joined.fillna(False, ["matched"]))
 
     pairs, terms = (
