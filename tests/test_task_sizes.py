@@ -1,10 +1,13 @@
 """Steps whose tasks stay small, however few shuffle partitions the session has."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from spinweave.molecules.features import add_features
 from spinweave.molecules.pairs import PAIR_KEY, attach_contributions
-from spinweave.operators import joins
+from spinweave.operators import group_statistics, joins
 from tests.support import assert_same_rows, final_plan
 
 
@@ -57,3 +60,17 @@ def test_contribution_join_on_a_hot_pair_is_split(spark, configure):
     joined = attach_contributions(pairs.union(hot), contributions_of(pairs))
     assert "skew=true" in final_plan(joined)
     assert joined.where("fc = 1").count() == 20_001
+
+
+@pytest.mark.parametrize("n_pairs", [2000, 8000])
+def test_repeated_atoms_are_dropped_in_tasks_sized_by_rows(spark, monkeypatch, n_pairs):
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 80_000)
+    pairs = make_pairs(spark, n_pairs)
+    once = pairs.selectExpr(
+        "molecule_name", "atom_index_1 atom_index", "'C' atom", "sin(id) x", "cos(id) y", "1D z"
+    )
+    built = add_features(pairs, once.union(once))
+    shuffles = re.findall(r"- Exchange .*, (\d+)\), (\w+)", final_plan(built))
+    assert {origin for _, origin in shuffles} == {"REPARTITION_BY_NUM"}
+    assert all(2 * n_pairs * len(built.columns) / int(n) <= 80_000 for n, _ in shuffles)
+    assert built.where("dist IS NOT NULL").count() == n_pairs
