@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinweave.molecules.features import add_features
-from spinweave.molecules.pairs import PAIR_KEY, attach_contributions
+from spinweave.molecules.pairs import PAIR_KEY, attach_contributions, read_pairs
 from spinweave.operators import group_statistics, joins
+from spinweave.plans.end_to_end import score_with_reloaded_model
 from tests.support import assert_same_rows, final_plan
 
 
@@ -74,3 +75,12 @@ def test_repeated_atoms_are_dropped_in_tasks_sized_by_rows(spark, monkeypatch, n
     assert {origin for _, origin in shuffles} == {"REPARTITION_BY_NUM"}
     assert all(2 * n_pairs * len(built.columns) / int(n) <= 80_000 for n, _ in shuffles)
     assert built.where("dist IS NOT NULL").count() == n_pairs
+
+
+def test_reloaded_predictions_are_matched_in_tasks_sized_by_rows(spark, folder, configure):
+    configure({joins.MAX_GROUP_ROWS_SETTING: joins.DEFAULT_MAX_GROUP_ROWS})
+    both = score_with_reloaded_model(spark, folder).withColumn("task", F.spark_partition_id())
+    found = both.toPandas()
+    assert len(found) == read_pairs(spark, folder).count()
+    assert found.fitted_prediction.equals(found.reloaded_prediction)
+    assert found.task.value_counts().max() < 1.5 * 200
