@@ -9,6 +9,7 @@ from spinweave.molecules.features import add_features
 from spinweave.molecules.pairs import PAIR_KEY, attach_contributions, read_pairs
 from spinweave.operators import group_statistics, joins
 from spinweave.plans.end_to_end import score_with_reloaded_model
+from spinweave.sources.scratch import MAX_LOCAL_ROWS_SETTING
 from tests.support import assert_same_rows, final_plan
 
 
@@ -84,3 +85,36 @@ def test_reloaded_predictions_are_matched_in_tasks_sized_by_rows(spark, folder,
     assert len(found) == read_pairs(spark, folder).count()
     assert found.fitted_prediction.equals(found.reloaded_prediction)
     assert found.task.value_counts().max() < 1.5 * 200
+
+
+def with_group_means(rows):
+    mean = group_statistics.GroupStatistic("mean", ("key",), "mean", "id")
+    return group_statistics.add_group_statistics(rows, ["unit"], [mean], "id")
+
+
+@pytest.mark.parametrize("n_rows", [5000, 20_000])
+def test_statistics_return_to_a_giant_unit_in_tasks_sized_by_rows(
+    spark, configure, monkeypatch, n_rows
+):
+    configure({MAX_LOCAL_ROWS_SETTING: 10})
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 2000)
+    rows = spark.range(n_rows).selectExpr("id", "'giant' AS unit", "nullif(id div 2, 7) AS key")
+    built = with_group_means(rows)
+    assert_same_rows(built.toPandas(), rows.selectExpr("*", "2 * key + 0.5D AS mean").toPandas())
+    assert largest_task(built) * len(built.columns) < 1.25 * 2000
+
+
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_hot_group_of_a_giant_unit_is_split(spark, configure, monkeypatch, hot_key):
+    configure(
+        {
+            MAX_LOCAL_ROWS_SETTING: 10,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 2000)
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "id", "'giant' AS unit", f"if(id < 100, id, {hot_key}) AS key"
+    )
+    assert largest_task(with_group_means(rows)) <= 5000
