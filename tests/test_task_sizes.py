@@ -118,3 +118,13 @@ def test_hot_group_of_a_giant_unit_is_split(spark, configure, monkeypatch, hot_k
         "id", "'giant' AS unit", f"if(id < 100, id, {hot_key}) AS key"
     )
     assert largest_task(with_group_means(rows)) <= 5000
+
+
+@pytest.mark.parametrize("n_ids", [2000, 8000])
+def test_template_is_filled_in_tasks_sized_by_rows(spark, n_ids):
+    template = spark.range(n_ids).selectExpr("int(nullif(id div 2, 5)) AS id", "0D AS value")
+    values = spark.range(0, n_ids, 3).selectExpr("id", "sqrt(id) AS value")
+    filled = joins.fill_template(template, values, "id", "value")
+    wanted = template.selectExpr("id", "if(id % 3 = 0, sqrt(id), NULL) AS value")
+    assert sorted(filled.collect(), key=str) == sorted(wanted.collect(), key=str)
+    assert largest_task(filled) < 1.5 * 200
