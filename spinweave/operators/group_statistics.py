@@ -104,7 +104,7 @@ def add_group_statistics(
     result = _by_windows(with_expressions(ordinary, finite), unit, aggregates, row_key)
     if placement.large is not None:
         parts = [placement.oversized(table) for table in tables]
-        oversized = details.attach(*parts, lookup) if details else parts[0]
+        oversized = details.attach(*parts, placement.lookup_oversized) if details else parts[0]
         stored = materialize(with_expressions(oversized, finite))
         result = result.unionByName(_by_joins(stored, unit, aggregates, placement.lookup_oversized))
     return result.selectExpr(*output)

@@ -128,3 +128,18 @@ def test_template_is_filled_in_tasks_sized_by_rows(spark, n_ids):
     wanted = template.selectExpr("id", "if(id % 3 = 0, sqrt(id), NULL) AS value")
     assert sorted(filled.collect(), key=str) == sorted(wanted.collect(), key=str)
     assert largest_task(filled) < 1.5 * 200
+
+
+@pytest.mark.parametrize("n_rows", [5000, 20_000])
+def test_details_reach_a_giant_unit_in_tasks_sized_by_rows(spark, monkeypatch, n_rows):
+    def attach(rows, table, join):
+        return join(rows, table, ["unit", "key"]).withColumn("joined_in", F.spark_partition_id())
+
+    monkeypatch.setattr(group_statistics, "MAX_TASK_VALUES", 3000)
+    rows = spark.range(n_rows).selectExpr("id", "'giant' AS unit", "id div 2 AS key")
+    table = spark.range(1, n_rows // 2).selectExpr("'giant' AS unit", "id AS key", "-id AS v")
+    size = group_statistics.GroupStatistic("size", (), "count", "v")
+    details = group_statistics.Details(table, attach)
+    built = group_statistics.add_group_statistics(rows, ["unit"], [size], "id", details)
+    assert built.where(f"v <=> nullif(-key, 0) AND size = {n_rows - 2}").count() == n_rows
+    assert built.toPandas().joined_in.value_counts().max() * len(built.columns) < 1.25 * 3000
